@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.schema import CATEGORY_COLUMNS, LABEL_SOURCE
+from jobsift.session import work_root
 from jobsift.sources.postings import distinct_postings
 
 DICTIONARY_COLUMNS = ["column_name", "value", "code", "postings"]
@@ -55,10 +56,14 @@ def number_sorted(values: DataFrame, group: str, order: str, out: str) -> DataFr
     group in earlier partitions. The offsets table has one row per partition
     and group, so it is small at any data size.
     """
+    work_root(values.sparkSession)
+    # Checkpointed so the offsets and the rows they apply to come from one
+    # materialised partitioning, never from two samplings of range bounds.
     ordered = (values.repartitionByRange(group, order)
                .sortWithinPartitions(group, order)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
+               .withColumn("_pos", F.monotonically_increasing_id())
+               .checkpoint())
     spans = ordered.groupBy(group, "_pid").agg(F.min("_pos").alias("_first"),
                                                F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(
