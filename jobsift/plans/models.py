@@ -16,6 +16,7 @@ from jobsift.operators.features import to_vector
 from jobsift.operators.model import FoldModels
 from jobsift.plans.common import arrivals, postings, state_path, table, write_output
 from jobsift.schema import LABEL_SOURCE, POSTING_COLUMNS
+from jobsift.session import path_exists
 from jobsift.sources.postings import distinct_postings
 
 
@@ -39,7 +40,11 @@ def classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability and verdict of every distinct posting, written once."""
+    """Probability and verdict of every distinct posting, written once.
+
+    A rerun replaces the stored predictions; reports read them instead of
+    scoring again.
+    """
     models = fold_models(spark, tables_dir)
     path = f"{model_path(spark, tables_dir)}/predictions"
     p = distinct_postings(postings(spark, tables_dir), POSTING_COLUMNS)
@@ -47,15 +52,23 @@ def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written predictions of this postings table, scoring them if missing."""
+    path = f"{model_path(spark, tables_dir)}/predictions"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    return predictions(spark, tables_dir)
+
+
 def predict_judgement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions(spark, tables_dir)
 
 
 def _unreviewed_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = fold_models(spark, tables_dir)
-    todo = (distinct_postings(postings(spark, tables_dir), POSTING_COLUMNS + [LABEL_SOURCE])
-            .where(F.col(LABEL_SOURCE).isNull()))
-    return model.score(todo, models, ["job_id"])
+    """Stored verdicts of the postings with no review flag."""
+    todo = (distinct_postings(postings(spark, tables_dir), [LABEL_SOURCE])
+            .where(F.col(LABEL_SOURCE).isNull()).select("job_id"))
+    return stored_predictions(spark, tables_dir).join(todo, "job_id", "left_semi")
 
 
 def class_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,13 +79,7 @@ def class_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_verdicts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts of the five lowest-id unreviewed postings."""
-    first_ids = (distinct_postings(postings(spark, tables_dir), [LABEL_SOURCE])
-                 .where(F.col(LABEL_SOURCE).isNull()).select("job_id")
-                 .orderBy("job_id").limit(5))
-    todo = (distinct_postings(postings(spark, tables_dir), POSTING_COLUMNS)
-            .join(F.broadcast(first_ids), "job_id"))  # at most 5 ids
-    verdicts = model.score(todo, fold_models(spark, tables_dir), ["job_id"])
-    first = reports.first_judgements(verdicts, 5)
+    first = reports.first_judgements(_unreviewed_verdicts(spark, tables_dir), 5)
     return write_output(reports.judgement_label(first), spark, tables_dir,
                         "first_verdicts_report")
 
