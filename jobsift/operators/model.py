@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from jobsift.operators import features as feat
 from jobsift.operators.folds import K_FOLDS, labelled
 from jobsift.functions import fold_of
-from jobsift.session import path_exists, write_marker
+from jobsift.session import path_exists, stored_bytes, write_marker
 
 DEFAULT_PARAMS = {"maxIter": 20, "maxDepth": 5, "seed": 42}
 COMPLETE_MARKER = "_COMPLETE"
+TRAINING_PARTITION_BYTES = 64 * 1024 * 1024
 
 
 @dataclass
@@ -96,7 +97,10 @@ def train_fold_models(postings: DataFrame, model_path: str, k: int = K_FOLDS,
     params = {**DEFAULT_PARAMS, **(params or {})}
     encoders = feat.fit_encoders(postings, stop_terms).save(f"{root}/encoders")
     training_rows(postings, encoders, k).write.mode("overwrite").parquet(f"{root}/training")
-    train = feat.to_vector(spark.read.parquet(f"{root}/training")).cache()
+    # One partition per TRAINING_PARTITION_BYTES of stored rows: boosting runs
+    # one job per tree level, so tiny partitions only add scheduling.
+    parts = max(1, -(-stored_bytes(spark, f"{root}/training") // TRAINING_PARTITION_BYTES))
+    train = feat.to_vector(spark.read.parquet(f"{root}/training").repartition(parts)).cache()
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
         models = list(pool.map(lambda i: _fit_one(train, i, params), range(k)))
     fold_models = FoldModels(encoders, models)

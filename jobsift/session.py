@@ -102,3 +102,9 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
         for entry in sorted(entries):
             digest.update(repr(entry).encode())
     return digest.hexdigest()[:16]
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path``."""
+    fs, hpath = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
