@@ -7,6 +7,8 @@ jobs load them (training first only when no complete save exists).
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,25 @@ def model_path(spark: SparkSession, tables_dir: str) -> str:
     return f"{state_path(spark, 'models', tables_dir, 'postings')}"
 
 
+_TRAINING_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
 def fold_models(spark: SparkSession, tables_dir: str) -> FoldModels:
-    """The saved fold models of this postings table, trained if missing."""
+    """The saved fold models of this postings table, trained if missing.
+
+    Jobs submitted from several threads of one application wait for a single
+    training run instead of training the same models side by side.
+    """
     path = model_path(spark, tables_dir)
-    if FoldModels.exists(spark, path):
-        loaded = FoldModels.load(spark, path)
-        loaded.report = spark.read.parquet(f"{path}/report")
-        return loaded
-    return model.train_fold_models(postings(spark, tables_dir), path)
+    with _LOCKS_GUARD:
+        lock = _TRAINING_LOCKS.setdefault(path, threading.Lock())
+    with lock:
+        if FoldModels.exists(spark, path):
+            loaded = FoldModels.load(spark, path)
+            loaded.report = spark.read.parquet(f"{path}/report")
+            return loaded
+        return model.train_fold_models(postings(spark, tables_dir), path)
 
 
 def classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from jobsift.schema import ARRIVALS_SCHEMA, LABEL_SOURCE, POSTING_COLUMNS, RAW_POSTINGS_SCHEMA
 
 
+# A null marker no real field holds: unquoted empty CSV fields read as NULL
+# through it, while quoted empty fields stay ''.
+CSV_NULL_MARKER = "\u0000"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -20,7 +25,8 @@ def read_raw_postings(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     """Raw postings with the fixed schema, as delivered, from Parquet or CSV.
 
     CSV exports have a header line and quoted fields that may hold commas,
-    doubled quotes and line breaks. Whole-file multi-line CSV cannot be split
+    doubled quotes and line breaks. An unquoted empty field is NULL and a
+    quoted empty field ("") is the empty string, so both survive a round trip. Whole-file multi-line CSV cannot be split
     across tasks, so large CSV deliveries should be converted to Parquet once
     (see ``records.parse_records`` for a splittable line-based intake).
     """
@@ -30,6 +36,8 @@ def read_raw_postings(spark: SparkSession, path: str, fmt: str = "parquet") -> D
         df = (spark.read.schema(RAW_POSTINGS_SCHEMA)
               .option("header", True).option("multiLine", True)
               .option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
               .option("mode", "PERMISSIVE").option("enforceSchema", False)
               .csv(path))
     else:
