@@ -43,10 +43,14 @@ class FoldModels:
     paths: dict = field(default_factory=dict)
 
     def save(self, path: str) -> None:
+        """Write the k models; the folder is complete once ``mark_complete`` runs."""
         root = path.rstrip("/")
         for i, m in enumerate(self.models):
             m.write().overwrite().save(f"{root}/fold={i}")
-        write_marker(self.encoders.dictionaries.sparkSession, f"{root}/{COMPLETE_MARKER}")
+
+    def mark_complete(self, path: str) -> None:
+        write_marker(self.encoders.dictionaries.sparkSession,
+                     f"{path.rstrip('/')}/{COMPLETE_MARKER}")
 
     @staticmethod
     def load(spark: SparkSession, path: str, k: int = K_FOLDS) -> "FoldModels":
@@ -107,6 +111,7 @@ def train_fold_models(postings: DataFrame, model_path: str, k: int = K_FOLDS,
     fold_models.save(root)
     report = heldout_report(heldout_scores(train, models), train, k)
     report.write.mode("overwrite").parquet(f"{root}/report")
+    fold_models.mark_complete(root)
     train.unpersist()
     fold_models.report = spark.read.parquet(f"{root}/report")
     return fold_models

@@ -69,18 +69,39 @@ def term_document_frequency(postings: DataFrame, fields: list[str] = TFIDF_FIELD
             .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total")))
 
 
+def top_k_per_group(stats: DataFrame, group: str, k_col, order: list, buckets: int = 64
+                    ) -> DataFrame:
+    """Rows ranked within ``k_col`` (a per-row limit) of their group, in one job.
+
+    Two levels keep every task bounded: rows are first ranked inside
+    (group, hash bucket of the row) and cut to k, then the at most
+    buckets x k survivors of each group are ranked together.
+    """
+    bucket = F.pmod(F.xxhash64(*[c for c in stats.columns if c != group]), F.lit(buckets))
+    first = (stats.withColumn("_bucket", bucket)
+             .withColumn("_r", F.row_number().over(
+                 Window.partitionBy(group, "_bucket").orderBy(*order)))
+             .where(F.col("_r") <= k_col).drop("_bucket", "_r"))
+    return (first.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+            .where(F.col("_r") <= k_col).drop("_r"))
+
+
+def _width(widths: dict[str, int]):
+    width = F.lit(0)
+    for f, k in widths.items():
+        width = F.when(F.col("field") == f, F.lit(k)).otherwise(width)
+    return width
+
+
 def top_terms_per_field(stats: DataFrame, widths: dict[str, int],
                         score: str = "total") -> DataFrame:
     """The top ``widths[field]`` rows of each field by score, ties by term.
 
-    One bounded top-K per field (a per-partition top-K and a small merge),
-    then slots numbered in term order over at most K rows.
+    Slots are then numbered in term order over the kept rows (at most K per
+    field).
     """
-    parts = [stats.where(F.col("field") == f).orderBy(F.desc(score), F.asc("term")).limit(k)
-             for f, k in widths.items()]
-    kept = parts[0]
-    for p in parts[1:]:
-        kept = kept.unionByName(p)
+    kept = top_k_per_group(stats.where(F.col("field").isin(list(widths))), "field",
+                           _width(widths), [F.desc(score), F.asc("term")])
     slot = F.row_number().over(Window.partitionBy("field").orderBy("term")) - 1
     return kept.withColumn("slot", slot.cast("int"))
 
@@ -179,31 +200,29 @@ def term_label_frequency(postings: DataFrame, fields: list[str] = TFIDF_FIELDS)
 
 
 def approx_top_terms(postings: DataFrame, k: int = 100, fields: list[str] = TFIDF_FIELDS,
-                     sample_tokens: int = 2_000_000, candidates_per_field: int | None = None,
+                     sample_postings: int = 20_000, candidates_per_field: int | None = None,
                      seed: int = 23) -> DataFrame:
     """(field, rank, term, approx_total): the k most frequent terms per field.
 
     Two passes, neither of which counts every distinct term of the corpus:
-    a hash-chosen sample of postings (about ``sample_tokens`` tokens) proposes
+    a hash-chosen sample of about ``sample_postings`` postings proposes
     candidate terms, then only the candidates are counted over all postings.
     The candidate list is bounded (``candidates_per_field`` per field) and is
     broadcast, so the full pass shuffles at most that many partial counts per
     task. Reported totals are exact for the reported terms; what is
     approximate is only that a term missing from every sample cannot be
-    reported. Small inputs fit the sample whole and give the exact answer.
+    reported. Inputs no larger than the sample give the exact answer.
     """
     fields = list(fields)
     candidates_per_field = candidates_per_field or max(10 * k, 1000)
     dedup = distinct_postings(postings, fields)
-    sizes = dedup.agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(sum(F.size(terms(f)) for f in fields)).alias("tokens")).first()
-    n_tokens = sizes["tokens"] or 0
-    fraction = 1.0 if n_tokens <= sample_tokens else sample_tokens / n_tokens
+    rows = postings.count()  # delivered rows: an upper bound on distinct postings
+    fraction = 1.0 if rows <= sample_postings else sample_postings / rows
     sample = dedup.where(sample_mask("job_id", fraction, seed)) if fraction < 1 else dedup
     sample_stats = (field_terms(sample, fields).groupBy("field", "term")
                     .agg(F.count(F.lit(1)).alias("total")))
-    cand = top_terms_per_field(sample_stats, {f: candidates_per_field for f in fields})
-    cand = cand.select("field", "term")
+    cand = top_k_per_group(sample_stats, "field", F.lit(candidates_per_field),
+                           [F.desc("total"), F.asc("term")]).select("field", "term")
     counted = (field_terms(dedup, fields)
                .join(F.broadcast(cand), ["field", "term"])
                .groupBy("field", "term").agg(F.count(F.lit(1)).alias("approx_total")))

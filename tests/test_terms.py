@@ -57,7 +57,7 @@ def test_approx_top_terms_against_exact(spark):
     for (_, field, term), tf in term_counts(distinct_postings(d)).items():
         exact[(field, term)] += tf
     # A small sample budget forces the sampled path.
-    got = terms.approx_top_terms(postings, k=20, sample_tokens=20_000).collect()
+    got = terms.approx_top_terms(postings, k=20, sample_postings=100).collect()
     for field in TFIDF_WIDTHS:
         rows = sorted((r for r in got if r.field == field), key=lambda r: r.rank)
         assert [r.rank for r in rows] == list(range(1, 21))
