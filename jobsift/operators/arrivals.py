@@ -123,9 +123,9 @@ def category_drift(postings: DataFrame, arrivals: DataFrame,
             valueColumnName="value")
         counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
         # Every posting has one value per column, so the set size is the total.
-        size = df.agg(F.count(F.lit(1)).alias("size"))
-        return (counts.crossJoin(F.broadcast(size))
-                .select("column_name", "value", (F.col("n") / F.col("size")).alias(name)))
+        size = df.count()
+        return counts.select("column_name", "value",
+                             (F.col("n") / F.lit(size)).alias(name))
 
     r, c = shares(ref, "reference_share").alias("r"), shares(cur, "current_share").alias("c")
     cond = (F.col("r.column_name") == F.col("c.column_name")) & F.col("r.value").eqNullSafe(

@@ -97,8 +97,8 @@ def importance_stability(fold_importance: DataFrame, k: int = K_FOLDS) -> DataFr
     Folds without a split on the feature count as 0 in every statistic.
     """
     spark = fold_importance.sparkSession
-    folds = spark.range(k).select(F.col("id").cast("int").alias("fold"))
-    grid = feature_names(spark).crossJoin(folds)  # fixed 122 x k rows
+    grid = feature_names(spark).select(
+        "feature", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"))
     full = (grid.join(fold_importance, ["feature", "fold"], "left")
             .withColumn("splits", F.coalesce(F.col("splits"), F.lit(0)).cast("long")))
     return (full.groupBy("feature").agg(
