@@ -89,8 +89,8 @@ def fit_dictionaries(postings: DataFrame, cols: list[str] = CATEGORY_COLUMNS) ->
 
 
 def save_dictionaries(dictionaries: DataFrame, path: str) -> DataFrame:
-    """Write the dictionaries once and read them back, cutting the lineage."""
-    dictionaries.write.mode("overwrite").parquet(path)
+    """Write the dictionaries to a new folder and read them back, cutting the lineage."""
+    dictionaries.write.mode("errorifexists").parquet(path)
     return dictionaries.sparkSession.read.parquet(path)
 
 

@@ -15,7 +15,7 @@ shuffle is needed.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -40,13 +40,13 @@ class FoldModels:
     encoders: feat.Encoders
     models: list[GBTClassificationModel]
     report: DataFrame | None = None
-    paths: dict = field(default_factory=dict)
+    root: str | None = None
 
     def save(self, path: str) -> None:
         """Write the k models; the folder is complete once ``mark_complete`` runs."""
         root = path.rstrip("/")
         for i, m in enumerate(self.models):
-            m.write().overwrite().save(f"{root}/fold={i}")
+            m.write().save(f"{root}/fold={i}")
 
     def mark_complete(self, path: str) -> None:
         write_marker(self.encoders.dictionaries.sparkSession,
@@ -58,7 +58,7 @@ class FoldModels:
         if not path_exists(spark, f"{root}/{COMPLETE_MARKER}"):
             raise FileNotFoundError(f"no complete fold models under {root}")
         models = [GBTClassificationModel.load(f"{root}/fold={i}") for i in range(k)]
-        return FoldModels(feat.Encoders.load(spark, f"{root}/encoders"), models)
+        return FoldModels(feat.Encoders.load(spark, f"{root}/encoders"), models, root=root)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -92,25 +92,26 @@ def train_fold_models(postings: DataFrame, model_path: str, k: int = K_FOLDS,
                       parallelism: int = K_FOLDS) -> FoldModels:
     """Fit encoders and the k fold models, save them, and report each fold.
 
-    The report has one row per fold: train_rows, test_rows and the held-out
-    ROC area (NULL when the fold lacks a class). Training rows are written
-    under the model folder first, so the k fits read a stable table.
+    ``model_path`` must be a new folder. The report has one row per fold:
+    train_rows, test_rows and the held-out ROC area (NULL when the fold lacks
+    a class). Training rows are written under the model folder first, so the
+    k fits read a stable table. The folder is marked complete last.
     """
     spark = postings.sparkSession
     root = model_path.rstrip("/")
     params = {**DEFAULT_PARAMS, **(params or {})}
     encoders = feat.fit_encoders(postings, stop_terms).save(f"{root}/encoders")
-    training_rows(postings, encoders, k).write.mode("overwrite").parquet(f"{root}/training")
+    training_rows(postings, encoders, k).write.mode("errorifexists").parquet(f"{root}/training")
     # One partition per TRAINING_PARTITION_BYTES of stored rows: boosting runs
     # one job per tree level, so tiny partitions only add scheduling.
     parts = max(1, -(-stored_bytes(spark, f"{root}/training") // TRAINING_PARTITION_BYTES))
     train = feat.to_vector(spark.read.parquet(f"{root}/training").repartition(parts)).cache()
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
         models = list(pool.map(lambda i: _fit_one(train, i, params), range(k)))
-    fold_models = FoldModels(encoders, models)
+    fold_models = FoldModels(encoders, models, root=root)
     fold_models.save(root)
     report = heldout_report(heldout_scores(train, models), train, k)
-    report.write.mode("overwrite").parquet(f"{root}/report")
+    report.write.mode("errorifexists").parquet(f"{root}/report")
     fold_models.mark_complete(root)
     train.unpersist()
     fold_models.report = spark.read.parquet(f"{root}/report")

@@ -126,7 +126,7 @@ def fit_vocabulary(postings: DataFrame, widths: dict[str, int] = TFIDF_WIDTHS,
 
 
 def save_vocabulary(vocabulary: DataFrame, path: str) -> DataFrame:
-    vocabulary.coalesce(1).write.mode("overwrite").parquet(path)
+    vocabulary.coalesce(1).write.mode("errorifexists").parquet(path)
     return vocabulary.sparkSession.read.parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobsift.operators import categories, clusters, features, folds, prepare, profile, reports
 from jobsift.operators import terms as term_ops
 from jobsift.plans.common import postings, state_path, table, write_output
-from jobsift.session import path_exists
+from jobsift.session import new_run
 from jobsift.sources.export import read_report
 from jobsift.sources.export import report_export as export
 from jobsift.sources.postings import postings_scan as scan
@@ -44,7 +44,7 @@ def flag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fitted_dictionaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category dictionaries of the postings, fitted once and saved."""
-    path = f"{state_path(spark, 'encoders', tables_dir, 'postings')}/dictionaries"
+    path = new_run(f"{state_path(spark, 'encoders', tables_dir, 'postings')}/dictionaries")
     return categories.save_dictionaries(categories.fit_dictionaries(postings(spark, tables_dir)),
                                         path)
 
@@ -68,14 +68,15 @@ def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-field vocabularies, saved for later batches."""
-    path = f"{state_path(spark, 'encoders', tables_dir, 'postings')}/vocabulary"
+    path = new_run(f"{state_path(spark, 'encoders', tables_dir, 'postings')}/vocabulary")
     return term_ops.save_vocabulary(term_ops.fit_vocabulary(postings(spark, tables_dir)), path)
 
 
 def vocabulary_fit_stopped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabularies fitted without the words of the stop-term list."""
     stops = table(spark, tables_dir, "stop_terms")
-    path = f"{state_path(spark, 'encoders', tables_dir, 'postings', 'stop_terms')}/vocabulary"
+    path = new_run(f"{state_path(spark, 'encoders', tables_dir, 'postings', 'stop_terms')}"
+                   "/vocabulary")
     fitted = term_ops.fit_vocabulary(postings(spark, tables_dir), stop_terms=stops)
     return term_ops.save_vocabulary(fitted, path)
 
@@ -91,7 +92,7 @@ def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 122-feature table of every distinct posting."""
     p = postings(spark, tables_dir)
-    enc_path = f"{state_path(spark, 'encoders', tables_dir, 'postings')}/bundle"
+    enc_path = new_run(f"{state_path(spark, 'encoders', tables_dir, 'postings')}/bundle")
     encoders = features.fit_encoders(p).save(enc_path)
     return features.feature_table(p, encoders)
 
@@ -177,11 +178,7 @@ def sampled_fraud_rate_by_location(spark: SparkSession, tables_dir: str) -> Data
 def report_export(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the stand-in verdicts to a new folder and read them back."""
     report = stand_in_judgements(postings(spark, tables_dir))
-    root = state_path(spark, "exports", tables_dir, "postings")
-    n = 0
-    while path_exists(spark, f"{root}/{fmt}-{n}"):
-        n += 1
-    path = f"{root}/{fmt}-{n}"
+    path = new_run(f"{state_path(spark, 'exports', tables_dir, 'postings')}/{fmt}")
     export(report, path, fmt)
     return read_report(spark, path, report.schema, fmt).select(
         "job_id", F.col("judgement").cast("int"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsift.session import input_fingerprint, work_root
+from jobsift.session import input_fingerprint, new_run, work_root
 from jobsift.sources.postings import read_arrivals, read_raw_postings, read_table, table_path
 
 
@@ -32,8 +32,8 @@ def state_path(spark: SparkSession, kind: str, tables_dir: str, *names: str) ->
 
 def write_output(df: DataFrame, spark: SparkSession, tables_dir: str, name: str,
                  inputs: tuple[str, ...] = ("postings",)) -> DataFrame:
-    """Write a job's result under the work folder (replacing a previous run)
-    and return it read back from storage."""
-    path = f"{state_path(spark, 'outputs', tables_dir, *inputs)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    """Write a job's result to a new run folder under the work folder and
+    return it read back from storage. The newest run is the current one."""
+    path = new_run(f"{state_path(spark, 'outputs', tables_dir, *inputs)}/{name}")
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import importance, model, reports
 from jobsift.plans.common import postings, state_path, table
+from jobsift.session import new_run
 from jobsift.schema import LABEL_SOURCE, POSTING_COLUMNS, RAW_POSTINGS_SCHEMA
 from jobsift.sources import records
 from jobsift.sources.postings import distinct_postings
@@ -16,7 +17,7 @@ def run_detection(spark: SparkSession, postings_df: DataFrame, records_df: DataF
                   root: str) -> DataFrame:
     """Intake, features, cross-validated training, scoring and reports.
 
-    Writes under ``root``: the intake and quarantine tables, the merged
+    Writes under ``root``, a new folder: the intake and quarantine tables, the merged
     postings, fold models with encoders, predictions, and the importance,
     class-count and first-verdict reports. Each step reads the previous
     step's written output, so a rerun after a failure restarts from stored
@@ -27,17 +28,17 @@ def run_detection(spark: SparkSession, postings_df: DataFrame, records_df: DataF
     parsed = records.parse_records(records_df).drop("record", "fields")
     parsed = parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "valid")
                                .otherwise("quarantined"))
-    parsed.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/intake")
+    parsed.write.mode("errorifexists").partitionBy("outcome").parquet(f"{root}/intake")
     stored = spark.read.parquet(f"{root}/intake")
     intake = records.typed_postings(stored).select(*RAW_POSTINGS_SCHEMA.names)
     merged = postings_df.select(*RAW_POSTINGS_SCHEMA.names).unionByName(intake)
-    merged.write.mode("overwrite").parquet(f"{root}/postings")
+    merged.write.mode("errorifexists").parquet(f"{root}/postings")
     all_postings = spark.read.parquet(f"{root}/postings")
 
     models = model.train_fold_models(all_postings, f"{root}/models")
     distinct = distinct_postings(all_postings, POSTING_COLUMNS + [LABEL_SOURCE])
     (model.score(distinct, models, ["job_id", LABEL_SOURCE])
-     .write.mode("overwrite").parquet(f"{root}/predictions"))
+     .write.mode("errorifexists").parquet(f"{root}/predictions"))
     predictions = spark.read.parquet(f"{root}/predictions")
 
     nodes = None
@@ -58,13 +59,13 @@ def run_detection(spark: SparkSession, postings_df: DataFrame, records_df: DataF
             ("postings", f"{root}/postings", all_postings.count()),
             ("predictions", f"{root}/predictions", predictions.count())]
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{root}/reports/{name}")
+        df.write.mode("errorifexists").parquet(f"{root}/reports/{name}")
         rows.append((name, f"{root}/reports/{name}",
                      spark.read.parquet(f"{root}/reports/{name}").count()))
     return spark.createDataFrame(rows, "output string, path string, rows long")
 
 
 def end_to_end_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = state_path(spark, "detection", tables_dir, "postings", "posting_records")
+    root = new_run(state_path(spark, "detection", tables_dir, "postings", "posting_records"))
     return run_detection(spark, postings(spark, tables_dir),
                          table(spark, tables_dir, "posting_records"), root)

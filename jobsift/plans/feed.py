@@ -8,7 +8,7 @@ from jobsift.operators import arrivals as feed
 from jobsift.operators import categories
 from jobsift.plans.batch import fitted_dictionaries
 from jobsift.plans.common import arrivals, postings, state_path
-from jobsift.session import path_exists
+from jobsift.session import latest_run, new_run
 
 
 def arrivals_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,16 +38,14 @@ def arrivals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into the stored postings table and return the new version.
 
     The stored table lives under the work folder; each merge reads the
-    current version and writes the next one beside it, so a failed merge
-    leaves the current version intact and a rerun with the same feed
+    newest complete version and writes the next one beside it, so a failed
+    merge leaves the current version intact and a rerun with the same feed
     produces the same rows.
     """
     root = f"{state_path(spark, 'tables', tables_dir, 'postings', 'posting_arrivals')}/postings"
-    version = 0
-    while path_exists(spark, f"{root}/v{version}/_SUCCESS"):
-        version += 1
-    base = (spark.read.parquet(f"{root}/v{version - 1}") if version > 0
-            else postings(spark, tables_dir))
+    current = latest_run(spark, root)
+    base = spark.read.parquet(current) if current else postings(spark, tables_dir)
     merged = feed.upsert(base, arrivals(spark, tables_dir))
-    merged.write.mode("overwrite").parquet(f"{root}/v{version}")
-    return spark.read.parquet(f"{root}/v{version}")
+    path = new_run(root)
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.plans.common import state_path, table
+from jobsift.session import new_run
 from jobsift.sources import records
 
 
 def intake(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse the export records in one pass and write valid postings and quarantine.
 
-    Both land in one table partitioned by outcome, replaced as a whole on
-    every run (the write commits atomically), so a rerun after a stop
-    neither loses nor repeats rows.
+    Both land in one table partitioned by outcome, in a new run folder that
+    is complete only once the write commits, so a rerun after a stop neither
+    loses nor repeats rows.
     """
-    root = state_path(spark, "tables", tables_dir, "posting_records")
+    root = new_run(state_path(spark, "tables", tables_dir, "posting_records"))
     parsed = records.parse_records(table(spark, tables_dir, "posting_records"))
     outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
     (parsed.drop("record", "fields").withColumn("outcome", outcome)
-     .write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/intake"))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(f"{root}/intake"))
     stored = spark.read.parquet(f"{root}/intake")
     return records.typed_postings(stored), records.quarantine(stored)
 

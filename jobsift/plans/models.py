@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from jobsift.operators import arrivals as feed
 from jobsift.operators import importance, model, reports
 from jobsift.operators.features import to_vector
-from jobsift.operators.model import FoldModels
+from jobsift.operators.model import COMPLETE_MARKER, FoldModels
 from jobsift.plans.common import arrivals, postings, state_path, table, write_output
 from jobsift.schema import LABEL_SOURCE, POSTING_COLUMNS
-from jobsift.session import path_exists
+from jobsift.session import latest_run, new_run
 from jobsift.sources.postings import distinct_postings
 
 
-def model_path(spark: SparkSession, tables_dir: str) -> str:
-    return f"{state_path(spark, 'models', tables_dir, 'postings')}"
+def model_base(spark: SparkSession, tables_dir: str) -> str:
+    """Folder holding the training runs of this postings table."""
+    return state_path(spark, "models", tables_dir, "postings")
 
 
 _TRAINING_LOCKS: dict[str, threading.Lock] = {}
@@ -31,20 +32,21 @@ _LOCKS_GUARD = threading.Lock()
 
 
 def fold_models(spark: SparkSession, tables_dir: str) -> FoldModels:
-    """The saved fold models of this postings table, trained if missing.
+    """The newest complete fold models of this postings table, trained if none.
 
     Jobs submitted from several threads of one application wait for a single
     training run instead of training the same models side by side.
     """
-    path = model_path(spark, tables_dir)
+    base = model_base(spark, tables_dir)
     with _LOCKS_GUARD:
-        lock = _TRAINING_LOCKS.setdefault(path, threading.Lock())
+        lock = _TRAINING_LOCKS.setdefault(base, threading.Lock())
     with lock:
-        if FoldModels.exists(spark, path):
-            loaded = FoldModels.load(spark, path)
-            loaded.report = spark.read.parquet(f"{path}/report")
+        done = latest_run(spark, base, COMPLETE_MARKER)
+        if done:
+            loaded = FoldModels.load(spark, done)
+            loaded.report = spark.read.parquet(f"{done}/report")
             return loaded
-        return model.train_fold_models(postings(spark, tables_dir), path)
+        return model.train_fold_models(postings(spark, tables_dir), new_run(base))
 
 
 def classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,23 +55,25 @@ def classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability and verdict of every distinct posting, written once.
+    """Probability and verdict of every distinct posting, written to a new run.
 
-    A rerun replaces the stored predictions; reports read them instead of
-    scoring again.
+    The newest run is the current table, so a rerun replaces the
+    predictions and never duplicates them; reports read the stored table
+    instead of scoring again.
     """
     models = fold_models(spark, tables_dir)
-    path = f"{model_path(spark, tables_dir)}/predictions"
+    path = new_run(f"{models.root}/predictions")
     p = distinct_postings(postings(spark, tables_dir), POSTING_COLUMNS)
-    model.score(p, models, ["job_id"]).write.mode("overwrite").parquet(path)
+    model.score(p, models, ["job_id"]).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def stored_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The written predictions of this postings table, scoring them if missing."""
-    path = f"{model_path(spark, tables_dir)}/predictions"
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
+    """The current predictions of this postings table, scoring them if missing."""
+    models = fold_models(spark, tables_dir)
+    current = latest_run(spark, f"{models.root}/predictions")
+    if current:
+        return spark.read.parquet(current)
     return predictions(spark, tables_dir)
 
 
@@ -99,7 +103,7 @@ def first_verdicts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _heldout(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = fold_models(spark, tables_dir)
-    train = spark.read.parquet(f"{model_path(spark, tables_dir)}/training")
+    train = spark.read.parquet(f"{models.root}/training")
     return model.heldout_scores(to_vector(train), models.models)
 
 
@@ -115,8 +119,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trained_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node tables of the saved fold models, with their fold number."""
-    path = model_path(spark, tables_dir)
-    fold_models(spark, tables_dir)
+    path = fold_models(spark, tables_dir).root
     parts = [spark.read.parquet(f"{path}/fold={i}/data").select(
         F.lit(i).alias("fold"), "treeID", "nodeData") for i in range(5)]
     out = parts[0]

@@ -34,7 +34,7 @@ def arrivals_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _root(spark, tables_dir, "hourly")
     feed.hourly_counts_stream(feed.arrivals_stream(spark, feed_source(tables_dir)),
                               f"{root}/result", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/result")
+    return feed.read_latest_batch(spark, f"{root}/result")
 
 
 def open_postings_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def stream_verdict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _root(spark, tables_dir, "verdicts")
     feed.verdict_counts_stream(feed.arrivals_stream(spark, feed_source(tables_dir)), models,
                                f"{root}/result", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/result")
+    return feed.read_latest_batch(spark, f"{root}/result")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -108,3 +110,31 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under ``path``."""
     fs, hpath = _hadoop_path(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
+
+
+def new_run(base: str) -> str:
+    """A new, not yet existing folder for one run's output under ``base``.
+
+    Runs are never overwritten or removed: each run writes its own folder,
+    named so that later runs sort after earlier ones.
+    """
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def child_dirs(spark: SparkSession, base: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``base`` starting with ``prefix``, sorted."""
+    fs, hpath = _hadoop_path(spark, base)
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix))
+
+
+def latest_run(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest run folder under ``base`` that holds ``marker`` (complete)."""
+    for name in reversed(child_dirs(spark, base, "run-")):
+        path = f"{base.rstrip('/')}/{name}"
+        if path_exists(spark, f"{path}/{marker}"):
+            return path
+    return None

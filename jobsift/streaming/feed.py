@@ -3,9 +3,12 @@
 Every job reads feed files as they land (a file source with a fixed
 schema), keeps its progress and operator state in a checkpoint folder, and
 writes through an exactly-once path: the file sink's commit log for
-appends, or per-batch writes keyed by batch id inside ``foreachBatch``
-(a replayed batch overwrites its own output instead of adding to it).
-So a stop and restart at any point neither loses nor repeats rows.
+appends, or per-batch folders keyed by batch id inside ``foreachBatch``.
+A replayed batch writes the same rows again under the same batch id, and
+readers either take the newest batch (complete-mode results) or combine
+batches with an idempotent maximum, so nothing is counted twice. So a stop
+and restart at any point neither loses nor repeats rows, and no output is
+ever overwritten.
 
 Repeated deliveries share an arrival_id and are dropped with streaming
 deduplication on arrival_id. That state lives in the state store (RocksDB
@@ -15,12 +18,15 @@ since a repeat may come arbitrarily late.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.arrivals import WITHDRAW
 from jobsift.operators.model import FoldModels, score
 from jobsift.schema import ARRIVALS_SCHEMA
+from jobsift.session import child_dirs, path_exists
 
 ONE_HOUR_US = 3600 * 1_000_000
 
@@ -55,17 +61,23 @@ def intake_stream(stream: DataFrame, table_path: str, checkpoint: str,
 
 
 def _batch_writer(path: str):
-    """foreachBatch sink writing each batch to its own ``batch=<id>`` folder."""
+    """foreachBatch sink writing each batch to ``batch=<id>/attempt=<uuid>``."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        attempt = uuid.uuid4().hex[:12]
+        df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={attempt}")
     return write
 
 
-def _replace_writer(path: str):
-    """foreachBatch sink replacing a small result table with the batch's rows."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
-    return write
+def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the newest batch written by ``_batch_writer`` (complete mode)."""
+    batches = child_dirs(spark, path, "batch=")
+    if not batches:
+        raise FileNotFoundError(f"no batches under {path}")
+    newest = max(batches, key=lambda name: int(name.split("=", 1)[1]))
+    for attempt in child_dirs(spark, f"{path}/{newest}", "attempt="):
+        if path_exists(spark, f"{path}/{newest}/{attempt}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/{newest}/{attempt}")
+    raise FileNotFoundError(f"no complete attempt of {path}/{newest}")
 
 
 def hourly_counts_stream(stream: DataFrame, result_path: str, checkpoint: str,
@@ -76,8 +88,8 @@ def hourly_counts_stream(stream: DataFrame, result_path: str, checkpoint: str,
     late: it is not counted as an upsert or withdrawal but in ``late``.
     Deciding lateness from the message itself (instead of from how far the
     stream has progressed) keeps the result independent of batching. The
-    aggregation state is one row per hour, so complete mode rewrites only a
-    small table per batch.
+    aggregation state is one row per hour, so complete mode writes only a
+    small table per batch; ``read_latest_batch`` reads the newest one.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("event_time")
     late = delay > F.lit(max_delay_hours * ONE_HOUR_US)
@@ -90,7 +102,7 @@ def hourly_counts_stream(stream: DataFrame, result_path: str, checkpoint: str,
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "upserts", "withdrawals", "late"))
     writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(_replace_writer(result_path))
+              .foreachBatch(_batch_writer(result_path))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
@@ -116,6 +128,7 @@ def latest_state_stream(stream: DataFrame, changes_path: str, checkpoint: str,
 def open_postings_by_location(spark: SparkSession, changes_path: str) -> DataFrame:
     """(location, open_postings) from the latest state of every posting."""
     changes = spark.read.parquet(changes_path)
+    # A replayed batch repeats its rows; the maximum ignores the repeat.
     current = changes.groupBy("job_id").agg(F.max("latest").alias("latest"))
     return (current.where(F.col("latest.action") != WITHDRAW)
             .groupBy(F.col("latest.location").alias("location"))
@@ -142,6 +155,6 @@ def verdict_counts_stream(stream: DataFrame, models: FoldModels, result_path: st
                    F.count(F.when(F.col("judgement") == 1, 1)).alias("judged_genuine"),
                    F.count(F.when(F.col("judgement") == 0, 1)).alias("judged_fake")))
     writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(_replace_writer(result_path))
+              .foreachBatch(_batch_writer(result_path))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)

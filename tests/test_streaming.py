@@ -51,7 +51,7 @@ def test_hourly_counts_match_batch(spark, tmp_path, landing):
     drop(1)
     feed.hourly_counts_stream(feed.arrivals_stream(spark, folder), out, ck)
     got = {r.window_start.isoformat(): (r.upserts, r.withdrawals, r.late)
-           for r in spark.read.parquet(out).collect()}
+           for r in feed.read_latest_batch(spark, out).collect()}
     a = src.drop_duplicates("arrival_id").copy()
     a["late"] = (a.received_at - a.event_time) > pd.Timedelta(hours=6)
     a["w"] = a.event_time.dt.tz_convert("UTC").dt.floor("h").dt.tz_localize(None)
