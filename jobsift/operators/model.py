@@ -57,7 +57,10 @@ class FoldModels:
         root = path.rstrip("/")
         if not path_exists(spark, f"{root}/{COMPLETE_MARKER}"):
             raise FileNotFoundError(f"no complete fold models under {root}")
-        models = [GBTClassificationModel.load(f"{root}/fold={i}") for i in range(k)]
+        # Each load runs a few small Spark jobs; the k loads run concurrently.
+        with ThreadPoolExecutor(max_workers=k) as pool:
+            models = list(pool.map(lambda i: GBTClassificationModel.load(f"{root}/fold={i}"),
+                                   range(k)))
         return FoldModels(feat.Encoders.load(spark, f"{root}/encoders"), models, root=root)
 
     @staticmethod

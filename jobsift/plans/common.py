@@ -20,6 +20,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+# Version of the stored layout (model folders, run folders, stream outputs).
+# State written under another layout version is never read.
+STATE_LAYOUT = "jobsift-layout-2"
+
+
 def state_path(spark: SparkSession, kind: str, tables_dir: str, *names: str) -> str:
     """A folder for state derived from the named input tables.
 
@@ -27,7 +32,7 @@ def state_path(spark: SparkSession, kind: str, tables_dir: str, *names: str) ->
     delivery is never reused for another.
     """
     digest = input_fingerprint(spark, *[table_path(tables_dir, n) for n in names])
-    return f"{work_root(spark)}/{kind}/{digest}"
+    return f"{work_root(spark)}/{STATE_LAYOUT}/{kind}/{digest}"
 
 
 def write_output(df: DataFrame, spark: SparkSession, tables_dir: str, name: str,

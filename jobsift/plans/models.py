@@ -29,6 +29,9 @@ def model_base(spark: SparkSession, tables_dir: str) -> str:
 
 _TRAINING_LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
+# Loaded models by run folder; a run folder is never rewritten, so a loaded
+# copy stays valid for the life of the application.
+_LOADED: dict[tuple[str, str], FoldModels] = {}
 
 
 def fold_models(spark: SparkSession, tables_dir: str) -> FoldModels:
@@ -42,11 +45,17 @@ def fold_models(spark: SparkSession, tables_dir: str) -> FoldModels:
         lock = _TRAINING_LOCKS.setdefault(base, threading.Lock())
     with lock:
         done = latest_run(spark, base, COMPLETE_MARKER)
+        key = (spark.sparkContext.applicationId, done or "")
+        if done and key in _LOADED:
+            return _LOADED[key]
         if done:
             loaded = FoldModels.load(spark, done)
             loaded.report = spark.read.parquet(f"{done}/report")
-            return loaded
-        return model.train_fold_models(postings(spark, tables_dir), new_run(base))
+        else:
+            loaded = model.train_fold_models(postings(spark, tables_dir), new_run(base))
+            key = (spark.sparkContext.applicationId, loaded.root)
+        _LOADED[key] = loaded
+        return loaded
 
 
 def classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,8 +79,8 @@ def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current predictions of this postings table, scoring them if missing."""
-    models = fold_models(spark, tables_dir)
-    current = latest_run(spark, f"{models.root}/predictions")
+    run = latest_run(spark, model_base(spark, tables_dir), COMPLETE_MARKER)
+    current = latest_run(spark, f"{run}/predictions") if run else None
     if current:
         return spark.read.parquet(current)
     return predictions(spark, tables_dir)
