@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import categories, clusters, features, folds, prepare, profile, reports
 from jobsift.operators import terms as term_ops
 from jobsift.plans.common import postings, state_path, table, write_output
-from jobsift.session import new_run
+from jobsift.session import latest_run, new_run, write_marker
 from jobsift.sources.export import read_report
 from jobsift.sources.export import report_export as export
 from jobsift.sources.postings import postings_scan as scan
 from jobsift.sources.postings import stand_in_judgements, table_path
 
 
+ENCODERS_COMPLETE = "_COMPLETE"
+
+
 def postings_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings in the fixed schema with the genuine label (1 when not fraudulent)."""
     return scan(spark, table_path(tables_dir, "postings"), "parquet", "fraudulent", 0)
@@ -42,8 +47,29 @@ def flag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.flag_features(postings(spark, tables_dir))
 
 
+_ENCODER_LOCK = threading.Lock()
+
+
+def saved_encoders(spark: SparkSession, tables_dir: str) -> features.Encoders:
+    """The encoders fitted on this postings table, fitting and saving them once.
+
+    Dictionaries and vocabulary are a pure function of the postings, so a
+    complete saved bundle for the same input digest is reused; a later batch
+    is coded exactly as the first.
+    """
+    base = f"{state_path(spark, 'encoders', tables_dir, 'postings')}/bundle"
+    with _ENCODER_LOCK:
+        done = latest_run(spark, base, ENCODERS_COMPLETE)
+        if done:
+            return features.Encoders.load(spark, done)
+        path = new_run(base)
+        encoders = features.fit_encoders(postings(spark, tables_dir)).save(path)
+        write_marker(spark, f"{path}/{ENCODERS_COMPLETE}")
+        return encoders
+
+
 def fitted_dictionaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Category dictionaries of the postings, fitted once and saved."""
+    """Category dictionaries of the postings, fitted and saved to a new run."""
     path = new_run(f"{state_path(spark, 'encoders', tables_dir, 'postings')}/dictionaries")
     return categories.save_dictionaries(categories.fit_dictionaries(postings(spark, tables_dir)),
                                         path)
@@ -55,7 +81,7 @@ def category_dictionary_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.category_encode(postings(spark, tables_dir),
-                                      fitted_dictionaries(spark, tables_dir))
+                                      saved_encoders(spark, tables_dir).dictionaries)
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,10 +117,7 @@ def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 122-feature table of every distinct posting."""
-    p = postings(spark, tables_dir)
-    enc_path = new_run(f"{state_path(spark, 'encoders', tables_dir, 'postings')}/bundle")
-    encoders = features.fit_encoders(p).save(enc_path)
-    return features.feature_table(p, encoders)
+    return features.feature_table(postings(spark, tables_dir), saved_encoders(spark, tables_dir))
 
 
 def fold_assign(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.operators import arrivals as feed
 from jobsift.operators import categories
-from jobsift.plans.batch import fitted_dictionaries
+from jobsift.plans.batch import saved_encoders
 from jobsift.plans.common import arrivals, postings, state_path
 from jobsift.session import latest_run, new_run
 
@@ -26,7 +26,7 @@ def arrivals_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrivals_feature_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category codes of the feed's open postings, with the postings' dictionaries."""
     batch = feed.open_versions(arrivals(spark, tables_dir))
-    coded = categories.encode_categories(batch, fitted_dictionaries(spark, tables_dir))
+    coded = categories.encode_categories(batch, saved_encoders(spark, tables_dir).dictionaries)
     return coded.select("job_id", *categories.CATEGORY_COLUMNS)
 
 
