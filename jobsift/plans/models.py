@@ -66,14 +66,15 @@ def classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability and verdict of every distinct posting, written to a new run.
 
-    The newest run is the current table, so a rerun replaces the
-    predictions and never duplicates them; reports read the stored table
-    instead of scoring again.
+    The stored table also keeps each posting's review flag, so reports on
+    unreviewed postings are a filter, not a join. The newest run is the
+    current table, so a rerun replaces the predictions and never duplicates
+    them; reports read the stored table instead of scoring again.
     """
     models = fold_models(spark, tables_dir)
     path = new_run(f"{models.root}/predictions")
-    p = distinct_postings(postings(spark, tables_dir), POSTING_COLUMNS)
-    model.score(p, models, ["job_id"]).write.mode("errorifexists").parquet(path)
+    p = distinct_postings(postings(spark, tables_dir), POSTING_COLUMNS + [LABEL_SOURCE])
+    model.score(p, models, ["job_id", LABEL_SOURCE]).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -87,14 +88,14 @@ def stored_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_judgement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return predictions(spark, tables_dir)
+    """Genuine probability and 0/1 verdict of every distinct posting."""
+    return predictions(spark, tables_dir).select("job_id", "probability", "judgement")
 
 
 def _unreviewed_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored verdicts of the postings with no review flag."""
-    todo = (distinct_postings(postings(spark, tables_dir), [LABEL_SOURCE])
-            .where(F.col(LABEL_SOURCE).isNull()).select("job_id"))
-    return stored_predictions(spark, tables_dir).join(todo, "job_id", "left_semi")
+    return (stored_predictions(spark, tables_dir).where(F.col(LABEL_SOURCE).isNull())
+            .select("job_id", "probability", "judgement"))
 
 
 def class_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
