@@ -7,11 +7,14 @@ moves fixed-size keys instead of long texts.
 
 Components come from min-label propagation over the posting-key bipartite
 graph: every key takes the smallest label of its postings, then every
-posting the smallest label of its keys, until nothing changes. Both steps
-are partial aggregates, so a key shared by a third of all postings is
-reduced on the map side; the key-to-posting join of a hot key is split by
-adaptive skew handling. Each round's labels are checkpointed, so lineage
-stays one round deep and a lost executor costs at most one round.
+posting the smallest label of its keys, until nothing changes. Each round
+also jumps pointers (a posting takes its label's own label), so a long
+chain of copies converges in a number of rounds logarithmic in its length
+rather than linear. The propagation steps are partial aggregates, so a key
+shared by a third of all postings is reduced on the map side; the joins on
+a hot key or label are split by adaptive skew handling. Each round's labels
+are checkpointed, so lineage stays one round deep and a lost executor costs
+at most one round.
 """
 
 from __future__ import annotations
@@ -52,9 +55,16 @@ def repost_clusters(postings: DataFrame, max_rounds: int = 100) -> DataFrame:
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_label, "key")
                    .groupBy("job_id").agg(F.min("key_label").alias("offer")))
-        updated = (labels.join(offered, "job_id", "left")
-                   .select("job_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
+        stepped = (labels.join(offered, "job_id", "left")
+                   .select("job_id", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("offer", "label")).alias("label")))
+        # Pointer jumping: adopt the current label of one's label.
+        jumps = stepped.select(F.col("job_id").alias("label"), F.col("label").alias("jump"))
+        updated = (stepped.join(jumps, "label", "left")
+                   .select("job_id", F.least("label", F.coalesce("jump", "label")).alias("label"),
+                           "old")
+                   .withColumn("changed", F.col("label") < F.col("old"))
+                   .drop("old")
                    .checkpoint())
         labels = updated.select("job_id", "label")
         if updated.where("changed").isEmpty():

@@ -83,3 +83,18 @@ def test_report_export_round_trip(spark, tmp_path, fmt):
         export.report_export(report, path, fmt)
     export.report_export(report, path, fmt, overwrite=True)
     assert export.read_report(spark, path, report.schema, fmt).count() == report.count()
+
+
+def test_long_chain_collapses_to_lowest_id(spark):
+    # Postings i and i+1 share a description when i is even, and a company
+    # profile and title when i is odd, making one chain of 41 postings.
+    rows = []
+    for i in range(41):
+        desc = f"d{i - i % 2}"
+        prof = f"p{i - (i + 1) % 2}" if i > 0 else "p-start"
+        rows.append((100 - i, desc, prof, "t"))
+    rows.append((500, "alone", None, "t"))
+    df = spark.createDataFrame(rows, "job_id long, description string, company_profile string, "
+                                     "title string")
+    got = {r.job_id: r.cluster_id for r in clusters.repost_clusters(df).collect()}
+    assert got == {**{100 - i: 60 for i in range(41)}, 500: 500}
