@@ -26,6 +26,13 @@ BLANK_PATTERN = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z"
 )
 
+# Unicode White_Space at either end of a text.
+EDGE_SPACE_PATTERN = (
+    r"^[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
+    r"\x{205F}\x{3000}]+|[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z"
+)
+
 # A flag or id field in a CSV export: optional minus and 1-9 digits.
 SMALL_INT_PATTERN = r"^-?[0-9]{1,9}\z"
 
@@ -73,6 +80,11 @@ def is_blank(c) -> Column:
     return _col(c).rlike(BLANK_PATTERN)
 
 
+def trim_space(c) -> Column:
+    """Text without Unicode white space at either end."""
+    return F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, "")
+
+
 def is_missing_text(c) -> Column:
     """NULL, empty or only white space."""
     text = _col(c)

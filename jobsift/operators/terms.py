@@ -23,7 +23,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.functions import sample_mask, terms
+from jobsift.functions import sample_mask, terms, trim_space
 from jobsift.schema import LABEL_SOURCE, TFIDF_FIELDS, TFIDF_WIDTHS, tfidf_name
 from jobsift.sources.postings import distinct_postings
 
@@ -51,7 +51,7 @@ def without_stop_terms(counts: DataFrame, stop_terms: DataFrame | None) -> DataF
     """Drop stop terms: trimmed, lower-cased like text, per field or for all."""
     if stop_terms is None:
         return counts
-    stops = (stop_terms.select(F.lower(F.trim("term")).alias("stop_term"),
+    stops = (stop_terms.select(F.lower(trim_space("term")).alias("stop_term"),
                                F.col("field").alias("stop_field"))
              .dropDuplicates())
     # The stop list is a curated word list; its size is checked before it

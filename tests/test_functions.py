@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.functions import clean_flag, fold_of, salary_bounds, word_count
+from jobsift.functions import clean_flag, fold_of, salary_bounds, trim_space, word_count
 from jobsift.operators import categories, importance, reports, terms
 from jobsift.schema import FEATURE_NAMES
 
@@ -116,3 +116,8 @@ def test_feature_names_order():
     assert FEATURE_NAMES[8] == "description_wordsLen" and FEATURE_NAMES[12] == "title_wordsLen"
     assert FEATURE_NAMES[18] == "description_tfidf0" and FEATURE_NAMES[-1] == "benefits_tfidf11"
     assert len(set(FEATURE_NAMES)) == 122
+
+
+def test_trim_space(spark):
+    df = spark.createDataFrame([(" and",), ("\tThe ",), ("x y",), ("　",)], "t string")
+    assert [r[0] for r in df.select(trim_space("t")).collect()] == ["and", "The", "x y", ""]
