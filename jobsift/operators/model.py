@@ -92,18 +92,23 @@ def genuine_probability(model: GBTClassificationModel, df: DataFrame, out: str)
 
 def train_fold_models(postings: DataFrame, model_path: str, k: int = K_FOLDS,
                       params: dict | None = None, stop_terms: DataFrame | None = None,
-                      parallelism: int = K_FOLDS) -> FoldModels:
+                      parallelism: int = K_FOLDS,
+                      encoders: feat.Encoders | None = None) -> FoldModels:
     """Fit encoders and the k fold models, save them, and report each fold.
 
     ``model_path`` must be a new folder. The report has one row per fold:
     train_rows, test_rows and the held-out ROC area (NULL when the fold lacks
     a class). Training rows are written under the model folder first, so the
     k fits read a stable table. The folder is marked complete last.
+    Encoders already fitted on the same postings may be passed in; they are
+    copied into the model folder so it stays self-contained.
     """
     spark = postings.sparkSession
     root = model_path.rstrip("/")
     params = {**DEFAULT_PARAMS, **(params or {})}
-    encoders = feat.fit_encoders(postings, stop_terms).save(f"{root}/encoders")
+    if encoders is None:
+        encoders = feat.fit_encoders(postings, stop_terms)
+    encoders = encoders.save(f"{root}/encoders")
     training_rows(postings, encoders, k).write.mode("errorifexists").parquet(f"{root}/training")
     # One partition per TRAINING_PARTITION_BYTES of stored rows: boosting runs
     # one job per tree level, so tiny partitions only add scheduling.

@@ -16,6 +16,7 @@ from jobsift.operators import arrivals as feed
 from jobsift.operators import importance, model, reports
 from jobsift.operators.features import to_vector
 from jobsift.operators.model import COMPLETE_MARKER, FoldModels
+from jobsift.plans.batch import saved_encoders
 from jobsift.plans.common import arrivals, postings, state_path, table, write_output
 from jobsift.schema import LABEL_SOURCE, POSTING_COLUMNS
 from jobsift.session import latest_run, new_run
@@ -52,7 +53,8 @@ def fold_models(spark: SparkSession, tables_dir: str) -> FoldModels:
             loaded = FoldModels.load(spark, done)
             loaded.report = spark.read.parquet(f"{done}/report")
         else:
-            loaded = model.train_fold_models(postings(spark, tables_dir), new_run(base))
+            loaded = model.train_fold_models(postings(spark, tables_dir), new_run(base),
+                                             encoders=saved_encoders(spark, tables_dir))
             key = (spark.sparkContext.applicationId, loaded.root)
         _LOADED[key] = loaded
         return loaded
