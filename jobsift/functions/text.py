@@ -111,3 +111,8 @@ def sample_mask(key, fraction: float, seed: int) -> Column:
     buckets = 1 << 30
     h = F.pmod(F.xxhash64(_col(key), F.lit(seed)), F.lit(buckets))
     return h < F.lit(int(fraction * buckets))
+
+
+def utc_date(c) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))

@@ -12,6 +12,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions import utc_date
 from jobsift.operators import arrivals as feed
 from jobsift.operators import importance, model, reports
 from jobsift.operators.features import to_vector
@@ -157,7 +158,7 @@ def _arrival_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verdicts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of arriving posting versions judged fake, per event month."""
     v = _arrival_verdicts(spark, tables_dir)
-    month = F.trunc("event_time", "month").alias("month")
+    month = F.trunc(utc_date("event_time"), "month").alias("month")
     return (v.groupBy(month).agg(F.count(F.lit(1)).alias("messages"),
                                  F.count(F.when(F.col("judgement") == 0, 1)).alias("judged_fake"))
             .withColumn("fake_share", F.col("judged_fake") / F.col("messages")))

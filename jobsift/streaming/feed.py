@@ -23,6 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions import utc_date
 from jobsift.operators.arrivals import WITHDRAW
 from jobsift.operators.model import FoldModels, score
 from jobsift.schema import ARRIVALS_SCHEMA
@@ -150,7 +151,7 @@ def verdict_counts_stream(stream: DataFrame, models: FoldModels, result_path: st
     """Per UTC day of arrival: messages scored, judged genuine and judged fake."""
     msgs = stream.dropDuplicates(["arrival_id"]).where(F.col("action") != WITHDRAW)
     scored = score(msgs, models, ["arrival_id", "received_at"])
-    counts = (scored.groupBy(F.to_date("received_at").alias("day"))
+    counts = (scored.groupBy(utc_date("received_at").alias("day"))
               .agg(F.count(F.lit(1)).alias("messages"),
                    F.count(F.when(F.col("judgement") == 1, 1)).alias("judged_genuine"),
                    F.count(F.when(F.col("judgement") == 0, 1)).alias("judged_fake")))

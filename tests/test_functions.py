@@ -1,9 +1,13 @@
 """Edge cases of the scalar features, codes, TF-IDF and small reports."""
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.functions import clean_flag, fold_of, salary_bounds, trim_space, word_count
+from jobsift.functions import (
+    clean_flag, fold_of, salary_bounds, trim_space, utc_date, word_count,
+)
 from jobsift.operators import categories, importance, reports, terms
 from jobsift.schema import FEATURE_NAMES
 
@@ -121,3 +125,13 @@ def test_feature_names_order():
 def test_trim_space(spark):
     df = spark.createDataFrame([(" and",), ("\tThe ",), ("x y",), ("　",)], "t string")
     assert [r[0] for r in df.select(trim_space("t")).collect()] == ["and", "The", "x y", ""]
+
+
+def test_utc_date_ignores_session_zone(spark):
+    df = spark.createDataFrame([(datetime(2025, 3, 1, 23, 30, tzinfo=timezone.utc),)], "t timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(utc_date("t")).first()[0].isoformat() == "2025-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
