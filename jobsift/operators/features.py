@@ -71,13 +71,21 @@ def with_features(df: DataFrame, encoders: Encoders, keep: list[str] = ("job_id"
     is not 0 or 1 is -1, and category codes follow the dictionaries.
     """
     keep = list(keep)
-    coded = categories.encode_categories(df, encoders.dictionaries)
     start, end = salary_bounds("salary_range")
+    # Everything read from raw text is computed before the category codes
+    # replace their columns (title is both a category and a counted text).
+    raw = df.select(
+        *keep, *CATEGORY_COLUMNS, *TFIDF_FIELDS,
+        *[word_count(f).cast("double").alias(f"_words_{f}") for f in WORD_COUNT_FIELDS],
+        F.coalesce(start, F.lit(-1)).cast("double").alias("_salary_start"),
+        F.coalesce(end, F.lit(-1)).cast("double").alias("_salary_end"),
+        *[clean_flag(c).cast("double").alias(f"_flag_{c}") for c in FLAG_COLUMNS])
+    coded = categories.encode_categories(raw, encoders.dictionaries)
     scalars = (
         [F.col(c).cast("double") for c in CATEGORY_COLUMNS]
-        + [word_count(f).cast("double") for f in WORD_COUNT_FIELDS]
-        + [F.coalesce(start, F.lit(-1)).cast("double"), F.coalesce(end, F.lit(-1)).cast("double")]
-        + [clean_flag(c).cast("double") for c in FLAG_COLUMNS]
+        + [F.col(f"_words_{f}") for f in WORD_COUNT_FIELDS]
+        + [F.col("_salary_start"), F.col("_salary_end")]
+        + [F.col(f"_flag_{c}") for c in FLAG_COLUMNS]
     )
     with_blocks = terms.tfidf_columns(coded, encoders.vocabulary, TFIDF_WIDTHS, flatten=False)
     blocks = [F.col(f"{f}_tfidf") for f in TFIDF_FIELDS]

@@ -22,7 +22,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 # Version of the stored layout (model folders, run folders, stream outputs).
 # State written under another layout version is never read.
-STATE_LAYOUT = "jobsift-layout-4"
+STATE_LAYOUT = "jobsift-layout-5"
 
 
 def state_path(spark: SparkSession, kind: str, tables_dir: str, *names: str) -> str:
