@@ -210,3 +210,22 @@ def sampled_fraud_rate_by_location(postings: DataFrame, fraction: float = 0.1,
     return rows.groupBy("location").agg(
         F.count(F.lit(1)).alias("sampled"),
         F.avg(_fake().cast("double")).alias("est_fake_rate"))
+
+
+def profile_label_conflicts(postings: DataFrame) -> DataFrame:
+    """Company profiles whose reviewed postings carry both labels.
+
+    Postings of one company share its profile text word for word, so a
+    profile with genuine and fake reviews points at a hijacked company page
+    or at inconsistent reviewing. One row per such profile: postings,
+    genuine, fake and first_job_id. Grouping is a partial aggregate, so a
+    profile shared by a third of all postings is combined map-side.
+    """
+    rows = (_labelled(postings, ["company_profile"])
+            .where(F.col("company_profile").isNotNull() & (F.col("company_profile") != "")))
+    return (rows.groupBy("company_profile").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count(F.when(F.col(LABEL_SOURCE) == 0, 1)).alias("genuine"),
+        F.count(F.when(F.col(LABEL_SOURCE) == 1, 1)).alias("fake"),
+        F.min("job_id").alias("first_job_id"))
+        .where((F.col("genuine") > 0) & (F.col("fake") > 0)))

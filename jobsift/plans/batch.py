@@ -205,3 +205,8 @@ def report_export(spark: SparkSession, tables_dir: str, fmt: str = "parquet") ->
     export(report, path, fmt)
     return read_report(spark, path, report.schema, fmt).select(
         "job_id", F.col("judgement").cast("int"))
+
+
+def profile_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company profiles with both genuine and fake reviewed postings."""
+    return profile.profile_label_conflicts(postings(spark, tables_dir))
