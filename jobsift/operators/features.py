@@ -20,7 +20,7 @@ from jobsift.functions import clean_flag, salary_bounds, word_count
 from jobsift.operators import categories, terms
 from jobsift.schema import (
     CATEGORY_COLUMNS, FEATURE_NAMES, FLAG_COLUMNS, LABEL_SOURCE, TFIDF_FIELDS, TFIDF_WIDTHS,
-    WORD_COUNT_FIELDS, word_count_name,
+    WORD_COUNT_FIELDS,
 )
 from jobsift.sources.postings import distinct_postings
 

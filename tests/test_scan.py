@@ -1,6 +1,5 @@
 """postings_scan gives the same rows from Parquet and from a CSV export."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from jobsift.schema import RAW_POSTINGS_SCHEMA
