@@ -32,18 +32,22 @@ def posting_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered posting with '' for missing text and -1 for invalid flags."""
     return prepare.fill_missing(postings(spark, tables_dir))
 
 
 def text_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of the five text fields per distinct posting."""
     return prepare.text_word_counts(postings(spark, tables_dir))
 
 
 def salary_range_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric start and end of each distinct posting's salary range."""
     return prepare.salary_range_split(postings(spark, tables_dir))
 
 
 def flag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three flags as 0/1 per distinct posting, -1 when missing or invalid."""
     return prepare.flag_features(postings(spark, tables_dir))
 
 
@@ -76,19 +80,23 @@ def fitted_dictionaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_dictionary_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the category dictionaries: code and postings per value."""
     return fitted_dictionaries(spark, tables_dir)
 
 
 def category_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category codes of every distinct posting from the saved dictionaries."""
     return categories.category_encode(postings(spark, tables_dir),
                                       saved_encoders(spark, tables_dir).dictionaries)
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term frequencies per distinct posting and long text field."""
     return term_ops.term_counts(postings(spark, tables_dir))
 
 
 def term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document frequency and total count of every term per field."""
     return term_ops.term_document_frequency(postings(spark, tables_dir))
 
 
@@ -108,10 +116,12 @@ def vocabulary_fit_stopped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_label_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genuine and fake document frequencies of every term per field."""
     return term_ops.term_label_frequency(postings(spark, tables_dir))
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most frequent terms per field from sampled candidates."""
     return term_ops.approx_top_terms(postings(spark, tables_dir))
 
 
@@ -121,30 +131,37 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fold_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stable cross-validation fold and genuine label of every reviewed posting."""
     return folds.fold_assign(postings(spark, tables_dir))
 
 
 def fold_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings, classes and distinct descriptions in each of the five folds."""
     return folds.fold_balance(postings(spark, tables_dir))
 
 
 def judgement_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review-flag verdicts of distinct postings with their True/False labels."""
     return reports.judgement_label(stand_in_judgements(postings(spark, tables_dir)))
 
 
 def judgement_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-row True/False count of review-flag verdicts."""
     return reports.judgement_counts(stand_in_judgements(postings(spark, tables_dir)))
 
 
 def first_judgements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review-flag verdicts of the five lowest job ids, numbered from 1."""
     return reports.first_judgements(stand_in_judgements(postings(spark, tables_dir)), 5)
 
 
 def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct postings per review status: genuine, fake, unreviewed, invalid."""
     return profile.label_counts(postings(spark, tables_dir))
 
 
 def category_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct and reviewed postings per value of each category column."""
     return profile.category_value_counts(postings(spark, tables_dir))
 
 
@@ -155,46 +172,57 @@ def posting_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary texts that are not a plain numeric range, with their postings."""
     return profile.salary_parse_failures(postings(spark, tables_dir))
 
 
 def repost_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptions used by two or more postings, with their label mix."""
     return profile.repost_groups(postings(spark, tables_dir))
 
 
 def repost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of copied ads (shared description or profile and title) per posting."""
     return clusters.repost_clusters(postings(spark, tables_dir))
 
 
 def fraud_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fake share of reviewed postings per category value."""
     return profile.fraud_rate_by_category(postings(spark, tables_dir))
 
 
 def fraud_rate_by_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fake share of reviewed postings per stored flag value."""
     return profile.fraud_rate_by_flag(postings(spark, tables_dir))
 
 
 def missing_field_fraud_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fake share of reviewed postings with and without each text field."""
     return profile.missing_field_fraud_rate(postings(spark, tables_dir))
 
 
 def text_length_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word-count statistics of the five text fields for genuine and fake postings."""
     return profile.text_length_by_label(postings(spark, tables_dir))
 
 
 def salary_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary coverage and bounds for genuine and fake reviewed postings."""
     return profile.salary_by_label(postings(spark, tables_dir))
 
 
 def approx_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct values per text and category column."""
     return profile.approx_distinct_values(postings(spark, tables_dir))
 
 
 def word_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of word counts by review status."""
     return profile.word_count_quantiles(postings(spark, tables_dir))
 
 
 def sampled_fraud_rate_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fake share per location from a one-in-ten sample of reviewed postings."""
     return profile.sampled_fraud_rate_by_location(postings(spark, tables_dir))
 
 

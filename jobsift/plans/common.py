@@ -9,14 +9,17 @@ from jobsift.sources.postings import read_arrivals, read_raw_postings, read_tabl
 
 
 def postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw postings table with the fixed schema."""
     return read_raw_postings(spark, table_path(tables_dir, "postings"))
 
 
 def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The arrivals feed table with the fixed schema."""
     return read_arrivals(spark, table_path(tables_dir, "posting_arrivals"))
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Any other table of the folder, as stored."""
     return read_table(spark, tables_dir, name)
 
 

@@ -66,6 +66,7 @@ def run_detection(spark: SparkSession, postings_df: DataFrame, records_df: DataF
 
 
 def end_to_end_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled job: intake, training, scoring and the three reports."""
     root = new_run(state_path(spark, "detection", tables_dir, "postings", "posting_records"))
     return run_detection(spark, postings(spark, tables_dir),
                          table(spark, tables_dir, "posting_records"), root)

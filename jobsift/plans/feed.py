@@ -12,14 +12,17 @@ from jobsift.session import latest_run, new_run
 
 
 def arrivals_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed messages received more than an hour after their event."""
     return feed.late_rows(arrivals(spark, tables_dir), 3600)
 
 
 def arrivals_revision_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting revisions delivered under more than one message id."""
     return feed.revision_conflicts(arrivals(spark, tables_dir))
 
 
 def arrivals_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed posting's latest message, flagged when it withdraws the posting."""
     return feed.current_state(arrivals(spark, tables_dir))
 
 
@@ -31,6 +34,7 @@ def arrivals_feature_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category value shares of reviewed postings against the feed's open postings."""
     return feed.category_drift(postings(spark, tables_dir), arrivals(spark, tables_dir))
 
 

@@ -27,8 +27,10 @@ def intake(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def posting_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid export records as typed postings (written with the quarantine)."""
     return intake(spark, tables_dir)[0]
 
 
 def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export records that cannot become postings, with the first failing check."""
     return intake(spark, tables_dir)[1]

@@ -121,12 +121,14 @@ def _heldout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heldout_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out verdicts against review labels per fold, all 20 combinations."""
     scored = _heldout(spark, tables_dir).withColumn(
         "judgement", (F.col("probability") >= 0.5).cast("int"))
     return reports.confusion_table(scored)
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of flagging fakes at thresholds 0.05 to 0.95."""
     return reports.threshold_sweep(_heldout(spark, tables_dir))
 
 
@@ -165,14 +167,17 @@ def verdicts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved fold models' node table."""
     return table(spark, tables_dir, "model_nodes")
 
 
 def split_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree splits per fold model and feature, from the saved node tables."""
     return importance.split_importance(model_nodes(spark, tables_dir))
 
 
 def mean_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split count of each of the 122 features over the fold models, divided by five."""
     return importance.mean_importance(importance.split_importance(model_nodes(spark, tables_dir)))
 
 
@@ -184,24 +189,29 @@ def importance_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five features the fold models split on most."""
     return importance.top_features(importance.mean_importance(
         importance.split_importance(model_nodes(spark, tables_dir))), 5)
 
 
 def importance_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean split importance summed per feature family, with its share."""
     return importance.importance_by_family(importance.mean_importance(
         importance.split_importance(model_nodes(spark, tables_dir))))
 
 
 def importance_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature: fewest and most splits in a fold, folds using it, spread."""
     return importance.importance_stability(
         importance.split_importance(model_nodes(spark, tables_dir)))
 
 
 def split_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Splits and threshold range of each feature the fold models cut."""
     return importance.split_thresholds(model_nodes(spark, tables_dir))
 
 
 def model_structure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Node, split and leaf counts, depth and well-formedness of every tree."""
     return importance.tree_structure(model_nodes(spark, tables_dir))
 

@@ -24,6 +24,7 @@ def _root(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def arrivals_stream_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed into a durable table, each message once."""
     root = _root(spark, tables_dir, "intake")
     feed.intake_stream(feed.arrivals_stream(spark, feed_source(tables_dir)),
                        f"{root}/table", f"{root}/checkpoint")
@@ -31,6 +32,7 @@ def arrivals_stream_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrivals_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream hourly event-time counts of upserts, withdrawals and late messages."""
     root = _root(spark, tables_dir, "hourly")
     feed.hourly_counts_stream(feed.arrivals_stream(spark, feed_source(tables_dir)),
                               f"{root}/result", f"{root}/checkpoint")
@@ -38,6 +40,7 @@ def arrivals_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_postings_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream per-posting latest state and count open postings per location."""
     root = _root(spark, tables_dir, "open")
     feed.latest_state_stream(feed.arrivals_stream(spark, feed_source(tables_dir)),
                              f"{root}/changes", f"{root}/checkpoint")
@@ -45,6 +48,7 @@ def open_postings_by_location(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def arrivals_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream verdicts of arriving posting versions into a table, exactly once."""
     models = fold_models(spark, tables_dir)
     root = _root(spark, tables_dir, "scoring")
     feed.scoring_stream(feed.arrivals_stream(spark, feed_source(tables_dir)), models,
@@ -53,6 +57,7 @@ def arrivals_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_verdict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream per-day counts of arriving versions judged genuine and fake."""
     models = fold_models(spark, tables_dir)
     root = _root(spark, tables_dir, "verdicts")
     feed.verdict_counts_stream(feed.arrivals_stream(spark, feed_source(tables_dir)), models,

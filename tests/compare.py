@@ -2,6 +2,7 @@
 
 import math
 import os
+from datetime import timezone
 
 import duckdb
 import pandas as pd
@@ -32,7 +33,7 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "isoformat"):
         if getattr(v, "tzinfo", None) is not None:
-            v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, bool):
         return v
