@@ -9,7 +9,7 @@ from jobsift.operators import importance, model, reports
 from jobsift.plans.common import postings, state_path, table
 from jobsift.session import new_run
 from jobsift.schema import LABEL_SOURCE, POSTING_COLUMNS, RAW_POSTINGS_SCHEMA
-from jobsift.sources import records
+from jobsift.plans.intake import write_intake
 from jobsift.sources.postings import distinct_postings
 
 
@@ -25,12 +25,8 @@ def run_detection(spark: SparkSession, postings_df: DataFrame, records_df: DataF
     written output with its path and row count.
     """
     root = root.rstrip("/")
-    parsed = records.parse_records(records_df).drop("record", "fields")
-    parsed = parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "valid")
-                               .otherwise("quarantined"))
-    parsed.write.mode("errorifexists").partitionBy("outcome").parquet(f"{root}/intake")
-    stored = spark.read.parquet(f"{root}/intake")
-    intake = records.typed_postings(stored).select(*RAW_POSTINGS_SCHEMA.names)
+    valid, quarantined = write_intake(spark, records_df, f"{root}/intake")
+    intake = valid.select(*RAW_POSTINGS_SCHEMA.names)
     merged = postings_df.select(*RAW_POSTINGS_SCHEMA.names).unionByName(intake)
     merged.write.mode("errorifexists").parquet(f"{root}/postings")
     all_postings = spark.read.parquet(f"{root}/postings")
@@ -55,7 +51,8 @@ def run_detection(spark: SparkSession, postings_df: DataFrame, records_df: DataF
         "first_verdicts_report": reports.judgement_label(
             reports.first_judgements(unreviewed, 5)),
     }
-    rows = [("intake", f"{root}/intake", stored.count()),
+    rows = [("intake", f"{root}/intake/postings", valid.count()),
+            ("quarantine", f"{root}/intake/quarantine", quarantined.count()),
             ("postings", f"{root}/postings", all_postings.count()),
             ("predictions", f"{root}/predictions", predictions.count())]
     for name, df in outputs.items():

@@ -21,7 +21,7 @@ from jobsift.plans.batch import saved_encoders
 from jobsift.plans.common import arrivals, postings, state_path, table, write_output
 from jobsift.schema import LABEL_SOURCE, POSTING_COLUMNS
 from jobsift.session import latest_run, new_run
-from jobsift.sources.postings import distinct_postings
+from jobsift.sources.postings import distinct_postings, read_raw_postings, table_path
 
 
 def model_base(spark: SparkSession, tables_dir: str) -> str:
@@ -66,19 +66,37 @@ def classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold_models(spark, tables_dir).report
 
 
+def predict_job(spark: SparkSession, postings_path: str, model_folder: str,
+                output_root: str, fmt: str = "parquet",
+                loaded: FoldModels | None = None) -> DataFrame:
+    """Score a postings delivery with saved fold models as one job.
+
+    Loads the models and encoders from ``model_folder``, scores every
+    distinct posting, and writes job_id, review flag, probability and
+    verdict to a new run folder under ``output_root``. The newest run is the
+    current predictions table, so a rerun replaces the predictions and never
+    duplicates them, and no earlier output is overwritten. ``loaded`` skips
+    loading when the caller already holds the models of ``model_folder``.
+    """
+    models = loaded if loaded is not None else FoldModels.load(spark, model_folder)
+    raw = read_raw_postings(spark, postings_path, fmt)
+    distinct = distinct_postings(raw, POSTING_COLUMNS + [LABEL_SOURCE])
+    path = new_run(output_root)
+    (model.score(distinct, models, ["job_id", LABEL_SOURCE])
+     .write.mode("errorifexists").parquet(path))
+    return spark.read.parquet(path)
+
+
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability and verdict of every distinct posting, written to a new run.
 
     The stored table also keeps each posting's review flag, so reports on
-    unreviewed postings are a filter, not a join. The newest run is the
-    current table, so a rerun replaces the predictions and never duplicates
-    them; reports read the stored table instead of scoring again.
+    unreviewed postings are a filter, not a join; reports read the stored
+    table instead of scoring again.
     """
     models = fold_models(spark, tables_dir)
-    path = new_run(f"{models.root}/predictions")
-    p = distinct_postings(postings(spark, tables_dir), POSTING_COLUMNS + [LABEL_SOURCE])
-    model.score(p, models, ["job_id", LABEL_SOURCE]).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return predict_job(spark, table_path(tables_dir, "postings"), models.root,
+                       f"{models.root}/predictions", loaded=models)
 
 
 def stored_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

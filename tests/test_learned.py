@@ -75,7 +75,7 @@ def test_trained_importance_laws(spark, sf):
 def test_end_to_end_detection_writes_reports(spark):
     d = tables("sf0.001")
     out = {r.output: r for r in detection.end_to_end_detection(spark, d).collect()}
-    assert set(out) == {"intake", "postings", "predictions", "importance_ranking",
+    assert set(out) == {"intake", "quarantine", "postings", "predictions", "importance_ranking",
                         "class_count_report", "first_verdicts_report"}
     assert out["importance_ranking"].rows == 122 and out["class_count_report"].rows == 2
     counts = spark.read.parquet(out["class_count_report"].path).collect()
