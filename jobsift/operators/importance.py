@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.schema import FEATURE_FAMILIES, FEATURE_NAMES
+from jobsift.session import work_root
 
 K_FOLDS = 5
 
@@ -148,22 +149,28 @@ def tree_structure(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
                     .join(parents, key + ["child"], "left")
                     .groupBy(*key).agg(F.count(F.when(F.coalesce("parents", F.lit(0)) != 1, 1))
                                        .alias("bad_parents")))
-    # Root-to-leaf walk for depth.
+    # Root-to-leaf walk for depth, one join per level. Levels are cached
+    # while walking; the per-tree result is checkpointed and the levels freed.
+    work_root(nodes.sparkSession)
     level = flat.where(F.col("id") == 0).select(*key, "left", "right",
                                                  F.lit(0).alias("depth"))
     depths = level.select(*key, "depth")
     edges = flat.select(*key, F.col("id").alias("child"), "left", "right")
+    cached = []
     for d in range(1, max_depth + 1):
         nxt = (level.where(F.col("left") >= 0)
                .select(*key, F.explode(F.array("left", "right")).alias("child"))
                .join(edges, key + ["child"])
                .select(*key, "left", "right", F.lit(d).alias("depth")))
         nxt = nxt.cache()
+        cached.append(nxt)
         if nxt.isEmpty():
             break
         depths = depths.unionByName(nxt.select(*key, "depth"))
         level = nxt
-    max_depths = depths.groupBy(*key).agg(F.max("depth").alias("depth"))
+    max_depths = depths.groupBy(*key).agg(F.max("depth").alias("depth")).checkpoint()
+    for frame in cached:
+        frame.unpersist()
     return (per_tree.join(max_depths, key, "left")
             .join(ref_stats, key, "left").join(parent_stats, key, "left")
             .select(*key, F.col("nodes").cast("long"), F.col("internal").cast("long"),
