@@ -125,6 +125,24 @@ def class_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_output(counts, spark, tables_dir, "class_count_report")
 
 
+def review_backlog_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreviewed postings per location and the share the models judge fake.
+
+    Reviewers work through the locations with the most suspected fakes
+    first. Verdicts come from the stored predictions; locations come from the
+    distinct postings, joined on job_id (both sides are hash-partitioned by
+    it). One location may hold a third of all postings: the final grouping
+    is a partial aggregate, and the join on job_id is not keyed by location.
+    """
+    verdicts = _unreviewed_verdicts(spark, tables_dir).select("job_id", "judgement")
+    places = distinct_postings(postings(spark, tables_dir), ["location"])
+    return (verdicts.join(places, "job_id")
+            .groupBy("location").agg(
+                F.count(F.lit(1)).alias("unreviewed"),
+                F.count(F.when(F.col("judgement") == 0, 1)).alias("judged_fake"))
+            .withColumn("fake_share", F.col("judged_fake") / F.col("unreviewed")))
+
+
 def first_verdicts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts of the five lowest-id unreviewed postings."""
     first = reports.first_judgements(_unreviewed_verdicts(spark, tables_dir), 5)

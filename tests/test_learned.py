@@ -81,3 +81,16 @@ def test_end_to_end_detection_writes_reports(spark):
     counts = spark.read.parquet(out["class_count_report"].path).collect()
     predictions = spark.read.parquet(out["predictions"].path)
     assert sum(r.amount for r in counts) == predictions.where("fraudulent IS NULL").count()
+
+
+def test_review_backlog_by_location(spark, sf):
+    pdf = distinct_postings(sf)
+    todo = pdf[pdf.fraudulent.isna()]
+    rows = models.review_backlog_by_location(spark, sf).collect()
+    want = todo.location.fillna("<null>").value_counts().to_dict()
+    got = {("<null>" if r.location is None else r.location): r.unreviewed for r in rows}
+    assert got == want
+    preds = {r.job_id: r.judgement for r in models.predict_judgement(spark, sf).collect()}
+    fakes = sum(1 for j in todo.job_id if preds[j] == 0)
+    assert sum(r.judged_fake for r in rows) == fakes
+    assert all(r.fake_share == r.judged_fake / r.unreviewed for r in rows)
