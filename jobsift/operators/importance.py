@@ -51,8 +51,10 @@ def mean_importance(fold_importance: DataFrame, k: int = K_FOLDS) -> DataFrame:
     divisor, so this is sum / k, not an average over present rows.
     """
     spark = fold_importance.sparkSession
-    sums = fold_importance.groupBy("feature").agg(F.sum("splits").alias("splits"))
     names = feature_names(spark)
+    # Only the 122 known features are kept, so the sums have at most 122 rows.
+    known = fold_importance.join(F.broadcast(names.select("feature")), "feature", "left_semi")
+    sums = known.groupBy("feature").agg(F.sum("splits").alias("splits"))
     return (names.join(F.broadcast(sums), "feature", "left")
             .select("feature", (F.coalesce(F.col("splits"), F.lit(0)) / F.lit(k))
                     .cast("double").alias("importance")))
