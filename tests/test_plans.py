@@ -4,9 +4,10 @@ import contextlib
 import io
 import re
 
+from jobsift.operators import arrivals as feed
 from jobsift.operators import features, prepare, profile, terms
 from jobsift.schema import LABEL_SOURCE, POSTING_COLUMNS
-from jobsift.sources.postings import distinct_postings, read_raw_postings
+from jobsift.sources.postings import distinct_postings, read_arrivals, read_raw_postings
 from tests.conftest import tables
 
 
@@ -55,3 +56,11 @@ def test_profiles_aggregate_without_joins(spark):
                profile.category_value_counts(postings(spark))):
         text = plan(df)
         assert "SortMergeJoin" not in text and "BroadcastHashJoin" not in text
+
+
+def test_feed_latest_state_shuffles_once(spark):
+    d = tables("sf0.01")
+    arrivals = read_arrivals(spark, f"{d}/posting_arrivals.parquet")
+    # The latest version is a partial max per job_id; no separate dedup shuffle.
+    assert shuffles(plan(feed.current_state(arrivals))) == 1
+    assert shuffles(plan(feed.upsert(postings(spark), arrivals))) == 1
