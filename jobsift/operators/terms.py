@@ -7,9 +7,13 @@ per-posting count needs no second shuffle. Corpus statistics aggregate by
 (field, term) with map-side partial aggregation, so a term found in every
 posting is combined before it is shuffled.
 
-A vocabulary keeps the top K terms of a field. Each field's top K is taken
-with a per-partition top-K and one small merge, never a global sort, and the
-kept terms (at most K per field) are the only thing brought to the driver.
+A vocabulary keeps the top K terms of a field. The top K of every field is
+taken in one job with two window levels: first inside (field, hash bucket of
+the term), then over the at most buckets x K survivors of each field. A
+task therefore sorts one bucket of a field's distinct terms, and distinct
+terms grow far more slowly than the postings (Heaps' law), never the whole
+corpus. The kept terms (at most K per field) are the only thing brought to
+the driver.
 TF-IDF is then computed inside each row by MLlib transformers: no shuffle.
 """
 
