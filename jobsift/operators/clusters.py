@@ -49,7 +49,7 @@ def repost_clusters(postings: DataFrame, max_rounds: int = 100) -> DataFrame:
     work_root(postings.sparkSession)  # make sure checkpoints have a home
     nodes = distinct_postings(postings, []).select("job_id")
     edges = link_keys(postings).checkpoint()
-    labels = nodes.select("job_id", F.col("job_id").alias("label")).checkpoint()
+    labels = nodes.select("job_id", F.col("job_id").alias("label"))
     for _ in range(max_rounds):
         key_label = (edges.join(labels, "job_id")
                      .groupBy("key").agg(F.min("label").alias("key_label")))
