@@ -76,7 +76,11 @@ def top_features(importance: DataFrame, n: int = 5) -> DataFrame:
 
 
 def importance_by_family(importance: DataFrame) -> DataFrame:
-    """(family, features, importance, share) for the eight feature families."""
+    """(family, features, importance, share) for the eight feature families.
+
+    Importances are multiples of 1/k, so family sums are rounded to nine
+    decimals to drop floating-point noise from the summation.
+    """
     spark = importance.sparkSession
     fam_rows = [(name, i) for name, lo, hi in FEATURE_FAMILIES for i in range(lo, hi)]
     families = spark.createDataFrame(fam_rows, "family string, position int")
@@ -85,7 +89,8 @@ def importance_by_family(importance: DataFrame) -> DataFrame:
     per = (families.join(F.broadcast(feature_names(spark)), "position")
            .join(importance, "feature", "left")
            .groupBy("family").agg(F.count(F.lit(1)).cast("int").alias("features"),
-                                  F.sum(F.coalesce("importance", F.lit(0.0))).alias("importance")))
+                                  F.round(F.sum(F.coalesce("importance", F.lit(0.0))), 9)
+                                  .alias("importance")))
     total = F.sum("importance").over(Window.partitionBy())
     return (per.join(order, "family")
             .select("family", "features", "importance",
