@@ -2,19 +2,9 @@
 
 Two postings are linked when their descriptions are equal, or when both
 their company profile and title are equal (NULL and '' never link). Each
-link key is reduced to a 256-bit digest of its exact text, so the graph
-moves fixed-size keys instead of long texts.
-
-Components come from min-label propagation over the posting-key bipartite
-graph: every key takes the smallest label of its postings, then every
-posting the smallest label of its keys, until nothing changes. Each round
-also jumps pointers (a posting takes its label's own label), so a long
-chain of copies converges in a number of rounds logarithmic in its length
-rather than linear. The propagation steps are partial aggregates, so a key
-shared by a third of all postings is reduced on the map side; the joins on
-a hot key or label are split by adaptive skew handling. Each round's labels
-are checkpointed, so lineage stays one round deep and a lost executor costs
-at most one round.
+link key is reduced to a 256-bit digest of its exact text before anything is
+shuffled, so the job moves fixed-size keys instead of long texts. Repeated
+deliveries of a posting give the same keys and need no earlier removal.
 """
 
 from __future__ import annotations
@@ -22,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.session import work_root
-from jobsift.sources.postings import distinct_postings
+from jobsift.operators.components import connected_components, star_links
 
 
 def _present(c: str):
@@ -31,8 +20,7 @@ def _present(c: str):
 
 
 def link_keys(postings: DataFrame) -> DataFrame:
-    """(job_id, key): one row per link key a distinct posting carries."""
-    dedup = distinct_postings(postings, ["description", "company_profile", "title"])
+    """(job_id, key): one row per link key a posting carries."""
     desc_key = F.when(_present("description"),
                       F.unhex(F.sha2(F.concat(F.lit("d"), F.col("description")), 256)))
     # Length-prefixing the profile makes (profile, title) pairs unambiguous.
@@ -40,33 +28,13 @@ def link_keys(postings: DataFrame) -> DataFrame:
                     F.col("company_profile"), F.col("title"))
     pair_key = F.when(_present("company_profile") & _present("title"),
                       F.unhex(F.sha2(pair, 256)))
-    keys = dedup.select("job_id", F.explode(F.array(desc_key, pair_key)).alias("key"))
-    return keys.where(F.col("key").isNotNull())
+    keys = postings.select("job_id", F.explode(F.array(desc_key, pair_key)).alias("key"))
+    return keys.where(F.col("key").isNotNull()).distinct()
 
 
-def repost_clusters(postings: DataFrame, max_rounds: int = 100) -> DataFrame:
+def repost_clusters(postings: DataFrame) -> DataFrame:
     """(job_id, cluster_id): cluster_id is the lowest job_id of the component."""
-    work_root(postings.sparkSession)  # make sure checkpoints have a home
-    nodes = distinct_postings(postings, []).select("job_id")
-    edges = link_keys(postings).checkpoint()
-    labels = nodes.select("job_id", F.col("job_id").alias("label"))
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "job_id")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
-        offered = (edges.join(key_label, "key")
-                   .groupBy("job_id").agg(F.min("key_label").alias("offer")))
-        stepped = (labels.join(offered, "job_id", "left")
-                   .select("job_id", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("offer", "label")).alias("label")))
-        # Pointer jumping: adopt the current label of one's label.
-        jumps = stepped.select(F.col("job_id").alias("label"), F.col("label").alias("jump"))
-        updated = (stepped.join(jumps, "label", "left")
-                   .select("job_id", F.least("label", F.coalesce("jump", "label")).alias("label"),
-                           "old")
-                   .withColumn("changed", F.col("label") < F.col("old"))
-                   .drop("old")
-                   .checkpoint())
-        labels = updated.select("job_id", "label")
-        if updated.where("changed").isEmpty():
-            break
-    return labels.select("job_id", F.col("label").alias("cluster_id"))
+    clusters = connected_components(star_links(link_keys(postings), "key", "job_id"))
+    return (postings.select("job_id").distinct()
+            .join(clusters.withColumnRenamed("node", "job_id"), "job_id", "left")
+            .select("job_id", F.coalesce("component", "job_id").alias("cluster_id")))
