@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import mixing, sharding, token_store
+from jobsift.llm import (chat, decontaminate, extract, mixing, quality_model, quality_rules, sharding,
+                         token_store)
+from jobsift.llm.ship import ship_code
+from jobsift.llm.stored import stored
 from jobsift.session import new_run, work_root
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ship_code(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -37,3 +41,40 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.shard_documents(table(spark, tables_dir, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format all conversations, write them, and digest what the written text says."""
+    ship_code(conversations.sparkSession)
+    return chat.read_turns(stored(chat.format_turns(conversations), "chat"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract.extract(table(spark, tables_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items and how far they are covered."""
+    return decontaminate.find_leaks(table(spark, tables_dir, "documents"),
+                                    table(spark, tables_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and the quality verdict of every document."""
+    return quality_rules.quality_report(table(spark, tables_dir, "documents"),
+                                        table(spark, tables_dir, "labels"))
+
+
+def _remainder(parts: int) -> Column:
+    """A fold number from the doc_id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is good; a third of the ids is held out of training."""
+    docs, held_out = table(spark, tables_dir, "documents"), _remainder(3) == 1
+    model = quality_model.fit(docs, table(spark, tables_dir, "labels"), ~held_out)
+    return quality_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))

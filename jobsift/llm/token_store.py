@@ -21,9 +21,11 @@ segments.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +99,8 @@ class Encoder:
     look like special tokens are ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, remember: int = 1_500_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         spec = json.loads(tokenizer_json)
@@ -115,30 +118,35 @@ class Encoder:
     def _learn(self, words: list[str]) -> None:
         """Encode new words together, one to a line, and cut the ids at line ends."""
         lines = [w for w in words if not w.isspace()]
-        ids = self._ids("\n".join(lines) + "\n")
-        ends = np.flatnonzero(ids == self.newline[0])
-        if len(self.newline) == 1 and len(ends) == len(lines):
-            start = 0
-            for word, end in zip(lines, ends.tolist()):
-                self.known[word] = ids[start:end].tobytes()
-                start = end + 1
+        groups = [lines[i:i + 200] for i in range(0, len(lines), 200)]
+        encoded = self.tokenizer.encode_batch_fast(["\n".join(g) + "\n" for g in groups],
+                                                   add_special_tokens=False)
+        for group, result in zip(groups, encoded):
+            ids = np.array(result.ids, np.uint32)
+            ends = np.flatnonzero(ids == self.newline[0])
+            if len(self.newline) == 1 and len(ends) == len(group):
+                data, start = ids.tobytes(), 0
+                for word, end in zip(group, (4 * ends).tolist()):
+                    self.known[word] = data[start:end]
+                    start = end + 4
         for word in words:
             if word not in self.known:
                 self.known[word] = self._ids(word).tobytes()
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         if not self.by_word:
             yield from map(self._ids, texts)
             return
-        for text in texts:
-            words = WORDS.findall(text)
-            new = [w for w in set(words) if w not in self.known]
-            if new:
-                if len(self.known) + len(new) > self.remember:
-                    self.known.clear()
-                    new = list(set(words))
-                self._learn(new)
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+        texts = iter(texts)
+        while held := list(islice(texts, 64)):
+            split = [WORDS.findall(text) for text in held]
+            words = set().union(*split)
+            if len(self.known) + len(words) > self.remember:
+                self.known.clear()
+            if new := words.difference(self.known):
+                self._learn(list(new))
+            for part in split:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, part)), np.uint32)
 
 
 _ENCODERS: dict[int, Encoder] = {}
