@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import (chat, decontaminate, extract, mixing, quality_model, quality_rules, sharding,
-                         token_store)
+from jobsift.llm import (chat, decontaminate, extract, language_model, mixing, near_duplicates,
+                         quality_model, quality_rules, sharding, token_store)
 from jobsift.llm.ship import ship_code
 from jobsift.llm.stored import stored
 from jobsift.session import new_run, work_root
@@ -78,3 +78,16 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates.duplicate_classes(table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each text is; a seventh of the ids is held out of training."""
+    held_out = _remainder(7) == 2
+    scored = language_model.score_texts(table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
