@@ -99,7 +99,7 @@ class Encoder:
     look like special tokens are ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, remember: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
