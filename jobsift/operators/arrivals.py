@@ -37,11 +37,15 @@ def revision_conflicts(arrivals: DataFrame) -> DataFrame:
     """(job_id, revision) pairs carried by two or more message ids.
 
     same_content compares action and all posting columns, NULL equal to
-    NULL: the smallest and largest content struct of the group are equal
-    exactly when all members are.
+    NULL. Each message is reduced to a digest of its content before anything
+    is shuffled; the smallest and largest digest of a group are equal exactly
+    when all members are.
     """
-    content = F.struct("action", *POSTING_COLUMNS)
-    grouped = distinct_arrivals(arrivals).groupBy("job_id", "revision").agg(
+    content = F.to_json(F.struct("action", *POSTING_COLUMNS), {"ignoreNullFields": "false"})
+    messages = arrivals.select("arrival_id", "job_id", "revision", "received_at",
+                               F.unhex(F.sha2(content, 256)).alias("content"))
+    content = F.col("content")
+    grouped = distinct_arrivals(messages).groupBy("job_id", "revision").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
@@ -73,35 +77,40 @@ def open_versions(arrivals: DataFrame) -> DataFrame:
     return state.where(~F.col("withdrawn"))
 
 
-def upsert(postings: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Merge the feed into postings: latest revision wins, withdrawals delete.
+ORDER = ["revision", "source", "received_at", "arrival_id"]
+VERSION = [*ORDER, "action", "event_time", *POSTING_COLUMNS]
 
-    Stored rows count as their ``revision`` (0 for plain postings). On equal
-    revision an arrival beats a stored row, then later received_at, then the
-    larger arrival_id. The review flag always comes from the stored rows.
-    Merging the same feed again gives the same table.
+
+def merge_state(postings: DataFrame, arrivals: DataFrame, state: DataFrame | None = None
+                ) -> DataFrame:
+    """The latest version of every posting, withdrawn ones included.
+
+    ``state`` is an earlier result. It keeps all that decides between versions, so a
+    feed merged in parts, in any order and any number of times, gives the same as
+    the whole feed at once. Plain postings are revision 0. On equal revision an
+    arrival beats a plain posting, then later received_at, then the larger arrival_id.
+    The review flag comes from the plain postings only.
     """
-    stored_cols = postings.columns
-    stored_rev = F.col("revision") if "revision" in stored_cols else F.lit(0)
-    stored_upd = F.col("updated_at") if "updated_at" in stored_cols else F.lit(None)
-    stored = postings.select(
-        "job_id", stored_rev.cast("int").alias("revision"), F.lit(0).alias("source"),
+    plain = postings.select(
+        "job_id", F.lit(0).alias("revision"), F.lit(0).alias("source"),
         F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("long").alias("arrival_id"), F.lit("upsert").alias("action"),
-        stored_upd.cast("timestamp").alias("event_time"), *POSTING_COLUMNS,
+        F.lit(None).cast("timestamp").alias("event_time"), *POSTING_COLUMNS,
         F.col(LABEL_SOURCE).cast("int").alias(LABEL_SOURCE))
-    feed = arrivals.select(
-        "job_id", "revision", F.lit(1).alias("source"), "received_at", "arrival_id", "action",
-        "event_time", *POSTING_COLUMNS, F.lit(None).cast("int").alias(LABEL_SOURCE))
-    versions = stored.unionByName(feed)
-    best = F.max(F.struct("revision", "source", "received_at", "arrival_id", "action",
-                          "event_time", *POSTING_COLUMNS))
-    merged = versions.groupBy("job_id").agg(
-        best.alias("v"), F.max(F.when(F.col("source") == 0, F.col(LABEL_SOURCE))).alias("flag"))
-    return (merged.where(F.col("v.action") != WITHDRAW)
-            .select("job_id", *[F.col(f"v.{c}").alias(c) for c in POSTING_COLUMNS],
-                    F.col("flag").alias(LABEL_SOURCE), F.col("v.revision").alias("revision"),
-                    F.col("v.event_time").alias("updated_at")))
+    feed = arrivals.withColumns({"source": F.lit(1), LABEL_SOURCE: F.lit(None).cast("int")})
+    versions = plain.unionByName(feed.select(*plain.columns))
+    if state is not None:
+        versions = versions.unionByName(state.select(*plain.columns))
+    merged = versions.groupBy("job_id").agg(F.max(F.struct(*VERSION)).alias("v"),
+                                            F.max(LABEL_SOURCE).alias(LABEL_SOURCE))
+    return merged.select("job_id", "v.*", LABEL_SOURCE)
+
+
+def open_postings(state: DataFrame) -> DataFrame:
+    """The postings of a merged state that are not withdrawn."""
+    return (state.where(F.col("action") != WITHDRAW)
+            .select("job_id", *POSTING_COLUMNS, LABEL_SOURCE, "revision",
+                    F.col("event_time").alias("updated_at")))
 
 
 def category_drift(postings: DataFrame, arrivals: DataFrame,
@@ -113,8 +122,8 @@ def category_drift(postings: DataFrame, arrivals: DataFrame,
     and joined on (column_name, value), a table no larger than the distinct
     values.
     """
-    ref = (distinct_postings(postings, list(cols) + [LABEL_SOURCE])
-           .where(F.col(LABEL_SOURCE).isNotNull()))
+    ref = distinct_postings(postings, list(cols) + [LABEL_SOURCE],
+                            F.col(LABEL_SOURCE).isNotNull())
     cur = open_versions(arrivals)
 
     def shares(df: DataFrame, name: str) -> DataFrame:

@@ -44,8 +44,8 @@ def category_values(df: DataFrame, cols: list[str] = CATEGORY_COLUMNS) -> DataFr
 
 def training_postings(postings: DataFrame, cols: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Distinct reviewed postings: the rows dictionaries are fitted on."""
-    return (distinct_postings(postings, list(cols) + [LABEL_SOURCE])
-            .where(F.col(LABEL_SOURCE).isNotNull()))
+    return distinct_postings(postings, list(cols) + [LABEL_SOURCE],
+                             F.col(LABEL_SOURCE).isNotNull())
 
 
 def number_sorted(values: DataFrame, group: str, order: str, out: str) -> DataFrame:
@@ -118,17 +118,23 @@ def encode_categories(df: DataFrame, dictionaries: DataFrame,
                       broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Replace each category column of ``df`` by its integer code.
 
-    Other columns pass through. Small dictionaries are broadcast; large
-    ones are joined by shuffle with salted hot values.
+    Other columns pass through. Dictionaries are broadcast, smallest first, as
+    long as all of them together stay within ``broadcast_bytes``; the others are
+    joined by shuffle with salted hot values.
     """
     stats = dictionary_stats(dictionaries)
+    sent, room = set(), broadcast_bytes
+    for c in sorted(cols, key=lambda c: stats.get(c, (0, 0, 0))[1]):
+        room -= stats.get(c, (0, 0, 0))[1]
+        if room >= 0:
+            sent.add(c)
     out = df
     for c in cols:
-        entries, size, rows = stats.get(c, (0, 0, 0))
+        rows = stats.get(c, (0, 0, 0))[2]
         entry = (dictionaries.where(F.col("column_name") == c)
                  .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"),
                          F.col("postings").alias(f"_n_{c}")))
-        if size <= broadcast_bytes:
+        if c in sent:
             joined = out.join(F.broadcast(entry.drop(f"_n_{c}")),
                               F.col(c) == F.col(f"_v_{c}"), "left")
         else:
@@ -144,7 +150,8 @@ def _salted_lookup(df: DataFrame, entry: DataFrame, c: str, hot_rows: int) -> Da
     Hot values are those fitted on more than ``hot_rows`` training rows; at
     most 1 / HOT_SHARE of them exist per column, so the broadcast list of hot
     values has a fixed bound. Their dictionary rows are copied once per salt
-    bucket, and postings holding them pick a bucket from their job_id.
+    bucket, and rows holding them pick a bucket by a hash of the row. Missing and
+    empty values match nothing, so they are spread the same way.
     """
     hot = entry.where(F.col(f"_n_{c}") > hot_rows).select(F.col(f"_v_{c}").alias(f"_h_{c}"))
     salts = F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))
@@ -152,14 +159,19 @@ def _salted_lookup(df: DataFrame, entry: DataFrame, c: str, hot_rows: int) -> Da
         f"_s_{c}",
         F.explode(F.when(F.col(f"_n_{c}") > hot_rows, salts).otherwise(F.array(F.lit(0)))))
     tagged = (df.join(F.broadcast(hot), F.col(c) == F.col(f"_h_{c}"), "left")
-              .withColumn("_salt", F.when(F.col(f"_h_{c}").isNotNull(),
-                                          F.pmod(F.xxhash64("job_id"), F.lit(SALT_BUCKETS)))
+              .withColumn("_missing", F.coalesce(F.col(c), F.lit("")) == "")
+              .withColumn("_row", F.xxhash64(*df.columns))
+              .withColumn("_salt", F.when(F.col(f"_h_{c}").isNotNull() | F.col("_missing"),
+                                          F.pmod("_row", F.lit(SALT_BUCKETS)))
                           .otherwise(F.lit(0)).cast("int"))
-              .drop(f"_h_{c}"))
+              # A key that is never NULL keeps missing values out of one task.
+              .withColumn("_key", F.when(F.col("_missing"), F.concat(F.lit("m"), "_row"))
+                          .otherwise(F.concat(F.lit("v"), c)))
+              .drop(f"_h_{c}", "_missing", "_row"))
     return (tagged.join(salted_entry,
-                        (F.col(c) == F.col(f"_v_{c}")) & (F.col("_salt") == F.col(f"_s_{c}")),
-                        "left")
-            .drop("_salt"))
+                        (F.col("_key") == F.concat(F.lit("v"), f"_v_{c}"))
+                        & (F.col("_salt") == F.col(f"_s_{c}")), "left")
+            .drop("_salt", "_key"))
 
 
 def category_encode(postings: DataFrame, dictionaries: DataFrame,

@@ -20,7 +20,7 @@ K_FOLDS = 5
 def labelled(postings: DataFrame, columns: list[str] = ()) -> DataFrame:
     """Distinct postings whose review flag is 0 or 1."""
     cols = list(dict.fromkeys(list(columns) + [LABEL_SOURCE]))
-    return distinct_postings(postings, cols).where(F.col(LABEL_SOURCE).isin(0, 1))
+    return distinct_postings(postings, cols, F.col(LABEL_SOURCE).isin(0, 1))
 
 
 def fold_assign(postings: DataFrame, k: int = K_FOLDS) -> DataFrame:
@@ -29,11 +29,10 @@ def fold_assign(postings: DataFrame, k: int = K_FOLDS) -> DataFrame:
     Rows with any non-NULL review flag are kept, and only flag 0 counts as
     genuine.
     """
-    rows = (distinct_postings(postings, ["description", LABEL_SOURCE])
-            .where(F.col(LABEL_SOURCE).isNotNull()))
     label = F.when(F.col(LABEL_SOURCE) == 0, 1).otherwise(0).cast("int")
-    return rows.select("job_id", fold_of("description", "job_id", k).alias("fold"),
-                       label.alias("label"))
+    folds = postings.where(F.col(LABEL_SOURCE).isNotNull()).select(
+        "job_id", fold_of("description", "job_id", k).alias("fold"), label.alias("label"))
+    return folds.dropDuplicates(["job_id"])
 
 
 def fold_balance(postings: DataFrame, k: int = K_FOLDS) -> DataFrame:

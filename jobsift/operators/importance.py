@@ -126,12 +126,13 @@ def split_thresholds(nodes: DataFrame) -> DataFrame:
         "feature", "splits", "min_threshold", "max_threshold", "distinct_thresholds")
 
 
-def tree_structure(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
+def tree_structure(nodes: DataFrame) -> DataFrame:
     """Per (fold, treeID): nodes, internal, leaves, depth and well_formed.
 
     Depth is found by walking levels from node 0 with joins on (tree, id);
     each level is one shuffle of the node table and the walk stops at the
-    deepest level (trees here are shallow; ``max_depth`` guards cycles).
+    deepest level. A path longer than the largest tree has nodes must go in
+    a circle, so the walk ends there as well.
     """
     nd = F.col("nodeData")
     flat = nodes.select("fold", "treeID", nd["id"].alias("id"),
@@ -164,7 +165,8 @@ def tree_structure(nodes: DataFrame, max_depth: int = 64) -> DataFrame:
     depths = level.select(*key, "depth")
     edges = flat.select(*key, F.col("id").alias("child"), "left", "right")
     cached = []
-    for d in range(1, max_depth + 1):
+    largest = per_tree.agg(F.max("nodes")).first()[0] or 0
+    for d in range(1, largest + 1):
         nxt = (level.where(F.col("left") >= 0)
                .select(*key, F.explode(F.array("left", "right")).alias("child"))
                .join(edges, key + ["child"])

@@ -50,7 +50,7 @@ def text_word_counts(postings: DataFrame,
                                           "company_profile", "benefits")) -> DataFrame:
     """Words of each text field per distinct posting (NULL and '' count 0)."""
     fields = list(fields)
-    return distinct_postings(postings, fields).select("job_id", *word_count_columns(fields))
+    return postings.select("job_id", *word_count_columns(fields)).dropDuplicates(["job_id"])
 
 
 def salary_columns(col: str = "salary_range") -> list:
@@ -69,4 +69,4 @@ def flag_columns(cols: list[str] = FLAG_COLUMNS) -> list:
 
 def flag_features(postings: DataFrame, cols: list[str] = FLAG_COLUMNS) -> DataFrame:
     """Each flag as 0/1, with -1 for NULL or any other stored value."""
-    return distinct_postings(postings, cols).select("job_id", *flag_columns(cols))
+    return postings.select("job_id", *flag_columns(cols)).dropDuplicates(["job_id"])

@@ -83,8 +83,9 @@ def fraud_rate_by_flag(postings: DataFrame, cols: list[str] = FLAG_COLUMNS) -> D
 
 def missing_field_fraud_rate(postings: DataFrame, cols: list[str] = TEXT_COLUMNS) -> DataFrame:
     """(field, missing, labelled, fake, fake_rate); missing is NULL, '' or white space."""
-    flags = _labelled(postings, cols).select(
-        "job_id", LABEL_SOURCE, *[is_missing_text(c).alias(c) for c in cols])
+    flags = postings.where(F.col(LABEL_SOURCE).isin(0, 1)).select(
+        "job_id", LABEL_SOURCE, *[is_missing_text(c).alias(c) for c in cols]
+    ).dropDuplicates(["job_id"])
     long = _unpivot(flags, ["job_id", LABEL_SOURCE], cols, "field", "missing")
     return _rate(long, ["field", "missing"])
 
@@ -94,9 +95,9 @@ def text_length_by_label(postings: DataFrame,
                                               "company_profile", "benefits")) -> DataFrame:
     """(field, label, postings, mean/min/max words); label 1 genuine, 0 fake."""
     fields = list(fields)
-    counts = _labelled(postings, fields).select(
+    counts = postings.where(F.col(LABEL_SOURCE).isin(0, 1)).select(
         "job_id", F.when(_fake(), 0).otherwise(1).alias("label"),
-        *[word_count(f).alias(f) for f in fields])
+        *[word_count(f).alias(f) for f in fields]).dropDuplicates(["job_id"])
     long = _unpivot(counts, ["job_id", "label"], fields, "field", "words")
     return long.groupBy("field", "label").agg(
         F.count(F.lit(1)).alias("postings"), F.avg("words").alias("mean_words"),

@@ -7,13 +7,9 @@ per-posting count needs no second shuffle. Corpus statistics aggregate by
 (field, term) with map-side partial aggregation, so a term found in every
 posting is combined before it is shuffled.
 
-A vocabulary keeps the top K terms of a field. The top K of every field is
-taken in one job with two window levels: first inside (field, hash bucket of
-the term), then over the at most buckets x K survivors of each field. A
-task therefore sorts one bucket of a field's distinct terms, and distinct
-terms grow far more slowly than the postings (Heaps' law), never the whole
-corpus. The kept terms (at most K per field) are the only thing brought to
-the driver.
+A vocabulary keeps the top K terms of a field. Each task first cuts its own terms
+to K per field, so the ranking that follows sees K rows per task. The kept terms (at
+most K per field) are the only thing brought to the driver.
 TF-IDF is then computed inside each row by MLlib transformers: no shuffle.
 """
 
@@ -27,7 +23,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.functions import sample_mask, terms, trim_space
+from jobsift.functions import terms, trim_space
 from jobsift.schema import LABEL_SOURCE, TFIDF_FIELDS, TFIDF_WIDTHS, tfidf_name
 from jobsift.sources.postings import distinct_postings
 
@@ -73,23 +69,6 @@ def term_document_frequency(postings: DataFrame, fields: list[str] = TFIDF_FIELD
             .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total")))
 
 
-def top_k_per_group(stats: DataFrame, group: str, k_col, order: list, buckets: int = 64
-                    ) -> DataFrame:
-    """Rows ranked within ``k_col`` (a per-row limit) of their group, in one job.
-
-    Two levels keep every task bounded: rows are first ranked inside
-    (group, hash bucket of the row) and cut to k, then the at most
-    buckets x k survivors of each group are ranked together.
-    """
-    bucket = F.pmod(F.xxhash64(*[c for c in stats.columns if c != group]), F.lit(buckets))
-    first = (stats.withColumn("_bucket", bucket)
-             .withColumn("_r", F.row_number().over(
-                 Window.partitionBy(group, "_bucket").orderBy(*order)))
-             .where(F.col("_r") <= k_col).drop("_bucket", "_r"))
-    return (first.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-            .where(F.col("_r") <= k_col).drop("_r"))
-
-
 def _width(widths: dict[str, int]):
     width = F.lit(0)
     for f, k in widths.items():
@@ -101,11 +80,14 @@ def top_terms_per_field(stats: DataFrame, widths: dict[str, int],
                         score: str = "total") -> DataFrame:
     """The top ``widths[field]`` rows of each field by score, ties by term.
 
-    Slots are then numbered in term order over the kept rows (at most K per
-    field).
+    The largest width is a plain number, which lets Spark cut every task's terms
+    down to it before they are shuffled. Slots are then numbered in term order over
+    the kept rows.
     """
-    kept = top_k_per_group(stats.where(F.col("field").isin(list(widths))), "field",
-                           _width(widths), [F.desc(score), F.asc("term")])
+    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc(score), F.asc("term")))
+    kept = (stats.where(F.col("field").isin(list(widths))).withColumn("_r", rank)
+            .where(F.col("_r") <= max(widths.values())).where(F.col("_r") <= _width(widths))
+            .drop("_r"))
     slot = F.row_number().over(Window.partitionBy("field").orderBy("term")) - 1
     return kept.withColumn("slot", slot.cast("int"))
 
@@ -118,8 +100,7 @@ def fit_vocabulary(postings: DataFrame, widths: dict[str, int] = TFIDF_WIDTHS,
     those with empty text included.
     """
     fields = list(widths)
-    train = (distinct_postings(postings, fields + [LABEL_SOURCE])
-             .where(F.col(LABEL_SOURCE).isNotNull()))
+    train = distinct_postings(postings, fields + [LABEL_SOURCE], F.col(LABEL_SOURCE).isNotNull())
     n_train = F.lit(train.count()).cast("double")
     counts = without_stop_terms(term_counts(train, fields), stop_terms)
     stats = counts.groupBy("field", "term").agg(F.sum("tf").alias("total"),
@@ -192,8 +173,8 @@ def idf_weight(n_rows: int, df: int) -> float:
 
 def term_label_frequency(postings: DataFrame, fields: list[str] = TFIDF_FIELDS) -> DataFrame:
     """(field, term, df_genuine, df_fake, fake_share) over reviewed postings."""
-    rows = distinct_postings(postings, list(fields) + [LABEL_SOURCE]).where(
-        F.col(LABEL_SOURCE).isin(0, 1))
+    rows = distinct_postings(postings, list(fields) + [LABEL_SOURCE],
+                             F.col(LABEL_SOURCE).isin(0, 1))
     present = (field_terms(rows, fields, [LABEL_SOURCE])
                .groupBy("job_id", "field", "term").agg(F.first(LABEL_SOURCE).alias("flag")))
     out = present.groupBy("field", "term").agg(
@@ -204,31 +185,21 @@ def term_label_frequency(postings: DataFrame, fields: list[str] = TFIDF_FIELDS)
 
 
 def approx_top_terms(postings: DataFrame, k: int = 100, fields: list[str] = TFIDF_FIELDS,
-                     sample_postings: int = 20_000, candidates_per_field: int | None = None,
-                     seed: int = 23) -> DataFrame:
+                     max_error: float = 2e-5) -> DataFrame:
     """(field, rank, term, approx_total): the k most frequent terms per field.
 
-    Two passes, neither of which counts every distinct term of the corpus:
-    a hash-chosen sample of about ``sample_postings`` postings proposes
-    candidate terms, then only the candidates are counted over all postings.
-    The candidate list is bounded (``candidates_per_field`` per field) and is
-    broadcast, so the full pass shuffles at most that many partial counts per
-    task. Reported totals are exact for the reported terms; what is
-    approximate is only that a term missing from every sample cannot be
-    reported. Inputs no larger than the sample give the exact answer.
+    A frequent-items sketch over all postings proposes candidates, and only these are
+    counted exactly. The sketch misjudges a term by at most ``max_error`` of all
+    occurrences in the field, and its size follows from that. So a term can only be
+    missed if it is about that rare, far below the top k of any real text.
     """
     fields = list(fields)
-    candidates_per_field = candidates_per_field or max(10 * k, 1000)
-    dedup = distinct_postings(postings, fields)
-    rows = postings.count()  # delivered rows: an upper bound on distinct postings
-    fraction = 1.0 if rows <= sample_postings else sample_postings / rows
-    sample = dedup.where(sample_mask("job_id", fraction, seed)) if fraction < 1 else dedup
-    sample_stats = (field_terms(sample, fields).groupBy("field", "term")
-                    .agg(F.count(F.lit(1)).alias("total")))
-    cand = top_k_per_group(sample_stats, "field", F.lit(candidates_per_field),
-                           [F.desc("total"), F.asc("term")]).select("field", "term")
-    counted = (field_terms(dedup, fields)
-               .join(F.broadcast(cand), ["field", "term"])
+    tracked = 1 << math.ceil(math.log2(max(10 * k, 1 / (0.75 * max_error))))
+    rows = field_terms(postings, fields)
+    sketch = F.expr(f"approx_top_k(term, {5 * k}, {tracked})")
+    cand = (rows.groupBy("field").agg(sketch.alias("top"))
+            .select("field", F.explode("top.item").alias("term")))  # at most 5 k per field
+    counted = (rows.join(F.broadcast(cand), ["field", "term"])
                .groupBy("field", "term").agg(F.count(F.lit(1)).alias("approx_total")))
     rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("approx_total"),
                                                                   F.asc("term")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.session import input_fingerprint, new_run, work_root
@@ -25,7 +27,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 # Version of the stored layout (model folders, run folders, stream outputs).
 # State written under another layout version is never read.
-STATE_LAYOUT = "jobsift-layout-5"
+STATE_LAYOUT = "jobsift-layout-6"
 
 
 def state_path(spark: SparkSession, kind: str, tables_dir: str, *names: str) -> str:
@@ -38,6 +40,15 @@ def state_path(spark: SparkSession, kind: str, tables_dir: str, *names: str) ->
     return f"{work_root(spark)}/{STATE_LAYOUT}/{kind}/{digest}"
 
 
+def named_state(spark: SparkSession, kind: str, tables_dir: str) -> str:
+    """A folder for state that continues from one delivery to the next.
+
+    It is named after the tables folder alone, so new files there don't start it anew.
+    """
+    name = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/{STATE_LAYOUT}/{kind}/{name}"
+
+
 def write_output(df: DataFrame, spark: SparkSession, tables_dir: str, name: str,
                  inputs: tuple[str, ...] = ("postings",)) -> DataFrame:
     """Write a job's result to a new run folder under the work folder and

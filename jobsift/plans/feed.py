@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsift.operators import arrivals as feed
 from jobsift.operators import categories
 from jobsift.plans.batch import saved_encoders
-from jobsift.plans.common import arrivals, postings, state_path
+from jobsift.plans.common import arrivals, named_state, postings
 from jobsift.session import latest_run, new_run
 
 
@@ -41,15 +41,15 @@ def category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrivals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into the stored postings table and return the new version.
 
-    The stored table lives under the work folder; each merge reads the
-    newest complete version and writes the next one beside it, so a failed
-    merge leaves the current version intact and a rerun with the same feed
-    produces the same rows.
+    The stored table is named after the tables folder, so it outlives each delivery;
+    every merge continues from the newest complete version and writes the next one
+    beside it. A failed merge leaves the current version intact, and a rerun with
+    the same feed gives the same rows.
     """
-    root = f"{state_path(spark, 'tables', tables_dir, 'postings', 'posting_arrivals')}/postings"
+    root = f"{named_state(spark, 'tables', tables_dir)}/postings"
     current = latest_run(spark, root)
-    base = spark.read.parquet(current) if current else postings(spark, tables_dir)
-    merged = feed.upsert(base, arrivals(spark, tables_dir))
+    merged = feed.merge_state(postings(spark, tables_dir), arrivals(spark, tables_dir),
+                              spark.read.parquet(current) if current else None)
     path = new_run(root)
     merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return feed.open_postings(spark.read.parquet(path))

@@ -1,15 +1,15 @@
 """Streaming jobs run over the feed files that have landed, then read back.
 
-Each job keeps its checkpoint and output under the work folder, keyed by
-the feed's digest; running it again resumes from the checkpoint, finds no
-new files and leaves the output as it was.
+Each job keeps its checkpoint and output under the work folder, named after the
+folder the feed lands in. Running it again resumes from the checkpoint and takes
+in only new files, whether older ones are still there or not.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsift.plans.common import state_path
+from jobsift.plans.common import named_state
 from jobsift.plans.models import fold_models
 from jobsift.streaming import feed
 
@@ -20,7 +20,7 @@ def feed_source(tables_dir: str) -> str:
 
 
 def _root(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return f"{state_path(spark, 'streams', tables_dir, 'posting_arrivals')}/{name}"
+    return f"{named_state(spark, 'streams', tables_dir)}/{name}"
 
 
 def arrivals_stream_intake(spark: SparkSession, tables_dir: str) -> DataFrame:

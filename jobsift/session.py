@@ -118,7 +118,8 @@ def new_run(base: str) -> str:
     Runs are never overwritten or removed: each run writes its own folder,
     named so that later runs sort after earlier ones.
     """
-    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}"
     return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:12]}"
 
 

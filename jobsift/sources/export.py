@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsift.sources.postings import CSV_NULL_MARKER
+
 FORMATS = ("parquet", "json", "csv")
+# Quotes are doubled, outer blanks kept, and '' is quoted, which tells it from NULL.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def report_export(df: DataFrame, path: str, fmt: str = "parquet",
@@ -22,17 +27,17 @@ def report_export(df: DataFrame, path: str, fmt: str = "parquet",
     elif fmt == "json":
         writer.option("ignoreNullFields", False).json(path)
     else:
-        writer.option("header", True).option("nullValue", "").csv(path)
+        writer.options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read a written report back with its schema; empty CSV fields are NULL."""
+    """Read a written report back with its schema."""
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "json":
         return reader.json(path)
     if fmt == "csv":
-        return reader.option("header", True).option("multiLine", True).option(
-            "escape", '"').csv(path)
+        return reader.options(**CSV_OPTIONS, nullValue=CSV_NULL_MARKER, emptyValue="",
+                              multiLine=True).csv(path)
     raise ValueError(f"unsupported report format: {fmt}")

@@ -26,8 +26,8 @@ def read_raw_postings(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
     CSV exports have a header line and quoted fields that may hold commas,
     doubled quotes and line breaks. An unquoted empty field is NULL and a
-    quoted empty field ("") is the empty string, so both survive a round trip. Whole-file multi-line CSV cannot be split
-    across tasks, so large CSV deliveries should be converted to Parquet once
+    quoted empty field ("") is the empty string, so both survive a round trip. Whole-file
+    multi-line CSV cannot be split across tasks, so large CSV deliveries should be converted to Parquet once
     (see ``records.parse_records`` for a splittable line-based intake).
     """
     if fmt == "parquet":
@@ -65,12 +65,16 @@ def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
     return df.select([F.col(f.name) for f in ARRIVALS_SCHEMA.fields])
 
 
-def distinct_postings(postings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_postings(postings: DataFrame, columns: list[str] | None = None,
+                      where=None) -> DataFrame:
     """One row per job_id; repeated deliveries are identical rows.
 
     Only the needed columns are projected before the shuffle, so a profile
-    over two columns moves two columns, not the whole posting.
+    over two columns moves two columns, not the whole posting. As repeats are
+    identical, ``where`` can also filter before it, down in the scan.
     """
+    if where is not None:
+        postings = postings.where(where)
     if columns is not None:
         keep = ["job_id"] + [c for c in columns if c != "job_id"]
         postings = postings.select(*keep)

@@ -23,7 +23,8 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'(?:[^,"][^,]*+)?'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-FIELD_PATTERN = rf'(?:^|,)({_QUOTED}|[^,]*+)'
+# Applied to the record with a comma before it, so that an empty first field counts.
+FIELD_PATTERN = rf',({_QUOTED}|[^,]*+)'
 
 ID_PATTERN = r"^[0-9]{1,18}\z"
 FLAG_PATTERN = r"^-?[0-9]{1,9}\z"
@@ -41,10 +42,12 @@ def parse_records(records: DataFrame) -> DataFrame:
     """file_name, line_no, reason (NULL when valid) and the 18 parsed fields.
 
     Header records (the 18 column names joined by commas) are dropped. The
-    reason is the first failing check, in the order of ``REASONS``.
+    reason is the first failing check, in the order of ``REASONS``. A NULL
+    record is blank.
     """
-    body = records.where(F.col("record") != F.lit(EXPORT_HEADER))
-    fields = F.regexp_extract_all(F.col("record"), F.lit(FIELD_PATTERN), 1)
+    body = (records.withColumn("record", F.coalesce("record", F.lit("")))
+            .where(F.col("record") != F.lit(EXPORT_HEADER)))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(FIELD_PATTERN), 1)
     parsed = body.select("file_name", "line_no", "record",
                          F.when(F.col("record").rlike(RECORD_PATTERN), fields).alias("fields"))
     vals = [_unquote(F.get(F.col("fields"), i)).alias(c) for i, c in enumerate(EXPORT_COLUMNS)]

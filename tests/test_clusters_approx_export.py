@@ -98,3 +98,11 @@ def test_long_chain_collapses_to_lowest_id(spark):
                                      "title string")
     got = {r.job_id: r.cluster_id for r in clusters.repost_clusters(df).collect()}
     assert got == {**{100 - i: 60 for i in range(41)}, 500: 500}
+
+
+def test_csv_export_keeps_every_text(spark, tmp_path):
+    texts = ['say "hi", now', " Full-time ", "a\\b", "line\nbreak", "", None, "\\", '"']
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    export.report_export(df, str(tmp_path / "out"), "csv")
+    back = export.read_report(spark, str(tmp_path / "out"), df.schema, "csv")
+    assert [r.text for r in back.orderBy("id").collect()] == texts

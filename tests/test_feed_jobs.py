@@ -3,7 +3,11 @@
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
+from jobsift.operators import arrivals as merging
 from jobsift.plans import feed, models, streams
+from jobsift.sources.postings import read_arrivals, read_raw_postings
 from tests.compare import spark_rows
 from tests.conftest import tables
 
@@ -46,3 +50,16 @@ def test_verdicts_by_month_counts(spark, feed_frame):
     got = {r.month.isoformat(): r.messages for r in models.verdicts_by_month(spark, d).collect()}
     months = a.event_time.dt.tz_convert("UTC").dt.strftime("%Y-%m-01").value_counts()
     assert got == dict(months.items())
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_feed_merged_in_parts_equals_the_whole(spark, order):
+    d = tables("odd")
+    postings = read_raw_postings(spark, f"{d}/postings.parquet")
+    arrivals = read_arrivals(spark, f"{d}/posting_arrivals.parquet")
+    whole = merging.open_postings(merging.merge_state(postings, arrivals))
+    state = None
+    for part in order:
+        feed_part = arrivals.where(F.pmod("arrival_id", F.lit(2)) == part)
+        state = merging.merge_state(postings, feed_part, state).checkpoint()
+    assert spark_rows(merging.open_postings(state)) == spark_rows(whole)

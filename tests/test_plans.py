@@ -5,7 +5,7 @@ import io
 import re
 
 from jobsift.operators import arrivals as feed
-from jobsift.operators import features, prepare, profile, terms
+from jobsift.operators import features, folds, prepare, profile, terms
 from jobsift.schema import LABEL_SOURCE, POSTING_COLUMNS
 from jobsift.sources.postings import distinct_postings, read_arrivals, read_raw_postings
 from tests.conftest import tables
@@ -63,4 +63,18 @@ def test_feed_latest_state_shuffles_once(spark):
     arrivals = read_arrivals(spark, f"{d}/posting_arrivals.parquet")
     # The latest version is a partial max per job_id; no separate dedup shuffle.
     assert shuffles(plan(feed.current_state(arrivals))) == 1
-    assert shuffles(plan(feed.upsert(postings(spark), arrivals))) == 1
+    assert shuffles(plan(feed.merge_state(postings(spark), arrivals))) == 1
+
+
+def test_filters_and_counts_come_before_the_shuffle(spark):
+    text = plan(folds.fold_assign(postings(spark)))
+    assert "IsNotNull(fraudulent)" in text and shuffles(text) == 1
+    for df in (folds.fold_assign(postings(spark)), prepare.text_word_counts(postings(spark)),
+               profile.text_length_by_label(postings(spark))):
+        moved = re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan(df))
+        assert moved and not any("description#" in m and "description_" not in m for m in moved[:1]
+                                 if df.columns[0] == "job_id")
+
+
+def test_vocabulary_is_cut_before_the_shuffle(spark):
+    assert "WindowGroupLimit" in plan(terms.fit_vocabulary(postings(spark)))

@@ -74,3 +74,12 @@ def test_intake_matches_python_csv(spark, folder):
             assert row.job_id == int(f[0])
             assert row.description == (f[6] or None) and row.function == (f[16] or None)
     assert len(valid) + len(bad) + headers == raw.count()
+
+
+def test_empty_first_fields_and_missing_records(spark):
+    # Deliberately broken records, made up for this test.
+    rows = [("f", 1, ",T,QN" + "," * 15), ("f", 2, "," * 17), ("f", 3, None), ("f", 4, "," * 16),
+            ("f", 5, "7,T" + "," * 16)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, record string")
+    got = {r.line_no: r.reason for r in records.parse_records(df).collect()}
+    assert got == {1: "job_id", 2: "job_id", 3: "blank", 4: "field_count", 5: None}

@@ -56,8 +56,7 @@ def test_approx_top_terms_against_exact(spark):
     exact = Counter()
     for (_, field, term), tf in term_counts(distinct_postings(d)).items():
         exact[(field, term)] += tf
-    # A small sample budget forces the sampled path.
-    got = terms.approx_top_terms(postings, k=20, sample_postings=100).collect()
+    got = terms.approx_top_terms(postings, k=20).collect()
     for field in TFIDF_WIDTHS:
         rows = sorted((r for r in got if r.field == field), key=lambda r: r.rank)
         assert [r.rank for r in rows] == list(range(1, 21))
@@ -65,3 +64,12 @@ def test_approx_top_terms_against_exact(spark):
         for r in rows:
             assert abs(r.approx_total - exact[(field, r.term)]) <= 0.01 * exact[(field, r.term)]
             assert exact[(field, r.term)] >= 0.99 * kth
+
+
+def test_approx_top_terms_find_a_term_of_one_posting(spark):
+    rows = [(i, f"word{i} and more", None, None, None) for i in range(3000)]
+    rows.append((9000, "concentrated " * 5000, None, None, None))
+    df = spark.createDataFrame(rows, "job_id long, description string, company_profile string, "
+                                     "requirements string, benefits string")
+    top = terms.approx_top_terms(df, k=1).collect()
+    assert [(r.field, r.term, r.approx_total) for r in top] == [("description", "concentrated", 5000)]
