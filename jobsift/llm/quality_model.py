@@ -106,25 +106,46 @@ def fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[tuple[f
     return tuple(map(float, w[:-1] / scale)), float(w[-1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, training: Column) -> QualityModel:
-    """Fit on the labelled documents for which ``training``, a condition on doc_id, holds."""
+def sample_blocks(known: DataFrame) -> list:
+    """Up to ``SAMPLE_BLOCKS`` rows (label, rank, half, part) of each label, by lowest rank.
+
+    Ranks are spread evenly, so the number of blocks tells below which rank enough of
+    them lie. Tasks return only these, and the driver never gets more than a few megabytes.
+    """
+    n_blocks = {r.label: r.n for r in known.groupBy("label").agg(
+        F.sum(F.ceil(F.octet_length("text") / BLOCK)).alias("n")).collect()}
+    highest = {label: 1.5 * SAMPLE_BLOCKS / max(1, n or 0) for label, n in n_blocks.items()}
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(label, zlib.crc32(part), zlib.crc32(b"doc", doc_id or 0) & 1, part)
-                    for doc_id, text, label in zip(*(batch.column(c).to_pylist() for c in range(3)))
-                    for part in blocks(text)]
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(("label", "rank", "half", "part"), r)) for r in rows],
-                schema=pa.schema([("label", pa.int32()), ("rank", pa.int64()),
-                                  ("half", pa.int32()), ("part", pa.binary())]))
+            rows = []
+            for doc_id, text, label in zip(batch.column(0).to_pylist(), batch.column(1),
+                                           batch.column(2).to_pylist()):
+                half = zlib.crc32(f"half {doc_id}".encode()) & 1
+                for i, part in enumerate(blocks(text.as_py())):
+                    rank = zlib.crc32(f"{doc_id} {i}".encode()) / 2**32
+                    if rank < highest[label]:
+                        rows.append({"label": label, "rank": rank / highest[label], "half": half,
+                                     "part": part})
+            yield pa.RecordBatch.from_pylist(rows, schema=SAMPLE)
+
+    lowest = (known.select("doc_id", "text", "label")
+              .mapInArrow(cut, "label int, rank double, half int, part binary")
+              .orderBy("rank", "part").limit(4 * SAMPLE_BLOCKS).collect())
+    return [r for label in (0, 1)
+            for r in [r for r in lowest if r.label == label][:SAMPLE_BLOCKS]]
 
+
+SAMPLE = pa.schema([("label", pa.int32()), ("rank", pa.float64()), ("half", pa.int32()),
+                    ("part", pa.binary())])
+
+
+def fit(docs: DataFrame, labels: DataFrame, training: Column) -> QualityModel:
+    """Fit on the labelled documents for which ``training``, a condition on doc_id, holds."""
     usable = labels.where(F.col("quality").isin(0, 1) & training)
     counts = {r.quality: r["count"] for r in usable.groupBy("quality").count().collect()}
     n1, n0 = counts.get(1, 0), counts.get(0, 0)
-    known = with_label(docs, usable, "quality").where("label IS NOT NULL").mapInArrow(
-        cut, "label int, rank long, half int, part binary")
-    sample = [r for label in (0, 1) for r in known.where(F.col("label") == label)
-              .orderBy("rank", "part").limit(SAMPLE_BLOCKS).collect()]
+    sample = sample_blocks(with_label(docs, usable, "quality").where("label IS NOT NULL"))
     seen = {label: [bytes(r.part) for r in sample if r.label == label and r.half]
             for label in (0, 1)}
     rest = [r for r in sample if not r.half]
