@@ -158,12 +158,25 @@ def tfidf_columns(df: DataFrame, vocabulary: DataFrame,
     out = df
     for f, w in widths.items():
         out = _tfidf_field(out, f, slots.get(f, []), w, f"{f}_tfidf")
-    if not flatten:
-        return out
-    blocks = [f"{f}_tfidf" for f in widths]
+    return flatten_blocks(out, widths) if flatten else out
+
+
+def flatten_blocks(df: DataFrame, widths: dict[str, int] = TFIDF_WIDTHS) -> DataFrame:
+    """Replace each ``<field>_tfidf`` array by numbered columns."""
     cols = [F.col(f"{f}_tfidf")[i].alias(tfidf_name(f, i))
             for f, w in widths.items() for i in range(w)]
-    return out.select("*", *cols).drop(*blocks)
+    return df.select("*", *cols).drop(*[f"{f}_tfidf" for f in widths])
+
+
+def tfidf_features(postings: DataFrame, vocabulary: DataFrame,
+                   widths: dict[str, int] = TFIDF_WIDTHS) -> DataFrame:
+    """One row per distinct posting: job_id and the TF-IDF weight of each vocabulary slot.
+
+    Weights are computed where the texts are read, so repeats are dropped without
+    shuffling any text.
+    """
+    weighted = tfidf_columns(postings.select("job_id", *widths), vocabulary, widths, flatten=False)
+    return flatten_blocks(distinct_postings(weighted, [f"{f}_tfidf" for f in widths]), widths)
 
 
 def idf_weight(n_rows: int, df: int) -> float:

@@ -125,6 +125,12 @@ def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return term_ops.approx_top_terms(postings(spark, tables_dir))
 
 
+def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The TF-IDF weights of every distinct posting, with the saved vocabulary."""
+    return term_ops.tfidf_features(postings(spark, tables_dir),
+                                   saved_encoders(spark, tables_dir).vocabulary)
+
+
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 122-feature table of every distinct posting."""
     return features.feature_table(postings(spark, tables_dir), saved_encoders(spark, tables_dir))

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from jobsift.operators import categories, features, prepare
+from jobsift.operators import categories, features, prepare, terms
 from jobsift.schema import CATEGORY_COLUMNS, FEATURE_NAMES, TFIDF_WIDTHS, tfidf_name
 from jobsift.sources.postings import read_raw_postings
 from tests.conftest import tables
@@ -52,6 +52,18 @@ def test_agrees_with_single_queries(built):
                    for c in ("has_company_logo", "has_questions", "telecommuting"))
 
 
+def test_tfidf_features_agree_and_shuffle_no_text(built):
+    postings, encoders, table = built
+    weights = terms.tfidf_features(postings, encoders.vocabulary)
+    rows = weights.collect()
+    assert len(rows) == len(table)
+    for r in rows:
+        assert all(r[c] == pytest.approx(table[r.job_id][c]) for c in weights.columns[1:])
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    above_shuffle = plan.split("Exchange")[0]
+    assert "description_tfidf" in above_shuffle and "UDF" not in above_shuffle
+
+
 def test_partitioning_changes_nothing(built):
     postings, encoders, table = built
     again = features.feature_table(postings.repartition(7, "title"), encoders).collect()
