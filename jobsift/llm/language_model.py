@@ -1,29 +1,29 @@
 """Language-model scores from a hierarchical Pitman-Yor model.
 
-Words are customers who sit down at tables in restaurants. Each context has a
-restaurant of its own, and all of these share a parent: opening a table there
-sends one customer to the parent. A word's probability in a context mixes its own
-customers with what the parent expects. Seats are drawn by Gibbs sampling, one sweep
-after another, and the probabilities of the later sweeps are averaged.
-
-The context of a word is the last frequent word before it, which also carries the
-language across rare words. The ``DISHES`` most frequent words have places of their own;
-all others share one place, behind which stands a restaurant over the whole vocabulary,
-with a table count for every word of the corpus. So the matrix of contexts has a fixed
-size, while the vocabulary grows with the corpus and stays in a table. Counts of the
-most frequent words travel with the tasks, and only words outside that bounded list are
-looked up by a join.
+Words are customers who sit down at tables in restaurants. Each word has a restaurant
+for the words that follow it, and all of these share a parent over the whole vocabulary:
+opening a table sends one customer to the parent. A word's probability after another
+mixes the customers of this pair with what the parent expects. Seats are drawn by Gibbs
+sampling, one sweep after another, and the table counts of the later sweeps are averaged.
+
+All pairs of neighbouring words are counted, and pairs and words stay in tables. Given
+the parent and the tables of each restaurant, pairs are seated independently, so a
+restaurant with very many customers is spread over all tasks. A pair seen once always has
+one table. Such pairs follow from the counts of their words and are kept only if a text
+outside the training needs them. State of the most frequent words and pairs travels with
+the tasks, and the others, none of which is frequent, are looked up by joins.
 
 Words are split at ASCII white space, with A-Z in lower case, and each text ends with one
-end token. A NULL text counts as empty and has the end token alone. Repeated rows are
-scored alike, other columns are ignored, and an empty table gives no rows. Without any
-training text all words are equally unlikely.
+end token, which also stands before its first word. A NULL text counts as empty and has
+the end token alone. Repeated rows are scored alike, other columns are ignored, and an
+empty table gives no rows. Without any training text all words are equally unlikely.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import product
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,11 +36,12 @@ from pyspark.sql import functions as F
 from jobsift.llm.shingles import mix
 from jobsift.llm.stored import stored
 
-DISHES = 1023
 COMMON_WORDS = 1 << 18
+COMMON_PAIRS = 1 << 20
 BURN_IN, SAMPLES = 4, 6
 STRENGTH = 1.0
 FLUSH_WORDS = 300_000
+FLUSH_TOKENS = 2_000_000
 SINGLE_STEPS = 32
 
 
@@ -106,151 +107,258 @@ def discount_of(n1: float, n2: float) -> float:
     return float(np.clip(n1 / max(1.0, n1 + 2 * n2), 0.05, 0.95))
 
 
-def fit_contexts(counts: np.ndarray, seed: int = 1) -> np.ndarray:
-    """log10 probabilities of each dish in each context, averaged over Gibbs samples."""
-    rng = np.random.default_rng(seed)
-    contexts, dishes = counts.shape
-    at = np.nonzero(counts)
-    n = counts[at].astype(np.float64)
-    d = discount_of((n == 1).sum(), (n == 2).sum())
-    size, parent = counts.sum(1), np.full(dishes, 1 / dishes)
-    opened = np.bincount(at[0], minlength=contexts).astype(np.float64)
-    total = np.zeros(counts.shape)
-    for sweep in range(BURN_IN + SAMPLES):
-        pull = (STRENGTH + d * opened[at[0]]) * parent[at[1]]
-        tables = seat(n, pull, d, lambda _: rng.random(len(n)))
-        opened = np.bincount(at[0], tables, contexts)
-        sent = np.bincount(at[1], tables, dishes)  # the parent's customers
-        top = seat(sent, (STRENGTH + d * (sent > 0).sum()) / dishes * np.ones(dishes), d,
-                   lambda _: rng.random(dishes))
-        parent = ((sent - d * top + (STRENGTH + d * top.sum()) / dishes)
-                  / (STRENGTH + sent.sum()))
-        if sweep >= BURN_IN:
-            own = np.zeros(counts.shape)
-            own[at] = n - d * tables
-            rest = (STRENGTH + d * opened)[:, None] * parent
-            total += (own + rest) / (STRENGTH + size)[:, None]
-    return np.log10(total / SAMPLES).astype(np.float32)
-
-
 @dataclass
 class Vocabulary:
     """The training counts: totals, and the most frequent words in order of frequency.
 
-    Places below ``dishes`` have contexts of their own; place 0 is the end token.
+    A listed word is known by its place, any other by its hash. Place 0 is the end token.
     """
     tokens: int
     types: int
     ids: np.ndarray
     counts: np.ndarray
-    dishes: int
 
-    def places(self) -> dict[bytes, int]:
-        """A mapping from word to place, -1 for words outside the list."""
+    def codes(self) -> dict[bytes, int]:
+        """A mapping from word to place or hash."""
         by_id = {int(w): i for i, w in enumerate(self.ids)}
 
-        class Places(dict):
+        class Codes(dict):
             def __missing__(self, word: bytes) -> int:
                 if len(self) > FLUSH_WORDS:
                     self.clear()
-                place = self[word] = by_id.get(word_id(word), -1)
-                return place
+                value = word_id(word)
+                code = self[word] = by_id.get(value, value)
+                return code
 
-        return Places()
+        return Codes()
 
+    def listed(self, code: Column | np.ndarray) -> Column | np.ndarray:
+        return (code >= 0) & (code < len(self.ids))
 
-def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Keep the most frequent words, down to the lowest level of counts that fits the list."""
+
+def most_frequent(counts: DataFrame, room: int) -> tuple[Column, int, int]:
+    """(condition for the highest levels of counts that fit the room, all rows, their sum)."""
     level = F.floor(F.log2("n") * 16)
     levels = counts.groupBy(level.alias("level")).agg(
         F.count("*").alias("types"), F.sum("n").alias("tokens")).orderBy(F.desc("level")).collect()
-    room, lowest = COMMON_WORDS, 1 << 20
+    lowest = 1 << 20
     for r in levels:
         room -= r.types
         if room < 0:
             break
         lowest = r.level
-    common = counts.where((level >= lowest) | (F.col("word") == END)).toPandas()
+    return level >= lowest, sum(r.types for r in levels), sum(r.tokens for r in levels)
+
+
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    frequent, types, tokens = most_frequent(counts, COMMON_WORDS)
+    common = counts.where(frequent | (F.col("word") == END)).toArrow().to_pandas()
     common = common.assign(end=common.word == END).sort_values(
         ["end", "n", "word"], ascending=[False, False, True])
-    return Vocabulary(sum(r.tokens for r in levels), sum(r.types for r in levels),
-                      common.word.to_numpy(), common.n.to_numpy(), min(DISHES + 1, len(common)))
+    return Vocabulary(tokens, types, common.word.to_numpy(), common.n.to_numpy())
 
 
-def dishes_in_context(places: np.ndarray, dishes: int) -> tuple[np.ndarray, np.ndarray]:
-    """(context, dish) of each token of a text and its end; rare words are the last dish."""
-    dish = np.where((places >= 0) & (places < dishes), places, dishes)
-    last = np.maximum.accumulate(np.where(dish < dishes, np.arange(1, len(dish) + 1), 0))
-    before = np.concatenate([[0], dish])[np.concatenate([[0], last])]
-    return before, np.append(dish, 0)
+def neighbours(text: str | None, codes: dict[bytes, int]) -> np.ndarray:
+    """The codes of a text between two end tokens: each word follows the one before it."""
+    found = words(text)
+    return np.fromiter(map(codes.__getitem__, [b"", *found, b""]), np.int64, len(found) + 2)
 
 
-def count_contexts(docs: DataFrame, vocab: Vocabulary) -> np.ndarray:
-    """How often each dish follows each context: a matrix of fixed size."""
-    shape = (max(1, vocab.dishes), vocab.dishes + 1)
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(context.astype(np.uint64)) + word.astype(np.uint64))
+
+
+def count_pairs(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """(context, word, n) of the pairs seen twice in training, or once there and once outside.
+
+    ``docs`` has the columns text and known, which says whether a text is for training.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(vocab)
 
+    def counted(texts: list[np.ndarray], known: list[bool]) -> pa.RecordBatch:
+        context = np.concatenate([t[:-1] for t in texts])
+        word = np.concatenate([t[1:] for t in texts])
+        training = np.repeat(known, [len(t) - 1 for t in texts]).astype(np.int64)
+        keys = pair_keys(context, word)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        n = np.add.reduceat(training[order], first)
+        others = np.diff(np.append(first, len(keys))) - n
+        at = order[first]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (context[at], word[at], n, others)],
+                                          names=["context", "word", "n", "others"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, cells = sent.value.places(), np.zeros(shape, np.int64)
+        codes, texts, known, held = sent.value.codes(), [], [], 0
         for batch in batches:
-            for text in batch.column(0):
-                found = words(text.as_py())
-                place = np.fromiter(map(places.__getitem__, found), np.int64, len(found))
-                np.add.at(cells, dishes_in_context(place, shape[1] - 1), 1)
-        used = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells.reshape(-1)[used])],
-                                         names=["cell", "n"])
+            for text, training in zip(batch.column(0), batch.column(1).to_pylist()):
+                texts.append(neighbours(text.as_py(), codes))
+                known.append(training)
+                held += len(texts[-1])
+                if held > FLUSH_TOKENS:
+                    yield counted(texts, known)
+                    texts, known, held = [], [], 0
+        if texts:
+            yield counted(texts, known)
+
+    return (docs.select("text", "known")
+            .mapInArrow(run, "context long, word long, n long, others long")
+            .groupBy("context", "word").agg(F.sum("n").alias("n"), F.sum("others").alias("others"))
+            .where("n > 1 OR n = 1 AND others > 0").select("context", "word", "n"))
+
+
+def by_ends(pairs: DataFrame, vocab: Vocabulary, contexts: DataFrame, followers: DataFrame,
+            seats: DataFrame | None = None) -> DataFrame:
+    """Add to each pair the columns of its context and of its word, and its seats if given.
+
+    Listed words are broadcast. Only pairs with other words are shuffled to find these.
+    """
+    found = []
+    for ends in product((True, False), repeat=2):
+        def chosen(rows: DataFrame, ends=ends) -> DataFrame:
+            return rows.where((vocab.listed(F.col("context")) == ends[0])
+                              & (vocab.listed(F.col("word")) == ends[1]))
+
+        part = chosen(pairs)
+        if seats is not None:
+            part = part.join(chosen(seats), ["context", "word"], "left")
+        for name, table, listed in zip(("context", "word"), (contexts, followers), ends):
+            table = table.where(vocab.listed(F.col(name)) == listed)
+            part = part.join(F.broadcast(table) if listed else table, name, "left")
+        found.append(part)
+    return found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])
+
+
+def seat_by_key(customers: np.ndarray, pull: np.ndarray, discount: float, keys: np.ndarray,
+                sweep: int) -> np.ndarray:
+    """Seat with random numbers from keys, so every attempt of a task draws the same ones."""
+    tables = np.zeros(len(customers))
+    for low, high in ((0, 3), (3, 9), (9, np.inf)):  # few customers need few steps
+        some = np.flatnonzero((customers > low) & (customers <= high))
+        own = keys[some] + np.uint64(1000003 * sweep)
+        tables[some] = seat(customers[some], pull[some], discount,
+                            lambda step, own=own: mix(own + np.uint64(step)) / 2.0**64)
+    return tables
+
+
+def seat_pairs(pairs: DataFrame, discount: float, sweep: int) -> DataFrame:
+    """(context, word, n, tables): the mean number of tables over one or more sweeps.
+
+    The columns opened and parent hold a value for each sweep, the first being ``sweep``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, n = (c.to_numpy() for c in batch.columns[:3])
+            opened, parent = (c.flatten().to_numpy().reshape(len(n), -1) for c in batch.columns[3:])
+            keys, tables = pair_keys(context, word), np.zeros(len(n))
+            for k in range(opened.shape[1] if len(n) else 0):
+                pull = (STRENGTH + discount * opened[:, k]) * parent[:, k]
+                tables += seat_by_key(n, pull, discount, keys, sweep + k) / opened.shape[1]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables)],
+                                             names=["context", "word", "n", "tables"])
 
-    found = (docs.select("text").mapInArrow(run, "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
-    cells = np.zeros(shape, np.int64)
-    cells.reshape(-1)[found.cell] = found.n
-    return cells
+    return (pairs.select("context", "word", "n", "opened", "parent")
+            .mapInArrow(run, "context long, word long, n long, tables double"))
 
 
-@dataclass
-class RareWords:
-    """The restaurant over all words without a place of their own."""
-    customers: float
-    tables: float
-    discount: float
-    types: int
+def at_ends(pairs: DataFrame, value: Column) -> DataFrame:
+    """(word, opened, sent): a value of each pair, once for its context and once for its word."""
+    value, none = value.cast("double"), F.lit(0.0)
+    ends = F.array(F.struct(F.col("context").alias("word"), value.alias("opened"), none.alias("sent")),
+                   F.struct(F.col("word"), none.alias("opened"), value.alias("sent")))
+    return pairs.select(F.explode(ends).alias("end")).select("end.*")
 
-    def log10(self, n: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        rest = (STRENGTH + self.discount * self.tables) / (self.types + 1)
-        return np.log10((n - self.discount * tables + rest) / (STRENGTH + self.customers))
 
+def add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("word").agg(F.sum("opened").alias("opened"), F.sum("sent").alias("sent"))
 
-def seat_rare(counts: DataFrame, vocab: Vocabulary) -> tuple[DataFrame, RareWords]:
-    """(word, n, tables) with the mean number of tables of each word, and the restaurant."""
-    own = counts.sparkSession.createDataFrame([(int(w),) for w in vocab.ids[:vocab.dishes]],
-                                              "word long")
-    rare = counts.join(F.broadcast(own), "word", "left_anti")
-    r = rare.agg(F.count("*").alias("types"), F.sum("n").alias("n"),
-                 F.count_if(F.col("n") == 1).alias("n1"),
-                 F.count_if(F.col("n") == 2).alias("n2")).first()
-    d = discount_of(r.n1, r.n2)
 
-    def seated(opened: float, sweeps: range) -> DataFrame:
-        pull = (STRENGTH + d * opened) / (vocab.types + 1)
+@dataclass
+class Model:
+    """Seats of the pairs, (context, word, n, tables), and the state of all words.
+
+    ``words`` has (word, n, opened, parent): how often a word occurs, the tables in its
+    restaurant, and its probability in the parent, which is ``unseen`` for a new word.
+    """
+    seats: DataFrame
+    words: DataFrame
+    discount: float
+    unseen: float
+
+    def chance(self) -> Column:
+        """The probability of a word from the columns n, tables, size, opened and parent."""
+        own = F.col("n") - self.discount * F.col("tables")
+        rest = (STRENGTH + self.discount * F.col("opened")) * F.col("parent")
+        return (own + rest) / (STRENGTH + F.col("size"))
+
+
+def fit(counts: DataFrame, pairs: DataFrame, vocab: Vocabulary) -> Model:
+    """Seat all pairs, sweep after sweep; ``counts`` has the (word, n) of all words."""
+    several = pairs.where("n > 1")
+    r = several.agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 2).alias("n2")).first()
+    d = discount_of(vocab.tokens - (r.n or 0), r.n2)
+    # Each word has as many neighbours on either side as it has places in the texts.
+    alone = stored(add_up(counts.select("word", F.col("n").cast("double").alias("opened"),
+                                        F.col("n").cast("double").alias("sent"))
+                          .unionByName(at_ends(several, -F.col("n")))), "lm-alone")
+    first = add_up(alone.unionByName(at_ends(several, F.lit(1))))
+    r = first.agg(F.count_if(F.col("sent") == 1).alias("n1"),
+                  F.count_if(F.col("sent") == 2).alias("n2")).first()
+    top_d, top = discount_of(r.n1, r.n2), float(vocab.types)
+
+    def parents(sums: DataFrame, sweep: int) -> tuple[DataFrame, float]:
+        """(word, opened, parent) from the tables at both ends, and the chance of a new word."""
+        nonlocal top
+        pull = (STRENGTH + top_d * top) / (vocab.types + 1)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, n = (c.to_numpy() for c in batch.columns)
-                keys, tables = ids.astype(np.uint64), np.zeros(len(n))
-                for sweep in sweeps:
-                    def draw(step: int) -> np.ndarray:  # the same numbers in every attempt
-                        return mix(keys + np.uint64(1000003 * sweep + step)) / 2.0**64
-                    tables += seat(n, np.full(len(n), pull), d, draw) / len(sweeps)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1),
-                                                  pa.array(tables)], names=["word", "n", "tables"])
-
-        return rare.select("word", "n").mapInArrow(run, "word long, n long, tables double")
-
-    opened = float(r.types)
-    for sweep in range(2):
-        opened = seated(opened, range(sweep, sweep + 1)).agg(F.sum("tables")).first()[0] or 0.0
-    return seated(opened, range(2, 5)), RareWords(float(r.n or 0), opened, d, vocab.types)
+                word, sent = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+                tables = seat_by_key(sent, np.full(len(sent), pull), top_d,
+                                     mix(word.astype(np.uint64)), sweep)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)],
+                                                 names=["word", "opened", "sent", "top"])
+
+        state = stored(sums.mapInArrow(run, "word long, opened double, sent double, top double"),
+                       "lm-words")
+        r = state.agg(F.sum("sent").alias("sent"), F.sum("top").alias("top")).first()
+        top, sent = r.top or 0.0, r.sent or 0.0
+        unseen = (STRENGTH + top_d * top) / (vocab.types + 1) / (STRENGTH + sent)
+        own = (F.col("sent") - top_d * F.col("top")) / (STRENGTH + sent)
+        return state.select("word", "opened", (own + unseen).alias("parent")), unseen
+
+    def seated(words: DataFrame, sweep: int) -> DataFrame:
+        ends = by_ends(several, vocab, words.select(F.col("word").alias("context"), "opened"),
+                       words.select("word", "parent"))
+        return seat_pairs(ends, d, sweep)
+
+    states = [parents(first, 0)]
+    for sweep in range(1, BURN_IN + SAMPLES + 1):
+        now = states[-1][0].select("word", F.array("opened").alias("opened"),
+                                   F.array("parent").alias("parent"))
+        tables = at_ends(seated(now, sweep), F.col("tables"))
+        states.append(parents(add_up(alone.unionByName(tables)), sweep))
+
+    # The sampled sweeps once more, all at a time, for the mean seats of each pair.
+    rows = [words.select("word", F.struct(F.lit(k).alias("k"), "opened", "parent").alias("s"))
+            for k, (words, _) in enumerate(states[BURN_IN:])]
+    samples = rows[0]
+    for more in rows[1:]:
+        samples = samples.unionByName(more)
+    samples = stored(samples.groupBy("word").agg(F.sort_array(F.collect_list("s")).alias("s"))
+                     .select("word", "s.opened", "s.parent"), "lm-samples")
+    before = samples.select("word", *(F.slice(c, 1, SAMPLES).alias(c) for c in ("opened", "parent")))
+    once = pairs.where("n = 1").withColumn("tables", F.lit(1.0))
+    seats = stored(seated(before, BURN_IN + 1).unionByName(once), "lm-seats")
+
+    def mean(name: str) -> Column:
+        later = F.slice(name, 2, SAMPLES)
+        return (F.aggregate(later, F.lit(0.0), lambda a, x: a + x) / SAMPLES).alias(name)
+
+    words = stored(samples.select("word", mean("opened"), mean("parent")).join(counts, "word"),
+                   "lm-model")
+    return Model(seats, words, d, sum(u for _, u in states[BURN_IN + 1:]) / SAMPLES)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -259,60 +367,77 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     (doc_id, n_tokens, n_known, train_tokens, base_score, score): ``base_score`` is the
     add-one unigram score and ``score`` the model's log10 probability of the text.
     """
-    known = docs.select("doc_id", "text").where(training)
-    counts = stored(count_words(known), "lm-counts")
-    vocab = vocabulary(counts)
-    chances = fit_contexts(count_contexts(known, vocab))
-    seats, rare = seat_rare(counts, vocab)
-    seats = stored(seats, "lm-tables")
-    listed = seats.join(F.broadcast(docs.sparkSession.createDataFrame(
-        [(int(w),) for w in vocab.ids[vocab.dishes:]], "word long")), "word").toPandas()
-    tables = np.zeros(len(vocab.ids))
-    order = {int(w): i for i, w in enumerate(vocab.ids)}
-    tables[[order[w] for w in listed.word]] = listed.tables
-    sent = docs.sparkSession.sparkContext.broadcast(
-        (vocab, chances, rare.log10(vocab.counts, tables), np.log10(vocab.counts + 1.0)))
+    spark = docs.sparkSession
+    texts = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("known"))
+    hashed = stored(count_words(texts.where("known")), "lm-counts")
+    vocab = vocabulary(hashed)
+    places = spark.createDataFrame([(int(w), i) for i, w in enumerate(vocab.ids)],
+                                   "word long, place long")
+    counts = hashed.join(F.broadcast(places), "word", "left").select(
+        F.coalesce("place", "word").alias("word"), "n")
+    model = fit(counts, stored(count_pairs(texts, vocab), "lm-pairs"), vocab)
+
+    size = len(vocab.ids)
+    inner = model.seats.where(vocab.listed(F.col("context")) & vocab.listed(F.col("word")))
+    common = inner.where(most_frequent(inner, COMMON_PAIRS)[0])
+    common = by_ends(common, vocab, model.words.select(
+        F.col("word").alias("context"), F.col("n").alias("size"), "opened"),
+        model.words.select("word", "parent"))
+    common = common.select((F.col("context") * size + F.col("word")).alias("pair"),
+                           F.log10(model.chance()).alias("chance")).toArrow().sort_by("pair")
+    sent = spark.sparkContext.broadcast((vocab, np.append(common["pair"].to_numpy(), -1),
+                                         np.append(common["chance"].to_numpy(), 0)))
     floor = float(np.log10(vocab.tokens + vocab.types + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, chances, rare_chance, plain = sent.value
-        places, row = vocab.places(), TaskContext.get().partitionId() << 40
+        vocab, pairs, chances = sent.value
+        codes, row = vocab.codes(), TaskContext.get().partitionId() << 40
+        plain = np.log10(vocab.counts + 1.0)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = words(text.as_py())
-                place = np.fromiter(map(places.__getitem__, found), np.int64, len(found))
-                score = float(chances[dishes_in_context(place, vocab.dishes)].sum(dtype=np.float64))
-                listed = np.append(place[place >= 0], 0 if len(vocab.ids) else [])
-                listed = listed.astype(np.int64)
-                score += float(rare_chance[listed[listed >= vocab.dishes]].sum())
-                others = Counter(found[i] for i in np.flatnonzero(place < 0))
-                rows.append((row, doc_id, len(found) + 1, len(listed),
-                             float(plain[listed].sum()) - floor * (len(found) + 1), score,
-                             list(map(word_id, others)), list(others.values())))
+            for doc_id, text, known in zip(batch.column(0).to_pylist(), batch.column(1),
+                                           batch.column(2).to_pylist()):
+                found = neighbours(text.as_py(), codes)
+                context, word = found[:-1], found[1:]
+                listed = word[vocab.listed(word)]
+                pair = np.where(vocab.listed(context) & vocab.listed(word), context * size + word, -2)
+                at = np.searchsorted(pairs[:-1], pair)
+                met = pairs[at] == pair
+                rows.append((row, doc_id, known, len(word), len(listed),
+                             float(plain[listed].sum()) - floor * len(word),
+                             float(chances[at[met]].sum()), context[~met], word[~met]))
                 row += 1
-            yield pa.RecordBatch.from_pylist([dict(zip(FIRST.names, r)) for r in rows], FIRST)
-
-    first = stored(docs.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n_tokens long, listed long, base double, part double, "
-             "others array<bigint>, times array<bigint>"), "lm-first")
-    looked_up = (first.select("row", F.explode(F.arrays_zip("others", "times")).alias("o"))
-                 .select("row", F.col("o.others").alias("word"), F.col("o.times").alias("times"))
-                 .join(seats, "word", "left").fillna(0, ["n", "tables"]))
-    chance = F.log10((F.col("n") - rare.discount * F.col("tables")
-                      + (STRENGTH + rare.discount * rare.tables) / (rare.types + 1))
-                     / (STRENGTH + rare.customers))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(zip(*rows), FIRST)] if rows
+                else [pa.array([], f.type) for f in FIRST], schema=FIRST)
+
+    first = stored(texts.mapInArrow(
+        run, "row long, doc_id long, known boolean, n_tokens long, listed long, base double, "
+             "part double, contexts array<bigint>, words array<bigint>"), "lm-first")
+    others = (first.select("row", "known", F.explode(F.arrays_zip("contexts", "words")).alias("o"))
+              .select("row", "known", F.col("o.contexts").alias("context"),
+                      F.col("o.words").alias("word")))
+    looked_up = by_ends(
+        others, vocab,
+        model.words.select(F.col("word").alias("context"), F.col("n").alias("size"), "opened"),
+        model.words.select("word", F.col("n").alias("times"), "parent"), model.seats)
+    seen = F.col("known").cast("int")  # a pair of a training text that has no seats occurs once
+    looked_up = (looked_up.withColumns({"n": F.coalesce("n", seen), "tables": F.coalesce("tables", seen)})
+                 .fillna(0, ["size", "opened", "times"]).fillna(model.unseen, ["parent"]))
+    rare = ~vocab.listed(F.col("word"))
     more = looked_up.groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("found"),
-        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("plain"),
-        F.sum(F.col("times") * chance).alias("chance"))
-    joined = first.drop("others", "times").join(more, "row", "left").fillna(0)
+        F.count_if(rare & (F.col("times") > 0)).alias("found"),
+        F.sum(F.when(rare, F.log10(F.col("times") + 1)).otherwise(0.0)).alias("plain"),
+        F.sum(F.log10(model.chance())).alias("chance"))
+    joined = first.drop("contexts", "words").join(more, "row", "left").fillna(
+        0, ["found", "plain", "chance"])
     return joined.select("doc_id", "n_tokens", (F.col("listed") + F.col("found")).alias("n_known"),
                          F.lit(vocab.tokens).cast("long").alias("train_tokens"),
                          (F.col("base") + F.col("plain")).alias("base_score"),
                          (F.col("part") + F.col("chance")).alias("score"))
 
 
-FIRST = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()),
-                   ("listed", pa.int64()), ("base", pa.float64()), ("part", pa.float64()),
-                   ("others", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+FIRST = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("known", pa.bool_()),
+                   ("n_tokens", pa.int64()), ("listed", pa.int64()), ("base", pa.float64()),
+                   ("part", pa.float64()), ("contexts", pa.list_(pa.int64())),
+                   ("words", pa.list_(pa.int64()))])

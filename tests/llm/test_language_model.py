@@ -40,10 +40,39 @@ def test_scores_of_the_sample_tables(spark, monkeypatch, listed):
     assert sum(r.score for r in out) > sum(r.base_score for r in out)
 
 
-def test_context_probabilities_add_up():
-    counts = np.random.default_rng(1).poisson(0.7, (20, 21)) * np.arange(21) ** 3
-    chances = 10 ** lm.fit_contexts(counts)
-    assert chances.sum(1) == pytest.approx(np.ones(20), abs=1e-4)
+@pytest.mark.parametrize("listed", [1 << 18, 8])
+def test_probabilities_after_each_word_add_up(spark, monkeypatch, listed):
+    monkeypatch.setattr(lm, "COMMON_WORDS", listed)
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{int(x)}" for x in rng.exponential(6, 40)) for _ in range(30)]
+    docs = spark.createDataFrame([(t, True) for t in texts], "text string, known boolean")
+    counts = lm.count_words(docs)
+    vocab = lm.vocabulary(counts)
+    codes = vocab.codes()
+    n = Counter(c for t in texts for c in lm.neighbours(t, codes)[1:].tolist())
+    pairs = Counter(p for t in texts for c in [lm.neighbours(t, codes).tolist()] for p in zip(c, c[1:]))
+    model = lm.fit(spark.createDataFrame(list(n.items()), "word long, n long"),
+                   lm.count_pairs(docs, vocab), vocab)
+    seats = {(r.context, r.word): r for r in model.seats.collect()}
+    assert {p: r.n for p, r in seats.items()} == {p: k for p, k in pairs.items() if k > 1}
+    words = {r.word: r for r in model.words.collect()}
+    assert sum(r.parent for r in words.values()) + model.unseen == pytest.approx(1, abs=1e-4)
+    for context, c in words.items():
+        own = sum(k - model.discount * (seats[context, w].tables if k > 1 else 1)
+                  for (before, w), k in pairs.items() if before == context)
+        rest = lm.STRENGTH + model.discount * c.opened
+        assert (own + rest) / (lm.STRENGTH + c.n) == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("listed", [1 << 18, 1100])
+def test_order_of_rare_words_counts(spark, monkeypatch, listed):
+    monkeypatch.setattr(lm, "COMMON_WORDS", listed)
+    frequent = " ".join(f"w{i}" for i in range(1100))
+    rows = [(i, frequent) for i in range(4)] + [(4, "left right up"), (5, "left right down")]
+    docs = spark.createDataFrame([*rows, (10, "left right"), (11, "right left")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") < 10).collect()}
+    assert got[10] > got[11] + 1
 
 
 def test_tables_like_seating_one_by_one():
