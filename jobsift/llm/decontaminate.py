@@ -109,7 +109,8 @@ class Benchmark:
                     under.append(-1)
                 under += words[max(at, end):at + SEED]
                 end = at + SEED
-            if len(set(under) & set(own)) < min_coverage * len(set(own)):
+            present = set(under)
+            if sum(w in present for w in own) < min_coverage * len(own):
                 continue  # even all of these words together could not cover the item
             tiles = tile(own, under)
             covered = sum(t[2] for t in tiles)

@@ -99,6 +99,13 @@ def test_tiling_covers_like_the_plain_way():
         assert abs(sum(k for *_, k in tiles) - plain_tiles(item, text)) <= 4
 
 
+def test_repeated_words_count_towards_coverage():
+    repeated = " ".join(["one two three four five"] * 16)
+    item = repeated + " " + " ".join(f"w{i}" for i in range(20))
+    found = list(decontaminate.Benchmark([(7, item)]).leaks(repeated, 0.8))
+    assert [(leak[0], leak[2], leak[3]) for leak in found] == [(7, 80, 100)]
+
+
 def test_leaks_are_found_in_any_order(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 60)  # several blocks
     words = [f"w{i}" for i in range(40)]
