@@ -2,15 +2,18 @@
 
 Each job keeps its checkpoint and output under the work folder, named after the
 folder the feed lands in. Running it again resumes from the checkpoint and takes
-in only new files, whether older ones are still there or not.
+in only new files, whether older ones are still there or not. Each delivery must be a
+new file: if one that was already read has changed, the job stops with an error.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsift.plans.common import named_state
 from jobsift.plans.models import fold_models
+from jobsift.session import path_exists
 from jobsift.streaming import feed
 
 
@@ -20,7 +23,28 @@ def feed_source(tables_dir: str) -> str:
 
 
 def _root(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return f"{named_state(spark, 'streams', tables_dir)}/{name}"
+    root = f"{named_state(spark, 'streams', tables_dir)}/{name}"
+    _refuse_changed_files(spark, feed_source(tables_dir), f"{root}/checkpoint/sources/0")
+    return root
+
+
+def _refuse_changed_files(spark: SparkSession, source: str, log: str) -> None:
+    """Raise an error if a file has another modification time than when the stream read it."""
+    if not path_exists(spark, log):
+        return
+
+    def plain(path: Column) -> Column:
+        return F.regexp_replace(path, "^([^:/]+):/+", "$1:/")
+
+    # The log holds encoded paths, and a first line that is no entry.
+    encoded = F.replace("path", F.lit("+"), F.lit("%2B"))
+    read = (spark.read.schema("path string, timestamp long").json(log).where("path IS NOT NULL")
+            .select(plain(F.url_decode(encoded)).alias("path"), "timestamp"))
+    there = spark.read.format("binaryFile").load(source).select(
+        plain(F.col("path")).alias("path"), F.unix_millis("modificationTime").alias("now"))
+    changed = there.join(read, "path").where("now <> timestamp").first()
+    if changed:
+        raise ValueError(f"{changed.path} has changed since it was read; deliver new files instead")
 
 
 def arrivals_stream_intake(spark: SparkSession, tables_dir: str) -> DataFrame:

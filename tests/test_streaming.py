@@ -1,6 +1,7 @@
 """Streaming jobs: restarts lose and repeat nothing, results match batch."""
 
 import os
+import shutil
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsift.operators import arrivals as feed_ops
+from jobsift.plans import streams
 from jobsift.sources.postings import read_arrivals
 from jobsift.streaming import feed
 from tests.conftest import tables
@@ -77,3 +79,17 @@ def test_open_postings_match_batch_state(spark, tmp_path, landing):
     want = {r.location: r.n for r in
             state.groupBy("location").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
+
+
+def test_changed_delivery_is_refused(spark, tmp_path):
+    delivered = f"{tables('sf0.001')}/posting_arrivals.parquet"
+    folder = tmp_path / "a b+c"
+    folder.mkdir()
+    target = folder / "posting_arrivals.parquet"
+    shutil.copyfile(delivered, target)
+    n = streams.arrivals_stream_intake(spark, str(folder)).count()
+    assert n == pd.read_parquet(delivered).arrival_id.nunique()
+    assert streams.arrivals_stream_intake(spark, str(folder)).count() == n
+    os.utime(target, (1, 1))
+    with pytest.raises(ValueError, match="has changed"):
+        streams.arrivals_stream_intake(spark, str(folder))
