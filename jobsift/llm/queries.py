@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import (chat, decontaminate, extract, language_model, mixing, near_duplicates,
-                         quality_model, quality_rules, sharding, token_store)
+from jobsift.llm import (chat, decontaminate, extract, language_model, middle, mixing,
+                         near_duplicates, quality_model, quality_rules, sharding, token_store)
 from jobsift.llm.ship import ship_code
 from jobsift.llm.stored import stored
 from jobsift.session import new_run, work_root
@@ -91,3 +91,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = language_model.score_texts(table(spark, tables_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every text for filling in its middle, and digest the result and what it gives back."""
+    made = middle.fill_in_middle(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    text = middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(text, 256).alias("restored_sha256"))
