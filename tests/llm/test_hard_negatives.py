@@ -59,12 +59,12 @@ def test_narrow_ranges_lose_nothing():
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 8))
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    vectors = np.floor(256 * (centres[rng.integers(0, 40, 3000)] + rng.normal(0, .01, (3000, 8))))
+    vectors = np.floor(256 * (centres[rng.integers(0, 40, 3000)] + rng.normal(0, .001, (3000, 8))))
     ids = np.arange(3000)
     bucket = hard_negatives.buckets(ids, ids % 3, vectors)[0]
     asked = vectors[:50]
     lengths = np.sqrt((asked ** 2).sum(axis=1))
-    least = (0.99 * lengths ** 2).astype(int)
+    least = (0.999 * lengths ** 2).astype(int)
     got, verified = set(), 0
     for anchor, row, score in bucket.candidates(asked, lengths, least):
         verified += len(np.unique(anchor)) == 1
