@@ -81,26 +81,32 @@ ORDER = ["revision", "source", "received_at", "arrival_id"]
 VERSION = [*ORDER, "action", "event_time", *POSTING_COLUMNS]
 
 
+def plain_versions(postings: DataFrame) -> DataFrame:
+    """Postings as versions: revision 0, older than any feed message of that revision."""
+    return postings.select(
+        "job_id", F.lit(0).alias("revision"), F.lit(0).alias("source"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("long").alias("arrival_id"), F.lit("upsert").alias("action"),
+        F.lit(None).cast("timestamp").alias("event_time"), *POSTING_COLUMNS,
+        F.col(LABEL_SOURCE).cast("int").alias(LABEL_SOURCE))
+
+
 def merge_state(postings: DataFrame, arrivals: DataFrame, state: DataFrame | None = None
                 ) -> DataFrame:
     """The latest version of every posting, withdrawn ones included.
 
-    ``state`` is an earlier result. It keeps all that decides between versions, so a
+    ``state`` is an earlier result. It keeps all that decides between messages, so a
     feed merged in parts, in any order and any number of times, gives the same as
-    the whole feed at once. Plain postings are revision 0. On equal revision an
+    the whole feed at once. Only its feed messages count: plain postings and review
+    flags are taken from ``postings`` each time, so corrected postings replace older ones
+    and removed ones disappear. Plain postings are revision 0. On equal revision an
     arrival beats a plain posting, then later received_at, then the larger arrival_id.
-    The review flag comes from the plain postings only.
     """
-    plain = postings.select(
-        "job_id", F.lit(0).alias("revision"), F.lit(0).alias("source"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("long").alias("arrival_id"), F.lit("upsert").alias("action"),
-        F.lit(None).cast("timestamp").alias("event_time"), *POSTING_COLUMNS,
-        F.col(LABEL_SOURCE).cast("int").alias(LABEL_SOURCE))
-    feed = arrivals.withColumns({"source": F.lit(1), LABEL_SOURCE: F.lit(None).cast("int")})
-    versions = plain.unionByName(feed.select(*plain.columns))
+    plain = plain_versions(postings)
+    feed = arrivals.withColumn("source", F.lit(1)).select("job_id", *VERSION)
     if state is not None:
-        versions = versions.unionByName(state.select(*plain.columns))
+        feed = feed.unionByName(state.where("source = 1").select("job_id", *VERSION))
+    versions = plain.unionByName(feed, allowMissingColumns=True)
     merged = versions.groupBy("job_id").agg(F.max(F.struct(*VERSION)).alias("v"),
                                             F.max(LABEL_SOURCE).alias(LABEL_SOURCE))
     return merged.select("job_id", "v.*", LABEL_SOURCE)

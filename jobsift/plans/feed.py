@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.operators import arrivals as feed
-from jobsift.operators import categories
+from jobsift.operators import categories, deliveries
 from jobsift.plans.batch import saved_encoders
-from jobsift.plans.common import arrivals, named_state, postings
+from jobsift.plans.common import arrivals, named_state, postings, state_path
 from jobsift.session import latest_run, new_run
 
 
@@ -41,9 +41,9 @@ def category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrivals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into the stored postings table and return the new version.
 
-    The stored table is named after the tables folder, so it outlives each delivery;
-    every merge continues from the newest complete version and writes the next one
-    beside it. A failed merge leaves the current version intact, and a rerun with
+    The stored table is named after the tables folder, so the feed messages in it outlive
+    each delivery; every merge continues from the newest complete version, applies it to
+    the postings as they are now, and writes the next version beside it. A failed merge leaves the current version intact, and a rerun with
     the same feed gives the same rows.
     """
     root = f"{named_state(spark, 'tables', tables_dir)}/postings"
@@ -53,3 +53,10 @@ def arrivals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run(root)
     merged.write.mode("errorifexists").parquet(path)
     return feed.open_postings(spark.read.parquet(path))
+
+
+def arrivals_delivery_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed month by month into a stored postings table, and log each delivery."""
+    return deliveries.merge_deliveries(
+        postings(spark, tables_dir), arrivals(spark, tables_dir),
+        state_path(spark, "deliveries", tables_dir, "postings"))
