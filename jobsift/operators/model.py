@@ -159,18 +159,39 @@ def heldout_report(scored: DataFrame, train: DataFrame, k: int = K_FOLDS) -> Dat
     return spark.createDataFrame(rows, "fold int, train_rows long, test_rows long, test_auc double")
 
 
+def fold_probabilities(df: DataFrame, fold_models: FoldModels, keep: list[str]) -> DataFrame:
+    """``keep`` columns, the feature vector, and every fold model's genuine probability.
+
+    ``df`` holds posting columns; features are built with the saved encoders.
+    """
+    scored = feat.to_vector(feat.with_features(df, fold_models.encoders, keep))
+    names = [f"_p{i}" for i in range(len(fold_models.models))]
+    for name, m in zip(names, fold_models.models):
+        scored = genuine_probability(m, scored, name)
+    return scored.select(*keep, "features", F.array(*names).alias("probabilities"))
+
+
+def with_verdict(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Add the mean genuine probability of the fold models and the 0/1 verdict."""
+    total = F.aggregate("probabilities", F.lit(0.0), lambda a, b: a + b)
+    return (scored.withColumn("probability", total / F.size("probabilities"))
+            .withColumn("judgement", (F.col("probability") >= threshold).cast("int")))
+
+
 def score(df: DataFrame, fold_models: FoldModels, keep: list[str],
           threshold: float = 0.5) -> DataFrame:
-    """``keep`` columns plus the mean genuine probability and the 0/1 verdict.
+    """``keep`` columns plus the mean genuine probability and the 0/1 verdict."""
+    scored = with_verdict(fold_probabilities(df, fold_models, keep), threshold)
+    return scored.select(*keep, "probability", "judgement")
 
-    ``df`` holds posting columns; features are built with the saved encoders.
+
+def score_unseen(df: DataFrame, fold_models: FoldModels, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the genuine probability from one fold model.
+
+    That is the model trained without the fold that a row's description and job_id fall
+    into, so scores of reviewed postings and of new versions can be compared: none comes from
+    a model that learned the row.
     """
-    feats = feat.to_vector(feat.with_features(df, fold_models.encoders, keep))
-    probs = []
-    for i, m in enumerate(fold_models.models):
-        feats = genuine_probability(m, feats, f"_p{i}")
-        probs.append(F.col(f"_p{i}"))
-    mean = sum(probs[1:], probs[0]) / F.lit(len(probs))
-    out = feats.withColumn("probability", mean)
-    out = out.withColumn("judgement", (F.col("probability") >= threshold).cast("int"))
-    return out.select(*keep, "probability", "judgement")
+    fold = fold_of("description", "job_id", len(fold_models.models))
+    scored = fold_probabilities(df.withColumn("_fold", fold), fold_models, [*keep, "_fold"])
+    return scored.select(*keep, F.get("probabilities", F.col("_fold")).alias("probability"))

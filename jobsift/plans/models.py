@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from jobsift.functions import utc_date
 from jobsift.operators import arrivals as feed
-from jobsift.operators import importance, model, reports
+from jobsift.operators import drift, importance, model, reasons, reports
 from jobsift.operators.features import to_vector
 from jobsift.operators.model import COMPLETE_MARKER, FoldModels
 from jobsift.plans.batch import saved_encoders
 from jobsift.plans.common import arrivals, postings, state_path, table, write_output
 from jobsift.schema import LABEL_SOURCE, POSTING_COLUMNS
 from jobsift.session import latest_run, new_run
+from jobsift.ship import ship_code
 from jobsift.sources.postings import distinct_postings, read_raw_postings, table_path
 
 
@@ -202,6 +203,25 @@ def verdicts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("fake_share", F.col("judged_fake") / F.col("messages")))
 
 
+def model_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of arriving posting versions per month against those of reviewed postings."""
+    current = model.score_unseen(
+        arrivals(spark, tables_dir).where(F.col("action") != feed.WITHDRAW),
+        fold_models(spark, tables_dir), ["arrival_id", "event_time"]).dropDuplicates(["arrival_id"])
+    months = current.select(F.trunc(utc_date("event_time"), "month").alias("month"), "probability")
+    return drift.largest_gap(months, _heldout(spark, tables_dir), "month", "probability").select(
+        "month", F.col("rows").alias("messages"), F.col("mean").alias("mean_score"),
+        "baseline_mean", F.col("gap").alias("drift"))
+
+
+def verdict_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three posting columns that lowered the score of each unreviewed fake most."""
+    ship_code(spark)
+    unreviewed = postings(spark, tables_dir).where(F.col(LABEL_SOURCE).isNull())
+    return reasons.verdict_reasons(unreviewed, fold_models(spark, tables_dir),
+                                   trained_nodes(spark, tables_dir))
+
+
 def model_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved fold models' node table."""
     return table(spark, tables_dir, "model_nodes")
