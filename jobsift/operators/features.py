@@ -22,7 +22,6 @@ from jobsift.schema import (
     CATEGORY_COLUMNS, FEATURE_NAMES, FLAG_COLUMNS, LABEL_SOURCE, TFIDF_FIELDS, TFIDF_WIDTHS,
     WORD_COUNT_FIELDS,
 )
-from jobsift.sources.postings import distinct_postings
 
 SCALAR_FEATURES = FEATURE_NAMES[:18]
 
@@ -109,8 +108,9 @@ def flatten_features(df: DataFrame, keep: list[str], col: str = "features") -> D
 
 
 def feature_table(postings: DataFrame, encoders: Encoders) -> DataFrame:
-    """One row per distinct posting: job_id, label and the 122 features."""
-    dedup = distinct_postings(postings, feature_inputs() + [LABEL_SOURCE])
-    dedup = dedup.withColumn("label", genuine_label())
-    return flatten_features(with_features(dedup, encoders, ["job_id", "label"]),
-                            ["job_id", "label"])
+    """One row per distinct posting: job_id, label and the 122 features.
+
+    Repeated deliveries are dropped once the features are made, so no text is shuffled.
+    """
+    made = with_features(postings.withColumn("label", genuine_label()), encoders, ["job_id", "label"])
+    return flatten_features(made.dropDuplicates(["job_id"]), ["job_id", "label"])

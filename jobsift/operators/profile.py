@@ -27,8 +27,8 @@ def _fake():
 
 
 def _labelled(postings: DataFrame, cols: list[str]) -> DataFrame:
-    return (distinct_postings(postings, list(cols) + [LABEL_SOURCE])
-            .where(F.col(LABEL_SOURCE).isin(0, 1)))
+    return distinct_postings(postings, list(cols) + [LABEL_SOURCE],
+                             F.col(LABEL_SOURCE).isin(0, 1))
 
 
 def _unpivot(df: DataFrame, ids: list[str], cols: list[str], name: str = "column_name",
@@ -117,41 +117,37 @@ def salary_by_label(postings: DataFrame) -> DataFrame:
 
 def salary_parse_failures(postings: DataFrame) -> DataFrame:
     """(salary_range, postings) for every non-NULL text that is not a plain range."""
-    return (distinct_postings(postings, ["salary_range"])
-            .where(F.col("salary_range").isNotNull() & ~salary_parses("salary_range"))
+    return (distinct_postings(postings, ["salary_range"],
+                              F.col("salary_range").isNotNull() & ~salary_parses("salary_range"))
             .groupBy("salary_range").agg(F.count(F.lit(1)).alias("postings")))
 
 
 def posting_quality_audit(postings: DataFrame) -> DataFrame:
     """Per column: rows, nulls, empties, blanks and invalid values (17 rows).
 
-    One pass: every count of every column is a conditional count in a single
-    aggregate, and the wide result is turned into one row per column.
+    One pass: each value is reduced to one number on the scan, a bit for each
+    fault, so no text is shuffled to drop repeated deliveries. A single aggregate counts
+    the faults of all columns, and its wide result is turned into one row per column.
     """
     cols = POSTING_COLUMNS + [LABEL_SOURCE]
-    ints = set(FLAG_COLUMNS) | {LABEL_SOURCE}
-    dedup = distinct_postings(postings, cols)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in cols:
-        v = F.col(c)
-        aggs.append(F.count(F.when(v.isNull(), 1)).alias(f"{c}__nulls"))
-        if c in ints:
-            aggs += [F.lit(0).cast("long").alias(f"{c}__empties"),
-                     F.lit(0).cast("long").alias(f"{c}__blanks"),
-                     F.count(F.when(v.isNotNull() & ~v.isin(0, 1), 1)).alias(f"{c}__invalid")]
-        else:
-            invalid = (F.count(F.when(v.isNotNull() & ~salary_parses(v), 1))
-                       if c == "salary_range" else F.lit(0).cast("long"))
-            aggs += [F.count(F.when(v == "", 1)).alias(f"{c}__empties"),
-                     F.count(F.when(is_blank(v), 1)).alias(f"{c}__blanks"),
-                     invalid.alias(f"{c}__invalid")]
-    wide = dedup.agg(*aggs)
+    faults = ("nulls", "empties", "blanks", "invalid")
+
+    def marks(c: str):
+        v, ints = F.col(c), c in FLAG_COLUMNS or c == LABEL_SOURCE
+        invalid = ~v.isin(0, 1) if ints else ~salary_parses(v) if c == "salary_range" else F.lit(False)
+        found = [v.isNull(), F.lit(False) if ints else v == "", F.lit(False) if ints else is_blank(v),
+                 invalid]
+        return sum(F.when(fault, 1 << i).otherwise(0) for i, fault in enumerate(found)).alias(c)
+
+    marked = postings.select("job_id", *map(marks, cols)).dropDuplicates(["job_id"])
+    wide = marked.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.count_if(F.col(c).bitwiseAND(1 << i) > 0).alias(f"{c}__{fault}")
+        for c in cols for i, fault in enumerate(faults)])
     per_column = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"),
-                 *[F.col(f"{c}__{m}").cast("long").alias(m)
-                   for m in ("nulls", "empties", "blanks", "invalid")])
+                 *[F.col(f"{c}__{fault}").alias(fault) for fault in faults])
         for i, c in enumerate(cols)]))
-    return (wide.select(F.col("rows").cast("long"), per_column.alias("p"))
+    return (wide.select("rows", per_column.alias("p"))
             .select("p.column_name", "rows", "p.nulls", "p.empties", "p.blanks", "p.invalid",
                     "p.position")
             .orderBy("position").drop("position"))
@@ -160,8 +156,7 @@ def posting_quality_audit(postings: DataFrame) -> DataFrame:
 def repost_groups(postings: DataFrame) -> DataFrame:
     """Descriptions used by two or more postings, with first id and label mix."""
     flag = F.col(LABEL_SOURCE)
-    rows = (distinct_postings(postings, ["description", LABEL_SOURCE])
-            .where(F.col("description").isNotNull() & (F.col("description") != "")))
+    rows = distinct_postings(postings, ["description", LABEL_SOURCE], F.col("description") != "")
     return (rows.groupBy("description").agg(
         F.count(F.lit(1)).alias("postings"), F.min("job_id").alias("first_job_id"),
         F.count(F.when(flag == 1, 1)).alias("fake"),
@@ -190,8 +185,8 @@ def word_count_quantiles(postings: DataFrame,
     fields = list(fields)
     flag = F.col(LABEL_SOURCE)
     status = F.when(flag == 0, "genuine").when(flag == 1, "fake").otherwise("unreviewed")
-    counts = distinct_postings(postings, fields + [LABEL_SOURCE]).select(
-        "job_id", status.alias("label"), *[word_count(f).alias(f) for f in fields])
+    counts = postings.select("job_id", status.alias("label"), *[word_count(f).alias(f) for f in fields]
+                             ).dropDuplicates(["job_id"])
     long = _unpivot(counts, ["job_id", "label"], fields, "field", "words")
     q = F.percentile_approx("words", [0.25, 0.5, 0.75, 0.99], accuracy)
     return long.groupBy("field", "label").agg(q.alias("q")).select(

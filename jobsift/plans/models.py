@@ -19,7 +19,7 @@ from jobsift.operators.features import to_vector
 from jobsift.operators.model import COMPLETE_MARKER, FoldModels
 from jobsift.plans.batch import saved_encoders
 from jobsift.plans.common import arrivals, postings, state_path, table, write_output
-from jobsift.schema import LABEL_SOURCE, POSTING_COLUMNS
+from jobsift.schema import LABEL_SOURCE
 from jobsift.session import latest_run, new_run
 from jobsift.ship import ship_code
 from jobsift.sources.postings import distinct_postings, read_raw_postings, table_path
@@ -81,9 +81,9 @@ def predict_job(spark: SparkSession, postings_path: str, model_folder: str,
     """
     models = loaded if loaded is not None else FoldModels.load(spark, model_folder)
     raw = read_raw_postings(spark, postings_path, fmt)
-    distinct = distinct_postings(raw, POSTING_COLUMNS + [LABEL_SOURCE])
     path = new_run(output_root)
-    (model.score(distinct, models, ["job_id", LABEL_SOURCE])
+    # Repeats are dropped after scoring, so no text is shuffled.
+    (model.score(raw, models, ["job_id", LABEL_SOURCE]).dropDuplicates(["job_id"])
      .write.mode("errorifexists").parquet(path))
     return spark.read.parquet(path)
 

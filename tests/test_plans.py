@@ -78,3 +78,26 @@ def test_filters_and_counts_come_before_the_shuffle(spark):
 
 def test_vocabulary_is_cut_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan(terms.fit_vocabulary(postings(spark)))
+
+
+def moved_columns(df) -> str:
+    """The columns that go into the plan's hash or range shuffles."""
+    return " ".join(re.findall(r"(?<![A-Za-z])Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan(df)))
+
+
+def test_texts_are_not_shuffled_to_drop_repeats(spark, tmp_path):
+    p = postings(spark)
+    enc = features.fit_encoders(p).save(str(tmp_path / "encoders"))
+    for df in (features.feature_table(p, enc), profile.word_count_quantiles(p),
+               profile.posting_quality_audit(p)):
+        read = re.search(r"ReadSchema: struct<([^>]*)>", plan(df)).group(1)
+        source = re.search(r"Output \[\d+\]: \[([^\]]*description#\d+[^\]]*)\]", plan(df)).group(1)
+        text = re.search(r"description#\d+", source).group(0)
+        assert "description:string" in read and text not in moved_columns(df).split(", ")
+
+
+def test_review_filters_reach_the_scan(spark):
+    p = postings(spark)
+    for df in (profile.fraud_rate_by_category(p), profile.fraud_rate_by_flag(p), profile.salary_by_label(p),
+               profile.profile_label_conflicts(p), profile.sampled_fraud_rate_by_location(p)):
+        assert "In(fraudulent, [0,1])" in plan(df)
