@@ -17,6 +17,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -81,13 +82,17 @@ def _fit_one(train: DataFrame, fold: int, params: dict) -> GBTClassificationMode
     return gbt.fit(train.where(F.col("fold") != fold))
 
 
-def genuine_probability(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
-    """Add ``out``: the model's class-1 (genuine) probability for each row."""
+def genuine_probability(model: Model, df: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: a classifier's class-1 (genuine) probability for each row.
+
+    It is 0 if the model was trained on fakes only and so knows no second class.
+    """
     tmp = [f"_{out}_{s}" for s in ("raw", "prob", "pred")]
     m = model.copy()
     m.setRawPredictionCol(tmp[0]).setProbabilityCol(tmp[1]).setPredictionCol(tmp[2])
     scored = m.transform(df)
-    return scored.withColumn(out, vector_to_array(tmp[1])[1]).drop(*tmp)
+    genuine = F.coalesce(F.get(vector_to_array(tmp[1]), 1), F.lit(0.0))
+    return scored.withColumn(out, genuine).drop(*tmp)
 
 
 def train_fold_models(postings: DataFrame, model_path: str, k: int = K_FOLDS,
@@ -128,7 +133,7 @@ def train_fold_models(postings: DataFrame, model_path: str, k: int = K_FOLDS,
     return fold_models
 
 
-def heldout_scores(train: DataFrame, models: list[GBTClassificationModel]) -> DataFrame:
+def heldout_scores(train: DataFrame, models: list[Model]) -> DataFrame:
     """Each reviewed posting scored only by the model that did not see its fold."""
     parts = []
     for i, m in enumerate(models):

@@ -7,6 +7,7 @@ jobs load them (training first only when no complete save exists).
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions import utc_date
 from jobsift.operators import arrivals as feed
-from jobsift.operators import drift, importance, model, reasons, reports
+from jobsift.operators import drift, importance, model, reasons, reports, selection
 from jobsift.operators.features import to_vector
 from jobsift.operators.model import COMPLETE_MARKER, FoldModels
 from jobsift.plans.batch import saved_encoders
@@ -26,8 +27,9 @@ from jobsift.sources.postings import distinct_postings, read_raw_postings, table
 
 
 def model_base(spark: SparkSession, tables_dir: str) -> str:
-    """Folder holding the training runs of this postings table."""
-    return state_path(spark, "models", tables_dir, "postings")
+    """Folder holding the training runs of this postings table with these parameters."""
+    params = hashlib.sha1(repr(sorted(model.DEFAULT_PARAMS.items())).encode()).hexdigest()[:8]
+    return f"{state_path(spark, 'models', tables_dir, 'postings')}/{params}"
 
 
 _TRAINING_LOCKS: dict[str, threading.Lock] = {}
@@ -67,6 +69,19 @@ def classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold_models(spark, tables_dir).report
 
 
+def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three kinds of classifier on the same folds; the best is refitted and saved.
+
+    The boosted trees of the comparison are the saved fold models themselves.
+    """
+    models = fold_models(spark, tables_dir)
+    done = latest_run(spark, f"{models.root}/selection", COMPLETE_MARKER)
+    if done:
+        return spark.read.parquet(f"{done}/report")
+    return selection.select_model(spark.read.parquet(f"{models.root}/training"), models.encoders,
+                                  new_run(f"{models.root}/selection"), {"boosted": models.models})
+
+
 def predict_job(spark: SparkSession, postings_path: str, model_folder: str,
                 output_root: str, fmt: str = "parquet",
                 loaded: FoldModels | None = None) -> DataFrame:
