@@ -11,9 +11,9 @@ small table of per-partition offsets (one row per partition and column)
 turns local numbers into global codes.
 
 Applying chooses per column: a dictionary whose size is checked to be small
-is broadcast; a large one is joined by shuffle, with its hot values (known
-from the fitted posting counts) salted so a value held by a third of all
-postings is spread over many tasks.
+is broadcast; a large one is joined by shuffle, with the batch's own frequent values
+salted so a value held by a third of all postings is spread over many tasks. A sketch
+finds them, whether the dictionary has seen them or not.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ DICTIONARY_COLUMNS = ["column_name", "value", "code", "postings"]
 
 # Dictionaries up to this many bytes of values are broadcast when applied.
 BROADCAST_BYTES = 64 * 1024 * 1024
-# A value held by more than this share of training rows is salted.
-HOT_SHARE = 0.001
+# At most this many frequent values of a column are salted. The sketch tracks ten times as
+# many, so it finds every value with more than a thousandth of the rows.
+HOT_VALUES = 1000
 # Number of salt buckets a hot value is spread over.
 SALT_BUCKETS = 32
 
@@ -78,8 +79,7 @@ def number_sorted(values: DataFrame, group: str, order: str, out: str) -> DataFr
 def fit_dictionaries(postings: DataFrame, cols: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Codes of every non-empty training value: column_name, value, code, postings.
 
-    ``postings`` counts the training rows holding the value; it sizes joins
-    and finds hot values when the dictionary is applied.
+    ``postings`` counts the training rows holding the value.
     """
     train = training_postings(postings, cols)
     counted = (category_values(train, cols)
@@ -120,7 +120,7 @@ def encode_categories(df: DataFrame, dictionaries: DataFrame,
 
     Other columns pass through. Dictionaries are broadcast, smallest first, as
     long as all of them together stay within ``broadcast_bytes``; the others are
-    joined by shuffle with salted hot values.
+    joined by shuffle with salted frequent values.
     """
     stats = dictionary_stats(dictionaries)
     sent, room = set(), broadcast_bytes
@@ -129,40 +129,54 @@ def encode_categories(df: DataFrame, dictionaries: DataFrame,
         if room >= 0:
             sent.add(c)
     out = df
+    shuffled = [c for c in cols if c not in sent]
+    if df.isStreaming:  # its values can't be counted before it runs
+        hot = {c: frequent_in_training(dictionaries, c) for c in shuffled}
+    else:
+        hot = frequent_values(df, shuffled) if shuffled else {}
     for c in cols:
-        rows = stats.get(c, (0, 0, 0))[2]
         entry = (dictionaries.where(F.col("column_name") == c)
-                 .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"),
-                         F.col("postings").alias(f"_n_{c}")))
+                 .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")))
         if c in sent:
-            joined = out.join(F.broadcast(entry.drop(f"_n_{c}")),
-                              F.col(c) == F.col(f"_v_{c}"), "left")
+            joined = out.join(F.broadcast(entry), F.col(c) == F.col(f"_v_{c}"), "left")
         else:
-            joined = _salted_lookup(out, entry, c, max(1, int(rows * HOT_SHARE)))
+            joined = _salted_lookup(out, entry, c, hot[c])
         out = joined.withColumn(c, _code_expr(F.col(c), F.col(f"_c_{c}"))).drop(
-            f"_v_{c}", f"_c_{c}", f"_n_{c}", f"_s_{c}")
+            f"_v_{c}", f"_c_{c}")
     return out
 
 
-def _salted_lookup(df: DataFrame, entry: DataFrame, c: str, hot_rows: int) -> DataFrame:
-    """Shuffle join on value, spreading hot values over SALT_BUCKETS tasks.
+def frequent_values(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """The most frequent values of each column, by one pass with a sketch per column."""
+    top = df.agg(*[F.expr(f"approx_top_k(`{c}`, {HOT_VALUES}, {10 * HOT_VALUES})").alias(c)
+                   for c in cols]).first()
+    return {c: [entry["item"] for entry in top[c] or [] if entry["item"]] for c in cols}
 
-    Hot values are those fitted on more than ``hot_rows`` training rows; at
-    most 1 / HOT_SHARE of them exist per column, so the broadcast list of hot
-    values has a fixed bound. Their dictionary rows are copied once per salt
-    bucket, and rows holding them pick a bucket by a hash of the row. Missing and
-    empty values match nothing, so they are spread the same way.
+
+def frequent_in_training(dictionaries: DataFrame, c: str) -> list[str]:
+    """The values of a column that most training rows hold."""
+    known = dictionaries.where(F.col("column_name") == c)
+    return [r.value for r in known.orderBy(F.desc("postings")).limit(HOT_VALUES).collect()]
+
+
+def _salted_lookup(df: DataFrame, entry: DataFrame, c: str, frequent: list[str]) -> DataFrame:
+    """Shuffle join on value, spreading frequent values over SALT_BUCKETS tasks.
+
+    The dictionary rows of frequent values are copied once per salt bucket, and rows holding
+    them pick a bucket by a hash of the row. Missing and empty values match nothing, so they
+    are spread over all tasks.
     """
-    hot = entry.where(F.col(f"_n_{c}") > hot_rows).select(F.col(f"_v_{c}").alias(f"_h_{c}"))
+    spark = df.sparkSession
+    hot = F.broadcast(spark.createDataFrame([(v,) for v in frequent], f"`_h_{c}` string"))
+    is_hot = F.col(f"_h_{c}").isNotNull()
     salts = F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))
-    salted_entry = entry.withColumn(
-        f"_s_{c}",
-        F.explode(F.when(F.col(f"_n_{c}") > hot_rows, salts).otherwise(F.array(F.lit(0)))))
-    tagged = (df.join(F.broadcast(hot), F.col(c) == F.col(f"_h_{c}"), "left")
+    salted_entry = (entry.join(hot, F.col(f"_v_{c}") == F.col(f"_h_{c}"), "left")
+                    .withColumn(f"_s_{c}", F.explode(F.when(is_hot, salts).otherwise(
+                        F.array(F.lit(0))))).drop(f"_h_{c}"))
+    tagged = (df.join(hot, F.col(c) == F.col(f"_h_{c}"), "left")
               .withColumn("_missing", F.coalesce(F.col(c), F.lit("")) == "")
               .withColumn("_row", F.xxhash64(*df.columns))
-              .withColumn("_salt", F.when(F.col(f"_h_{c}").isNotNull() | F.col("_missing"),
-                                          F.pmod("_row", F.lit(SALT_BUCKETS)))
+              .withColumn("_salt", F.when(is_hot, F.pmod("_row", F.lit(SALT_BUCKETS)))
                           .otherwise(F.lit(0)).cast("int"))
               # A key that is never NULL keeps missing values out of one task.
               .withColumn("_key", F.when(F.col("_missing"), F.concat(F.lit("m"), "_row"))
@@ -171,7 +185,7 @@ def _salted_lookup(df: DataFrame, entry: DataFrame, c: str, hot_rows: int) -> Da
     return (tagged.join(salted_entry,
                         (F.col("_key") == F.concat(F.lit("v"), f"_v_{c}"))
                         & (F.col("_salt") == F.col(f"_s_{c}")), "left")
-            .drop("_salt", "_key"))
+            .drop("_salt", "_key", f"_s_{c}"))
 
 
 def category_encode(postings: DataFrame, dictionaries: DataFrame,

@@ -68,7 +68,8 @@ def open_postings_by_location(spark: SparkSession, tables_dir: str) -> DataFrame
     root = _root(spark, tables_dir, "open")
     feed.latest_state_stream(feed.arrivals_stream(spark, feed_source(tables_dir)),
                              f"{root}/changes", f"{root}/checkpoint")
-    return feed.open_postings_by_location(spark, f"{root}/changes")
+    return feed.open_postings_by_location(
+        feed.current_postings(spark, f"{root}/changes", f"{root}/snapshots"))
 
 
 def arrivals_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:

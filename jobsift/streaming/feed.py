@@ -27,7 +27,7 @@ from jobsift.functions import utc_date
 from jobsift.operators.arrivals import WITHDRAW
 from jobsift.operators.model import FoldModels, score
 from jobsift.schema import ARRIVALS_SCHEMA
-from jobsift.session import child_dirs, path_exists
+from jobsift.session import child_dirs, latest_run, new_run, path_exists
 
 ONE_HOUR_US = 3600 * 1_000_000
 
@@ -126,11 +126,44 @@ def latest_state_stream(stream: DataFrame, changes_path: str, checkpoint: str,
     return _run(writer, available_now)
 
 
-def open_postings_by_location(spark: SparkSession, changes_path: str) -> DataFrame:
+def current_postings(spark: SparkSession, changes_path: str, snapshots_path: str) -> DataFrame:
+    """(job_id, latest) of every posting, from the last snapshot and the changes since.
+
+    If there are newer changes, they are merged into a new snapshot, which names the last
+    batch it holds. So each change is read once after it was written, however long the
+    stream has run. A batch may be in both, as the maximum ignores repeats.
+    """
+    def number(name: str) -> int:
+        return int(name.split("=", 1)[1])
+
+    held, snapshot = -1, None
+    for name in sorted(child_dirs(spark, snapshots_path, "upto="), key=number, reverse=True):
+        snapshot = latest_run(spark, f"{snapshots_path}/{name}")
+        if snapshot:
+            held = number(name)
+            break
+    newer = []
+    for name in sorted(child_dirs(spark, changes_path, "batch="), key=number):
+        if number(name) > held:
+            attempts = [f"{changes_path}/{name}/{a}"
+                        for a in child_dirs(spark, f"{changes_path}/{name}", "attempt=")]
+            complete = [a for a in attempts if path_exists(spark, f"{a}/_SUCCESS")]
+            if not complete:
+                break  # being written; it and what follows belong to a later snapshot
+            newer.append((number(name), complete[0]))
+    if newer:
+        changes = spark.read.parquet(*[path for _, path in newer])
+        if snapshot:
+            changes = changes.unionByName(spark.read.parquet(snapshot))
+        snapshot = new_run(f"{snapshots_path}/upto={newer[-1][0]}")
+        changes.groupBy("job_id").agg(F.max("latest").alias("latest")).write.parquet(snapshot)
+    if snapshot is None:
+        raise FileNotFoundError(f"no complete batches under {changes_path}")
+    return spark.read.parquet(snapshot)
+
+
+def open_postings_by_location(current: DataFrame) -> DataFrame:
     """(location, open_postings) from the latest state of every posting."""
-    changes = spark.read.parquet(changes_path)
-    # A replayed batch repeats its rows; the maximum ignores the repeat.
-    current = changes.groupBy("job_id").agg(F.max("latest").alias("latest"))
     return (current.where(F.col("latest.action") != WITHDRAW)
             .groupBy(F.col("latest.location").alias("location"))
             .agg(F.count(F.lit(1)).alias("open_postings")))

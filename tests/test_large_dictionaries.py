@@ -17,11 +17,11 @@ def test_shuffled_codes_equal_broadcast_codes(spark):
         categories.encode_categories(rows, fitted))
 
 
-@pytest.mark.parametrize("missing", [None, ""])
-def test_missing_values_are_spread(spark, missing):
+@pytest.mark.parametrize("common", [None, "", "never seen before", "d7"])
+def test_common_values_are_spread(spark, common):
     fitted = spark.createDataFrame([("department", f"d{i}", i + 1, 1) for i in range(500)],
                                    "column_name string, value string, code int, postings long")
-    value = F.when(F.col("id") % 100 < 62, F.lit(missing)).otherwise(
+    value = F.when(F.col("id") % 100 < 62, F.lit(common)).otherwise(
         F.concat(F.lit("d"), (F.col("id") % 500).cast("string")))
     rows = spark.range(20000).select("id", value.alias("department"))
     off = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -35,3 +35,18 @@ def test_missing_values_are_spread(spark, missing):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert sum(sizes) == 20000 and max(sizes) < 2 * sum(sizes) / 4
+    code = {None: 0, "": 0, "d7": 8}.get(common, -1)
+    assert coded.where(F.col("department") == code).count() >= 12400
+
+
+def test_streams_are_coded_by_shuffle_too(spark, tmp_path):
+    fitted = spark.createDataFrame([("department", f"d{i}", i + 1, i) for i in range(50)],
+                                   "column_name string, value string, code int, postings long")
+    rows = spark.range(200).select(F.concat(F.lit("d"), F.col("id").cast("string")).alias("department"))
+    rows.write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in"))
+    coded = categories.encode_categories(stream, fitted, ["department"], broadcast_bytes=0)
+    (coded.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "ck"))
+     .start(str(tmp_path / "out")).awaitTermination())
+    got = [r.department for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    assert sorted(got) == [-1] * 150 + list(range(1, 51))

@@ -67,13 +67,17 @@ def test_hourly_counts_match_batch(spark, tmp_path, landing):
 
 def test_open_postings_match_batch_state(spark, tmp_path, landing):
     folder, drop, src = landing
-    changes, ck = str(tmp_path / "changes"), str(tmp_path / "ck")
+    changes, ck, kept = str(tmp_path / "changes"), str(tmp_path / "ck"), str(tmp_path / "snapshots")
     drop(1)  # the later half first: older messages must not win
     feed.latest_state_stream(feed.arrivals_stream(spark, folder), changes, ck)
+    first = feed.current_postings(spark, changes, kept)
+    assert feed.current_postings(spark, changes, kept).inputFiles() == first.inputFiles()
+    # Changes that are in a snapshot are not read again, so they can be elsewhere.
+    os.rename(f"{changes}/batch=0", f"{tmp_path}/read-before")
     drop(0)
     feed.latest_state_stream(feed.arrivals_stream(spark, folder), changes, ck)
-    got = {r.location: r.open_postings
-           for r in feed.open_postings_by_location(spark, changes).collect()}
+    got = {r.location: r.open_postings for r in feed.open_postings_by_location(
+        feed.current_postings(spark, changes, kept)).collect()}
     state = feed_ops.open_versions(read_arrivals(spark, os.path.join(tables("odd"),
                                                                     "posting_arrivals.parquet")))
     want = {r.location: r.n for r in
