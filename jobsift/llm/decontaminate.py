@@ -10,7 +10,8 @@ the item's words that are marked is its coverage.
 
 Words are runs of letters and digits in lower case, so punctuation and line breaks
 don't hide a leak. Benchmarks are sent to the documents in blocks of a fixed size,
-so a larger benchmark takes more passes over the corpus, not more memory.
+each released before the next, so a larger benchmark takes more passes over the corpus,
+not more memory.
 
 NULL texts have no words. Items of fewer than five words can't be told from chance and
 never match. Repeated items and documents are compared like any other. Empty tables give
@@ -27,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.llm.stored import stored
+
 SEED = 5
 MIN_COVERAGE = 0.8
 BLOCK_CHARS = 16 << 20
@@ -36,11 +39,11 @@ LEAKS = ("doc_id long, item_id long, tiles long, covered_words long, item_words
          "coverage double")
 
 
-def free_windows(words: list[int], used: list[bool], length: int) -> Iterator[tuple[int, int]]:
-    """(start, rolling hash) of each window of unused words."""
+def free_windows(words: list[int], length: int) -> Iterator[tuple[int, int]]:
+    """(start, rolling hash) of each window without marked or foreign words (negative)."""
     top, value, run = pow(BASE, length, MODULUS), 0, 0
     for i, word in enumerate(words):
-        if used[i] or word < 0:
+        if word < 0:
             value = run = 0
             continue
         value, run = (value * BASE + word + 1) % MODULUS, run + 1
@@ -50,31 +53,44 @@ def free_windows(words: list[int], used: list[bool], length: int) -> Iterator[tu
             yield i - length + 1, value
 
 
+def common_run(item: list[int], i: int, text: list[int], j: int) -> int:
+    """How many words are the same from these two places on."""
+    k, step = 0, 32
+    while step:
+        part = item[i + k:i + k + step]
+        if len(part) == step and part == text[j + k:j + k + step]:
+            k += step
+        else:
+            step //= 2
+    return k
+
+
 def tile(item: list[int], text: list[int], least: int = SEED) -> list[tuple[int, int, int]]:
     """Greedy tiles (start in item, start in text, length); negative words never match."""
-    in_item, in_text, tiles = [False] * len(item), [False] * len(text), []
+    item, text, tiles = list(item), list(text), []
     length = max(least, min(len(item), 4 * least))
     while True:
-        starts = defaultdict(list)
-        for i, value in free_windows(item, in_item, length):
-            starts[value].append(i)
+        # By window, then by the word before it: a run is measured from its first word only.
+        starts: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for i, value in free_windows(item, length):
+            starts[value][item[i - 1] if i else -1].append(i)
         runs = []
-        for j, value in free_windows(text, in_text, length):
-            for i in starts.get(value, ()):
-                k = 0
-                while (i + k < len(item) and j + k < len(text) and item[i + k] == text[j + k]
-                       and item[i + k] >= 0 and not in_item[i + k] and not in_text[j + k]):
-                    k += 1
-                if k >= length:
-                    runs.append((-k, i, j))
-        if runs and -min(runs)[0] > 2 * length:
-            length = -min(runs)[0]  # much longer runs exist: mark these first
+        for j, value in free_windows(text, length):
+            before = text[j - 1] if j else -1
+            for word, places in starts.get(value, {}).items():
+                if word < 0 or word != before:
+                    runs += [(-common_run(item, i, text, j), i, j) for i in places]
+        runs = sorted(run for run in runs if -run[0] >= length)
+        if runs and -runs[0][0] > 2 * length:
+            length = -runs[0][0]  # much longer runs exist: mark these first
             continue
-        for k, i, j in sorted(runs):
+        for k, i, j in runs:
             k = -k
-            if not any(in_item[i:i + k]) and not any(in_text[j:j + k]):
-                in_item[i:i + k] = in_text[j:j + k] = [True] * k
+            if min(item[i:i + k]) >= 0 and min(text[j:j + k]) >= 0:
+                item[i:i + k], text[j:j + k] = [-2] * k, [-3] * k
                 tiles.append((i, j, k))
+        if runs:
+            continue  # what is left of runs that overlapped a tile may be long enough
         if length == least:
             return tiles
         length = max(least, length // 2)
@@ -136,8 +152,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
     """One row per document and item that it holds."""
     spark = docs.sparkSession
     names = [c.split()[0] for c in LEAKS.split(", ")]
-    found = spark.createDataFrame([], LEAKS)
+    found, part, sent = spark.createDataFrame([], LEAKS), None, None
     for block in benchmark_blocks(benchmark):
+        if part is not None:
+            found = found.unionByName(stored(part, "leaks"))
+            sent.destroy()
         sent = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -148,15 +167,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
 
-        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, LEAKS))
-    return found
+        part = docs.select("doc_id", "text").mapInArrow(search, LEAKS)
+    return found if part is None else found.unionByName(part)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame,
                min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    at = docs.columns.index("text")
+    at, sent = docs.columns.index("text"), None
     for block in benchmark_blocks(benchmark):
+        if sent is not None:
+            docs = stored(docs, "without-leaks")
+            sent.destroy()
         sent = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,10 @@ An ``article`` or ``main`` element is a region of its own. Open blocks look for
 neighbours inside it only, long blocks in it are never dropped for lack of stop words,
 and if it has no decided block, its open ones stay.
 
+Pages are also wrapped in forms, or in containers named after a menu or sidebar within
+them. So a form, or a container dropped for its name, is kept after all if it holds the
+heading or article of the page and more than half of its text. Reader comments never are.
+
 A NULL or empty page gives an empty text. Unclosed tags end with the element around
 them. Repeated rows are treated alike, other columns are ignored, and an empty table
 gives no rows.
@@ -54,31 +58,54 @@ cookie cookies disqus footer masthead menu modal nav navbar navigation newslette
 pagination popup promo related replies respond share sharing sidebar social sponsor sponsored
 subscribe toolbar widget
 """.split())
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+# In a compound class name these say something about the page, as in has-sidebar.
+PAGE_WORDS = frozenset("has layout no off on with without".split())
+WRAPPERS = frozenset("fieldset form header".split())
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+def class_words(values: dict[str, str]) -> set[str]:
+    """The words of an element's class and id, without compounds about the whole page."""
+    words = set()
+    for name in f"{values.get('class', '')} {values.get('id', '')}".split():
+        parts = set(re.split(r"[^a-z]+", name))
+        if parts.isdisjoint(PAGE_WORDS):
+            words |= parts
+    return words
+
+
+class Wrapper:
+    """A container that is to be dropped, unless it turns out to hold the main text."""
+
+    def __init__(self, always: bool):
+        self.always, self.size, self.headed = always, 0, False
+
+
 class Blocks(HTMLParser):
-    """Collects (text, characters in links, region, dropped) for each block of a page."""
+    """Collects (text, characters in links, region, what drops it) for each block of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, float, int, bool]] = []
-        self.open: list[tuple[str, bool, int]] = []  # containers: tag, dropped, region
+        self.blocks: list[tuple[str, float, int, tuple[Wrapper, ...]]] = []
+        self.open: list[tuple[str, tuple[Wrapper, ...], int]] = []  # containers: tag, dropped by, region
         self.parts: list[str] = []
         self.links, self.in_link, self.regions = 0, False, 0
 
     def updatepos(self, i, j):
         return j  # line numbers aren't needed and cost much time
 
-    def where(self) -> tuple[bool, int]:
-        return (self.open[-1][1], self.open[-1][2]) if self.open else (False, 0)
+    def where(self) -> tuple[tuple[Wrapper, ...], int]:
+        return (self.open[-1][1], self.open[-1][2]) if self.open else ((), 0)
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             dropped, region = self.where()
             self.blocks.append((text, self.links / len(text), region, dropped))
+            for wrapper in dropped:
+                wrapper.size += len(text)
         self.parts, self.links = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -89,21 +116,29 @@ class Blocks(HTMLParser):
         if tag in BLOCK_TAGS or tag in DROPPED_TAGS:
             self.flush()
             self.in_link = False
+        dropped, region = self.where()
+        if tag in ("h1", "article", "main"):
+            for wrapper in dropped:
+                wrapper.headed = True
         if tag in VOID or tag not in CONTAINERS | DROPPED_TAGS:
             return
         if tag == "body":
-            self.open = []
-        dropped, region = self.where()
+            self.open, dropped, region = [], (), 0
         values = {k: (v or "").lower() for k, v in attrs}
+        names = class_words(values)
+        always = not names.isdisjoint(COMMENT_NAMES)
         if tag in ("article", "main") or values.get("role") == "main":
             if not region:
                 self.regions += 1
                 region = self.regions
+            if always:
+                dropped += (Wrapper(True),)
         elif tag not in ("html", "body"):
-            names = set(re.split(r"[^a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
-            header = (tag == "header" or "header" in names) and not region
-            dropped |= (header or tag in DROPPED_TAGS or not names.isdisjoint(DROPPED_NAMES)
-                        or values.get("role") in DROPPED_ROLES or "hidden" in values)
+            always |= (tag in DROPPED_TAGS and tag not in WRAPPERS) or "hidden" in values
+            if (always or tag in DROPPED_TAGS or not names.isdisjoint(DROPPED_NAMES)
+                    or values.get("role") in DROPPED_ROLES
+                    or not region and (tag == "header" or "header" in names)):
+                dropped += (Wrapper(always),)
         self.open.append((tag, dropped, region))
 
     def handle_startendtag(self, tag, attrs):
@@ -159,7 +194,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    blocks = parser.blocks
+    size = sum(len(b[0]) for b in parser.blocks)
+    blocks = [(*b[:3], any(w.always or not w.headed or 2 * w.size <= size for w in b[3]))
+              for b in parser.blocks]
     keep = [False] * len(blocks)
     for region in {b[2] for b in blocks}:
         # What is dropped by its place in the page says nothing about an article around it.

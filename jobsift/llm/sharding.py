@@ -76,7 +76,10 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
 def write_shards(docs: DataFrame, path: str, shards: int = 40) -> None:
     """Write the documents to one folder per shard, ``shard=N``, under a new folder.
 
-    Doc_ids must be unique, as each document is matched to its shard by it.
+    Rows find their shard by doc_id and text, so repeated rows are all written once each.
     """
-    placed = shard_documents(docs, shards).select("doc_id", "shard")
-    docs.join(placed, "doc_id").write.partitionBy("shard").parquet(path)
+    placed = (shard_documents(docs, shards).dropDuplicates(["doc_id", "text_crc32"])
+              .select(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"), "shard"))
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (crc == F.col("_crc"))
+    docs.join(placed, same).drop("_id", "_crc").write.partitionBy("shard").parquet(path)

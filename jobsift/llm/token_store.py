@@ -90,25 +90,42 @@ def unpack(levels: list) -> np.ndarray:
     return ids
 
 
+class KnownWords(dict):
+    """The ids of words, and a list of those that were asked for and are missing."""
+
+    def __init__(self):
+        super().__init__()
+        self.missing: list[str] = []
+
+    def __missing__(self, word: str) -> bytes:
+        self.missing.append(word)
+        return b""
+
+
 class Encoder:
     """Token ids of texts, as ``Tokenizer.encode`` gives them for whole texts.
 
     Byte-level vocabularies never join characters across a word's leading space.
     Each distinct word is therefore encoded once and remembered, which leaves a
-    small share of the work. Other vocabularies encode whole texts. Strings that
-    look like special tokens are ordinary text.
+    small share of the work. Other vocabularies encode whole texts, and so do texts that
+    hold one of the vocabulary's special tokens. With ``special_as_text`` such strings are
+    ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str, remember: int = 800_000):
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False,
+                 remember: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         spec = json.loads(tokenizer_json)
+        special = [t["content"] for t in spec.get("added_tokens") or []
+                   if not (special_as_text and t.get("special"))]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         before = spec.get("pre_tokenizer") or {}
         self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                         and not before.get("add_prefix_space") and not spec.get("normalizer")
                         and not spec.get("post_processor"))
-        self.known: dict[str, bytes] = {}
+        self.known = KnownWords()
         self.remember = remember
         self.newline = self._ids("\n")
 
@@ -137,16 +154,24 @@ class Encoder:
         if not self.by_word:
             yield from map(self._ids, texts)
             return
-        texts = iter(texts)
+        texts, known = iter(texts), self.known
         while held := list(islice(texts, 64)):
-            split = [WORDS.findall(text) for text in held]
-            words = set().union(*split)
-            if len(self.known) + len(words) > self.remember:
-                self.known.clear()
-            if new := words.difference(self.known):
-                self._learn(list(new))
-            for part in split:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, part)), np.uint32)
+            if len(known) > self.remember:
+                known.clear()
+            split = [None if self.special.search(text) else WORDS.findall(text) for text in held]
+            found, again = [], []
+            for i, part in enumerate(split):
+                before = len(known.missing)
+                found.append(b"".join(map(known.__getitem__, part or ())))
+                if len(known.missing) > before:
+                    again.append(i)
+            if again:
+                self._learn(list(dict.fromkeys(known.missing)))
+                known.missing.clear()
+                for i in again:
+                    found[i] = b"".join(map(known.__getitem__, split[i]))
+            for text, part, ids in zip(held, split, found):
+                yield self._ids(text) if part is None else np.frombuffer(ids, np.uint32)
 
 
 _ENCODERS: dict[int, Encoder] = {}

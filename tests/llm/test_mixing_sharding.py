@@ -95,5 +95,8 @@ def test_shards_of_odd_rows(spark, tmp_path):
     assert sorted(r.doc_id for r in got) == [1, 2, 3, 4, 4]
     assert len({r.shard for r in got if r.doc_id in (2, 3)}) == 1
     assert sharding.shard_documents(docs.limit(0), 3).collect() == []
-    sharding.write_shards(docs.drop("shard").where("doc_id < 4"), str(tmp_path / "out"), 3)
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+    given = docs.drop("shard").union(spark.createDataFrame([(4, "another text"), (None, "a")],
+                                                           "doc_id long, text string"))
+    sharding.write_shards(given, str(tmp_path / "out"), 3)
+    written = spark.read.parquet(str(tmp_path / "out")).select("doc_id", "text")
+    assert sorted(map(str, written.collect())) == sorted(map(str, given.collect()))

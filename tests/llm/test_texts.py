@@ -56,6 +56,27 @@ def test_main_text_of_a_page():
         "so we went by. It was late.")
 
 
+STORY = ("It was in the days of the old king that they went to the sea, and it is said that it was so for "
+         "all of the time that he was with them.")
+SIDE = "<div class=sidebar><p>This is the best of the offers that you will ever see in all of your life.</p></div>"
+
+
+@pytest.mark.parametrize("opened", [
+    "<div class='has-sidebar'>", "<div class='no-sidebar'>", "<div class='with-comments'>",
+    "<div class='social-layout'>", "<form action='/'>", "<div class='page banner'>", "<div id='ad-page'>"])
+@pytest.mark.parametrize("article", ["<article><h1>Sea</h1><p>{}</p></article>", "<h1>Sea</h1><p>{}</p>"])
+def test_wrapped_pages_keep_their_article(opened, article):
+    page = (f"<body>{opened}<nav><a href=/>home</a></nav>{article.format(STORY)}{SIDE}"
+            "<section class=comments><article><p>I was there and it was not like this at all.</p></article>"
+            "</section></body>")
+    assert extract.main_text(page) == f"Sea\n{STORY}"
+
+
+def test_comments_stay_out_however_long():
+    talk = "".join(f"<article class=comment><h1>Re</h1><p>{STORY}</p></article>" for _ in range(5))
+    assert extract.main_text(f"<article><p>{STORY}</p>{talk}</article>") == STORY
+
+
 def test_pages_without_an_article_go_by_their_blocks():
     text = "It was in the days of the old king that they went to the sea, and it is said that it was so. "
     page = (f"<div><a href=x>one</a> <a href=y>two</a></div><h1>A tale</h1><p>{text * 3}</p><p>So.</p>"
@@ -102,6 +123,7 @@ def test_tiling_covers_like_the_plain_way():
 def test_repeated_words_count_towards_coverage():
     repeated = " ".join(["one two three four five"] * 16)
     item = repeated + " " + " ".join(f"w{i}" for i in range(20))
+    assert decontaminate.tile([1] * 200, [1] * 20_000) == [(0, 0, 200)]  # each run is measured once
     found = list(decontaminate.Benchmark([(7, item)]).leaks(repeated, 0.8))
     assert [(leak[0], leak[2], leak[3]) for leak in found] == [(7, 80, 100)]
 

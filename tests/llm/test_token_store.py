@@ -21,24 +21,26 @@ def test_pack_round_trip_and_direct_access(n):
 
 
 @functools.cache
-def tokenizer():
+def tokenizer(special_as_text=False):
     plain = Tokenizer.from_file(tokenizer_file())
-    plain.encode_special_tokens = True
+    if special_as_text:
+        plain.encode_special_tokens = True
     return plain
 
 
-def plain_ids(text):
-    return tokenizer().encode(text, add_special_tokens=False).ids
+def plain_ids(text, special_as_text=False):
+    return tokenizer(special_as_text).encode(text, add_special_tokens=False).ids
 
 
-def test_words_encode_as_whole_texts():
-    encoder = ts.Encoder(open(tokenizer_file(), encoding="utf-8").read(), remember=500)
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_words_encode_as_whole_texts(special_as_text):
+    encoder = ts.Encoder(open(tokenizer_file(), encoding="utf-8").read(), special_as_text, remember=500)
     rng = random.Random(3)
     alphabet = ["a", "b ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "é", "7", "!", "'s", "<|endoftext|>",
                 "\u3000", "\u2009", "數", "\r\n", "word", " the"]
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(40))) for _ in range(3000)]
     for text, ids in zip(texts, encoder.encode(texts)):
-        assert ids.tolist() == plain_ids(text), repr(text)
+        assert ids.tolist() == plain_ids(text, special_as_text), repr(text)
 
 
 def test_store_holds_every_document(spark, tmp_path, monkeypatch):
@@ -64,3 +66,9 @@ def test_empty_table(spark, tmp_path):
     path = str(tmp_path / "none")
     ts.write_tokens(spark.createDataFrame([], "doc_id long, text string"), path, tokenizer_file())
     assert ts.document_tokens(spark, path).collect() == []
+
+
+def test_special_tokens_are_encoded_as_the_tokenizer_does():
+    encoder = ts.Encoder(open(tokenizer_file(), encoding="utf-8").read())
+    [ids] = encoder.encode(["so  <|endoftext|> it ends"])
+    assert ids.tolist() == plain_ids("so  <|endoftext|> it ends") and len(ids) < 8
