@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.labelled import with_label
+from jobsift.llm.memory import releasing
 
 BUCKET_BITS = 18
 MIN_WORDS = 50
@@ -70,6 +71,7 @@ def fit_ratio(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
     """Per bucket the log ratio of trusted to raw probability; None without trusted text."""
     size = 1 << BUCKET_BITS
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, size), np.int64)
         for batch in batches:
@@ -123,6 +125,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ratio = docs.sparkSession.sparkContext.broadcast(fit_ratio(docs, labels))
     at = docs.columns.index("text")
 
+    @releasing
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [judge(text.as_py() or "", ratio.value)[6] for text in batch.column(at)]

@@ -14,7 +14,7 @@ class WordHashes(dict):
     """Hashes of words, remembered for as long as they fit."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 250_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from jobsift.llm.memory import releasing
+
 RANK_BITS = 512
 SEGMENT_TOKENS = 1 << 18
 LEVELS = "array<struct<chunks: binary, more: binary, ranks: binary>>"
@@ -185,11 +187,17 @@ def _encoder(tokenizer_json: str) -> Encoder:
     return _ENCODERS[key]
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
-    """Encode all texts and write them as a token store in the new folder ``path``."""
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,
+                 keep_words: bool = True) -> None:
+    """Encode all texts and write them as a token store in the new folder ``path``.
+
+    ``keep_words`` lets workers remember known words from one task to the next. That is
+    faster, but the words stay in memory, also during later jobs.
+    """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
 
+    @releasing
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer.value)
         part = TaskContext.get().partitionId()
@@ -212,6 +220,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                     first, held, parts, doc_ids, lengths = first + held, 0, [], [], []
         if doc_ids:
             yield segment()
+        if not keep_words:
+            encoder.known.clear()
 
     rows = docs.select("doc_id", "text").orderBy("doc_id").mapInArrow(encode, SEGMENTS)
     rows.write.option("parquet.block.size", 8 << 20).parquet(f"{path}/segments")
