@@ -21,7 +21,7 @@ from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import features as feat
@@ -190,13 +190,15 @@ def score(df: DataFrame, fold_models: FoldModels, keep: list[str],
     return scored.select(*keep, "probability", "judgement")
 
 
-def score_unseen(df: DataFrame, fold_models: FoldModels, keep: list[str]) -> DataFrame:
+def score_unseen(df: DataFrame, fold_models: FoldModels, keep: list[str],
+                 fold: Column | None = None) -> DataFrame:
     """``keep`` columns plus the genuine probability from one fold model.
 
     That is the model trained without the fold that a row's description and job_id fall
     into, so scores of reviewed postings and of new versions can be compared: none comes from
-    a model that learned the row.
+    a model that learned the row. ``fold`` names another fold, such as that of an earlier text.
     """
-    fold = fold_of("description", "job_id", len(fold_models.models))
+    if fold is None:
+        fold = fold_of("description", "job_id", len(fold_models.models))
     scored = fold_probabilities(df.withColumn("_fold", fold), fold_models, [*keep, "_fold"])
     return scored.select(*keep, F.get("probabilities", F.col("_fold")).alias("probability"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.operators import arrivals as feed
-from jobsift.operators import categories, deliveries
+from jobsift.operators import categories, deliveries, history
 from jobsift.plans.batch import saved_encoders
-from jobsift.plans.common import arrivals, named_state, postings, state_path
+from jobsift.plans.common import arrivals, named_state, postings, state_path, write_output
 from jobsift.session import latest_run, new_run
 
 
@@ -60,3 +60,9 @@ def arrivals_delivery_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.merge_deliveries(
         postings(spark, tables_dir), arrivals(spark, tables_dir),
         state_path(spark, "deliveries", tables_dir, "postings"))
+
+
+def posting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every posting said at any past time, written as a table."""
+    periods = history.posting_history(postings(spark, tables_dir), arrivals(spark, tables_dir))
+    return write_output(periods, spark, tables_dir, "posting_history", ("postings", "posting_arrivals"))

@@ -166,7 +166,7 @@ def first_verdicts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "first_verdicts_report")
 
 
-def _heldout(spark: SparkSession, tables_dir: str) -> DataFrame:
+def heldout(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = fold_models(spark, tables_dir)
     train = spark.read.parquet(f"{models.root}/training")
     return model.heldout_scores(to_vector(train), models.models)
@@ -174,14 +174,14 @@ def _heldout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heldout_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out verdicts against review labels per fold, all 20 combinations."""
-    scored = _heldout(spark, tables_dir).withColumn(
+    scored = heldout(spark, tables_dir).withColumn(
         "judgement", (F.col("probability") >= 0.5).cast("int"))
     return reports.confusion_table(scored)
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of flagging fakes at thresholds 0.05 to 0.95."""
-    return reports.threshold_sweep(_heldout(spark, tables_dir))
+    return reports.threshold_sweep(heldout(spark, tables_dir))
 
 
 def trained_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,7 +224,7 @@ def model_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         arrivals(spark, tables_dir).where(F.col("action") != feed.WITHDRAW),
         fold_models(spark, tables_dir), ["arrival_id", "event_time"]).dropDuplicates(["arrival_id"])
     months = current.select(F.trunc(utc_date("event_time"), "month").alias("month"), "probability")
-    return drift.largest_gap(months, _heldout(spark, tables_dir), "month", "probability").select(
+    return drift.largest_gap(months, heldout(spark, tables_dir), "month", "probability").select(
         "month", F.col("rows").alias("messages"), F.col("mean").alias("mean_score"),
         "baseline_mean", F.col("gap").alias("drift"))
 

@@ -10,7 +10,7 @@ from tests.conftest import tables
 @pytest.fixture(scope="module")
 def scored(spark):
     d = tables("sf0.01")
-    return d, models._heldout(spark, d).toPandas()
+    return d, models.heldout(spark, d).toPandas()
 
 
 def test_confusion(spark, scored):

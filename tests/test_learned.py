@@ -28,7 +28,7 @@ def test_classifier_report_and_heldout_accuracy(spark, sf):
     labelled = pdf[pdf.fraudulent.isin([0, 1])]
     report = models.classifier_train(spark, sf).orderBy("fold").collect()
     assert sum(r.test_rows for r in report) == len(labelled)
-    scored = models._heldout(spark, sf).toPandas()
+    scored = models.heldout(spark, sf).toPandas()
     for r in report:
         fold = scored[scored.fold == r.fold]
         if (fold.label == 1).sum() >= 20 and (fold.label == 0).sum() >= 20:

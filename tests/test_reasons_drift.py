@@ -94,7 +94,7 @@ def test_largest_gap(spark, slices):
 def test_drift_by_month(spark, trained):
     d, fm = trained
     got = {str(r.month): r for r in models.model_drift_by_month(spark, d).collect()}
-    base = [r.probability for r in models._heldout(spark, d).collect()]
+    base = [r.probability for r in models.heldout(spark, d).collect()]
     messages = (read_arrivals(spark, f"{d}/posting_arrivals.parquet").dropDuplicates(["arrival_id"])
                 .where("action <> 'withdraw'"))
     by_month = {}
@@ -114,5 +114,5 @@ def test_unseen_scores_of_reviewed_postings_are_the_heldout_ones(spark, trained)
     reviewed = (read_raw_postings(spark, f"{d}/postings.parquet").where("fraudulent IN (0, 1)")
                 .dropDuplicates(["job_id"]))
     got = {r.job_id: r.probability for r in model.score_unseen(reviewed, fm, ["job_id"]).collect()}
-    want = {r.job_id: r.probability for r in models._heldout(spark, d).collect()}
+    want = {r.job_id: r.probability for r in models.heldout(spark, d).collect()}
     assert got == pytest.approx(want)

@@ -2,12 +2,12 @@
 
 import pytest
 
-from jobsift.plans import batch, feed, intake, models, streams
+from jobsift.plans import batch, feed, intake, models, review, streams
 from jobsift.reference_sql import sql_files
 from tests.compare import duck, duck_rows, spark_rows
 from tests.conftest import tables
 
-PLANS = [batch, feed, models, intake, streams]
+PLANS = [batch, feed, models, intake, review, streams]
 SQL = sql_files()
 
 
