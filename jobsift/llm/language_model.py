@@ -277,7 +277,8 @@ def seat_pairs(pairs: DataFrame, vocab: Vocabulary, state: State, discount: floa
     """
     contexts = state.others.select(F.col("word").alias("context"), "opened")
     followers = state.others.select("word", "parent")
-    parts, none = [], F.lit(None).cast("array<double>")
+    # Empty, not NULL: writing batches of NULL arrays takes time that grows with their square.
+    parts, none = [], F.array().cast("array<double>")
     for ends, chosen in split_by_ends(vocab):
         part = pairs.where(chosen).select("context", "word", "n")
         part = part.withColumn("opened", none) if ends[0] else part.join(contexts, "context")
