@@ -1,11 +1,10 @@
 """Terms of the long text fields: counts, vocabularies and TF-IDF blocks.
 
 A term is a run of two or more Unicode letters, numbers or underscores in
-the lower-cased text. Term counting explodes tokens after postings were
-deduplicated by job_id; the data is then already clustered by job_id, so the
-per-posting count needs no second shuffle. Corpus statistics aggregate by
-(field, term) with map-side partial aggregation, so a term found in every
-posting is combined before it is shuffled.
+the lower-cased text. Postings are deduplicated by job_id, and each text's terms
+are then counted within its row, so a task never holds the terms of more than one
+posting. Corpus statistics aggregate by (field, term) with map-side partial
+aggregation, so a term found in every posting is combined before it is shuffled.
 
 A vocabulary keeps the top K terms of a field. Each task first cuts its own terms
 to K per field, so the ranking that follows sees K rows per task. The kept terms (at
@@ -30,21 +29,40 @@ from jobsift.sources.postings import distinct_postings
 VOCABULARY_COLUMNS = ["field", "slot", "term", "total", "df", "idf"]
 
 
-def field_terms(postings: DataFrame, fields: list[str] = TFIDF_FIELDS,
-                extra: list[str] = ()) -> DataFrame:
-    """(job_id, extra..., field, term) per token occurrence of distinct postings."""
-    dedup = distinct_postings(postings, list(fields) + list(extra))
+def field_texts(postings: DataFrame, fields: list[str], extra: list[str] = ()) -> DataFrame:
+    """(job_id, extra..., field, terms): the terms of each text field of each row, in order."""
     tokens = F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), terms(f).alias("terms")) for f in fields]))
-    per_field = dedup.select("job_id", *extra, tokens.alias("ft"))
-    return per_field.select("job_id", *extra, F.col("ft.field").alias("field"),
-                            F.explode("ft.terms").alias("term"))
+    return (postings.select("job_id", *extra, tokens.alias("ft"))
+            .select("job_id", *extra, "ft.field", "ft.terms"))
+
+
+def field_terms(postings: DataFrame, fields: list[str] = TFIDF_FIELDS) -> DataFrame:
+    """(job_id, field, term) per token occurrence of distinct postings."""
+    return (field_texts(distinct_postings(postings, list(fields)), fields)
+            .select("job_id", "field", F.explode("terms").alias("term")))
+
+
+def count_terms(rows: DataFrame, fields: list[str], extra: list[str] = ()) -> DataFrame:
+    """(job_id, extra..., field, term, tf): how often each term occurs in each row's texts.
+
+    Equal terms stand together in a sorted text, so a term's count is the distance from
+    its first place to that of the next term.
+    """
+    words, starts = F.col("words"), F.col("starts")
+    first = F.transform(words, lambda w, i: F.when(~w.eqNullSafe(F.get(words, i - 1)), i))
+    counted = F.transform(starts, lambda at, n: F.struct(
+        F.get(words, at).alias("term"),
+        (F.coalesce(F.get(starts, n + 1), F.size(words)) - at).cast("long").alias("tf")))
+    return (field_texts(rows, fields, extra)
+            .select("job_id", *extra, "field", F.sort_array("terms").alias("words"))
+            .withColumn("starts", F.array_compact(first))
+            .select("job_id", *extra, "field", F.inline(counted)))
 
 
 def term_counts(postings: DataFrame, fields: list[str] = TFIDF_FIELDS) -> DataFrame:
     """(job_id, field, term, tf): how often each term occurs in each posting."""
-    return (field_terms(postings, fields)
-            .groupBy("job_id", "field", "term").agg(F.count(F.lit(1)).alias("tf")))
+    return count_terms(distinct_postings(postings, list(fields)), fields)
 
 
 def without_stop_terms(counts: DataFrame, stop_terms: DataFrame | None) -> DataFrame:
@@ -102,7 +120,7 @@ def fit_vocabulary(postings: DataFrame, widths: dict[str, int] = TFIDF_WIDTHS,
     fields = list(widths)
     train = distinct_postings(postings, fields + [LABEL_SOURCE], F.col(LABEL_SOURCE).isNotNull())
     n_train = F.lit(train.count()).cast("double")
-    counts = without_stop_terms(term_counts(train, fields), stop_terms)
+    counts = without_stop_terms(count_terms(train, fields), stop_terms)
     stats = counts.groupBy("field", "term").agg(F.sum("tf").alias("total"),
                                                 F.count(F.lit(1)).alias("df"))
     kept = top_terms_per_field(stats, widths)
@@ -188,11 +206,10 @@ def term_label_frequency(postings: DataFrame, fields: list[str] = TFIDF_FIELDS)
     """(field, term, df_genuine, df_fake, fake_share) over reviewed postings."""
     rows = distinct_postings(postings, list(fields) + [LABEL_SOURCE],
                              F.col(LABEL_SOURCE).isin(0, 1))
-    present = (field_terms(rows, fields, [LABEL_SOURCE])
-               .groupBy("job_id", "field", "term").agg(F.first(LABEL_SOURCE).alias("flag")))
-    out = present.groupBy("field", "term").agg(
-        F.count(F.when(F.col("flag") == 0, 1)).alias("df_genuine"),
-        F.count(F.when(F.col("flag") == 1, 1)).alias("df_fake"))
+    flag = F.col(LABEL_SOURCE)
+    out = count_terms(rows, fields, [LABEL_SOURCE]).groupBy("field", "term").agg(
+        F.count(F.when(flag == 0, 1)).alias("df_genuine"),
+        F.count(F.when(flag == 1, 1)).alias("df_fake"))
     return out.withColumn("fake_share",
                           F.col("df_fake") / (F.col("df_fake") + F.col("df_genuine")))
 

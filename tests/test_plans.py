@@ -33,6 +33,12 @@ def test_term_counts_shuffle_once(spark):
     assert shuffles(plan(terms.term_counts(postings(spark)))) == 1
 
 
+def test_terms_are_counted_within_their_row(spark):
+    # A table of all terms of all postings in a task would grow far larger than their texts.
+    keys = re.findall(r"Keys \[\d+\]: \[([^\]]*)\]", plan(terms.term_counts(postings(spark))))
+    assert keys and not any("term" in k for k in keys)
+
+
 def test_word_counts_read_only_their_columns(spark):
     text = plan(prepare.text_word_counts(postings(spark)))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)

@@ -73,3 +73,13 @@ def test_approx_top_terms_find_a_term_of_one_posting(spark):
                                      "requirements string, benefits string")
     top = terms.approx_top_terms(df, k=1).collect()
     assert [(r.field, r.term, r.approx_total) for r in top] == [("description", "concentrated", 5000)]
+
+
+def test_counts_of_repeated_missing_and_empty_texts(spark):
+    rows = [(1, "b a B a, a", None), (1, "b a B a, a", None), (2, "", "x"), (3, "aa bb AA", "bb"),
+            (None, "aa aa", "cc")]
+    df = spark.createDataFrame(rows, "job_id long, description string, benefits string")
+    got = sorted(terms.term_counts(df, ["description", "benefits"]).collect(), key=str)
+    assert [tuple(r) for r in got] == [
+        (3, "benefits", "bb", 1), (3, "description", "aa", 2), (3, "description", "bb", 1),
+        (None, "benefits", "cc", 1), (None, "description", "aa", 2)]
