@@ -80,6 +80,14 @@ def test_exact_way_finds_every_link_in_a_bucket(spark, monkeypatch):
     assert classes(spark, texts, exact=True) == brute_classes(texts)
 
 
+@pytest.mark.parametrize("rare", [0, 1, nd.RARE])
+def test_no_link_in_a_bucket_is_left_out(spark, monkeypatch, rare):
+    monkeypatch.setattr(nd, "band_keys", lambda docs: docs.selectExpr("doc_id", "array(1L) AS keys"))
+    monkeypatch.setattr(nd, "RARE", rare)
+    texts = copies_of_copies(random.Random(7), 120, 200, 3)
+    assert classes(spark, texts) == brute_classes(texts)
+
+
 def test_recall_on_copies_of_copies(spark):
     texts = copies_of_copies(random.Random(6), 900, 120, 2, ancestors=6)
     want, got = brute_classes(texts), classes(spark, texts)
