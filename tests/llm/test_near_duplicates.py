@@ -88,6 +88,13 @@ def test_no_link_in_a_bucket_is_left_out(spark, monkeypatch, rare):
     assert classes(spark, texts) == brute_classes(texts)
 
 
+def test_one_document_of_each_class_is_kept(spark, monkeypatch):
+    monkeypatch.setattr(nd, "band_keys", lambda docs: docs.selectExpr("doc_id", "array(1L) AS keys"))
+    texts = copies_of_copies(random.Random(7), 120, 200, 3)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id for r in nd.keep_one(docs).collect()} == set(brute_classes(texts).values())
+
+
 def test_recall_on_copies_of_copies(spark):
     texts = copies_of_copies(random.Random(6), 900, 120, 2, ancestors=6)
     want, got = brute_classes(texts), classes(spark, texts)
