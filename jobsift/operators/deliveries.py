@@ -9,7 +9,8 @@ fails leaves only a folder that no one reads.
 Most of a table stays as it is from one version to the next. The delivery is first
 reduced to one message per posting and compared with the narrow columns that decide
 between versions. Only the postings that change are then taken out of the old table and
-added anew, so the texts of all others are copied without a shuffle.
+added anew, so the texts of all others are copied without a shuffle. As each version is a
+whole table, versions are packed more tightly than Spark does by default.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from jobsift.session import latest_run, new_run
 LOG = ("delivery date, messages long, added long, removed long, replaced long, postings long")
 # The log is written last, so a version with a complete log is complete.
 COMPLETE = "log/_SUCCESS"
+PACKED = {"compression": "zstd"}
 
 
 def monthly_deliveries(arrivals: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def merge_delivery(table: DataFrame, messages: DataFrame, path: str) -> tuple[in
     changed_postings(table, messages).write.parquet(f"{path}/changes")
     changes = spark.read.parquet(f"{path}/changes")
     kept = table.join(changes.select("job_id"), "job_id", "left_anti")
-    kept.unionByName(changes.drop("was_open")).write.parquet(f"{path}/table")
+    kept.unionByName(changes.drop("was_open")).write.options(**PACKED).parquet(f"{path}/table")
     is_open, was_open = F.col("action") != WITHDRAW, F.col("was_open")
     return tuple(changes.agg(F.count_if(is_open & ~was_open), F.count_if(~is_open & was_open),
                              F.count_if(is_open & was_open)).first())
@@ -81,7 +83,8 @@ def merge_deliveries(postings: DataFrame, arrivals: DataFrame, root: str) -> Dat
     version = latest_run(spark, f"{root}/start", COMPLETE)
     if version is None:
         version = new_run(f"{root}/start")
-        plain_versions(postings).dropDuplicates(["job_id"]).write.parquet(f"{version}/table")
+        (plain_versions(postings).dropDuplicates(["job_id"])
+         .write.options(**PACKED).parquet(f"{version}/table"))
         size = spark.read.parquet(f"{version}/table").count()
         spark.createDataFrame([(None, 0, size, 0, 0, size)], LOG).write.parquet(f"{version}/log")
     logs, name = [], ""

@@ -3,6 +3,7 @@
 import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ def test_worked_example(spark, tmp_path):
         (1, "edited", 0), (2, "back", 0), (3, "stored 3", 0)}
 
 
+def test_versions_are_packed(spark, tmp_path):
+    deliveries.merge_deliveries(*frames(spark), str(tmp_path))
+    files = list(tmp_path.glob("*/run-*/table/*.parquet"))
+    assert len({f.parent for f in files}) == 3  # the start and two deliveries
+    for f in files:
+        groups = pq.ParquetFile(f).metadata
+        assert all(groups.row_group(g).column(0).compression == "ZSTD" for g in range(groups.num_row_groups))
+
+
 def test_repeated_and_corrected_deliveries(spark, tmp_path):
     root = str(tmp_path)
     before = log_rows(deliveries.merge_deliveries(*frames(spark), root))
