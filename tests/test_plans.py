@@ -29,7 +29,7 @@ def postings(spark):
 
 
 def test_term_counts_shuffle_once(spark):
-    # Counting per (job, field, term) reuses the dedup's job_id partitioning.
+    # Only dropping repeated postings needs a shuffle.
     assert shuffles(plan(terms.term_counts(postings(spark)))) == 1
 
 
