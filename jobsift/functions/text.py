@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # Characters that separate words: space, tab, line feed, carriage return,
 # form feed, vertical tab, no-break space and ideographic space.
-WORD_PATTERN = r"[^ \t\n\r\f\x0B\x{A0}\x{3000}]+"
+WORD_SEPARATORS = " \t\n\r\f\x0b\u00a0\u3000"
 
-# A term: two or more Unicode letters, numbers or underscores.
-TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# What separates terms: anything but Unicode letters, numbers and underscores.
+TERM_SEPARATORS = r"[^\p{L}\p{N}_]+"
 
 # A plain salary range: optional spaces, 1-18 digits, optionally a hyphen and
 # a second number of 1-18 digits, spaces allowed around both, nothing else.
@@ -42,14 +42,25 @@ def _col(c) -> Column:
 
 
 def word_count(c) -> Column:
-    """Number of words; NULL and empty text count 0."""
-    return F.coalesce(F.regexp_count(_col(c), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    """Number of words; NULL and empty text count 0.
+
+    Splitting at a single character takes far less time than matching each word.
+    """
+    space, *others = WORD_SEPARATORS
+    text = _col(c)
+    for other in others:
+        text = F.replace(text, F.lit(other), F.lit(space))
+    words = F.array_remove(F.split(text, space), "")
+    return F.when(_col(c).isNull(), 0).otherwise(F.size(words)).cast("long")
 
 
 def terms(c) -> Column:
-    """Lower-cased terms of a text, in order; NULL text gives an empty array."""
+    """Lower-cased terms of a text, in order; NULL text gives an empty array.
+
+    A term is a run of two or more letters, numbers or underscores.
+    """
     return F.coalesce(
-        F.regexp_extract_all(F.lower(_col(c)), F.lit(TERM_PATTERN), 0),
+        F.filter(F.split(F.lower(_col(c)), TERM_SEPARATORS), lambda run: F.length(run) > 1),
         F.array().cast("array<string>"),
     )
 

@@ -39,6 +39,13 @@ def test_terms_are_counted_within_their_row(spark):
     assert keys and not any("term" in k for k in keys)
 
 
+def test_texts_are_split_not_searched_for_each_word(spark):
+    # Matching every word on its own takes about twice as long as splitting the text.
+    for df in (terms.term_counts(postings(spark)), prepare.text_word_counts(postings(spark))):
+        text = plan(df)
+        assert "split(" in text and "regexp_extract_all" not in text and "regexp_count" not in text
+
+
 def test_word_counts_read_only_their_columns(spark):
     text = plan(prepare.text_word_counts(postings(spark)))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
