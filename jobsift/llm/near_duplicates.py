@@ -14,14 +14,19 @@ bucket. A bucket's members are first compared with its first document, and those
 differ from it with the document most like it. Linked documents form classes, which settles
 nearly all members of large groups of copies.
 
+Similar documents may agree in no band by chance. So each document's lowest shingles, taken as
+numbers, are buckets too. They are as many as a similar document could lack, and a few more, so all
+similar documents share some of them. Documents that share too few with all others together have
+no duplicate and are left out here.
+
 Then members of different classes are compared, wherever they could be similar. Two documents
 either share a rare shingle, one that only a few documents have, or all their rare shingles set
 them apart. So pairs with a common rare shingle are compared, and other members of a bucket only
 if enough of their shingles are not rare. Changed words make rare shingles, so this leaves few
-pairs even where thousands of documents are a little less alike than the limit. No pair that
-meets in a bucket is left out. Only if many documents in one bucket share all their changes with
+pairs even where thousands of documents are a little less alike than the limit. No similar pair
+is left out. Only if many documents in one bucket share all their changes with
 many others, and still belong to different classes, does the number of pairs grow with the square
-of their number. ``exact=False`` leaves this second part out.
+of their number. ``exact=False`` leaves out all that follows the bands.
 
 Each comparison uses the exact shingle sets, so no chance agreement links two documents.
 Linked documents form classes.
@@ -49,6 +54,7 @@ from jobsift.operators.components import connected_components
 BANDS, ROWS = 34, 7
 SIMILAR = 0.8
 RARE = 8  # documents that have a rare shingle, at most
+SPARE = 25  # one more low shingle for so many that a similar document must have
 PLACES_ROWS = 500
 BATCH_DARTS = 500_000
 BROADCAST_ROWS = 4_000_000
@@ -142,6 +148,36 @@ def banded(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), lists], names=["doc_id", "keys"])
 
 
+def low_shingles(docs: DataFrame, similar: float) -> DataFrame:
+    """(doc_id, least, keys): the lowest shingles of each document.
+
+    Similar documents have at least ``least`` of them in common. A document of n shingles shares
+    all but n - needed(n) with a similar one, so of its lowest n - needed(n) + k it shares k. The
+    other one has these among its own lowest too, or the same holds the other way round.
+    """
+    def needed(n: int) -> int:
+        return max(1, int(np.ceil((similar - 1e-9) * n)))
+
+    @releasing
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for start in range(0, batch.num_rows, PLACES_ROWS):
+                part = batch.slice(start, PLACES_ROWS)
+                least, keys = [], []
+                for text in part.column(1):
+                    found = shingles(text.as_py(), hashes)[0]
+                    n = len(found)
+                    least.append(1 + needed(n) // SPARE)
+                    keys.append(found[:n - needed(n) + 1 + n // SPARE].view(np.int64) if n else found[:0])
+                ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(least, pa.int64()), lists],
+                                                 names=["doc_id", "least", "keys"])
+
+    return docs.mapInArrow(run, "doc_id long, least long, keys array<bigint>")
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """(doc_id, shingles): the sorted shingle set of each document, packed."""
     @releasing
@@ -179,10 +215,26 @@ def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, "doc long, pivot long, similarity double")
 
 
+def sendable(table: DataFrame) -> DataFrame:
+    """Broadcast a stored table of ids unless it is long, so that only it travels in a join."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def several(members: DataFrame) -> DataFrame:
-    """The rows of buckets that hold more than one document."""
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return members.join(shared, "key")
+    """The distinct rows of buckets that have more than one row."""
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    shared = stored(shared.where("n > 1").select("key"), "near-shared")
+    return stored(members.join(sendable(shared), "key").distinct(), "near-buckets")
+
+
+def low_members(texts: DataFrame, firsts: DataFrame, similar: float) -> DataFrame:
+    """(key, doc, least): buckets of low shingles, without documents that share too few of them."""
+    low = stored(low_shingles(texts, similar).join(firsts, "doc_id", "left_semi"), "near-low")
+    members = several(low.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")))
+    least = low.groupBy(F.col("doc_id").alias("doc")).agg(F.min("least").alias("least"))
+    enough = members.groupBy("doc").agg(F.count("*").alias("n")).join(least, "doc").where("n >= least")
+    enough = sendable(stored(enough.select("doc", "least"), "near-enough"))
+    return stored(members.join(enough, "doc").select("key", "doc", "least"), "near-low-buckets")
 
 
 def compare(members: DataFrame, pivots: DataFrame, sets: DataFrame) -> DataFrame:
@@ -231,38 +283,50 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
             .groupBy("docs").agg(F.count(F.lit(1)).alias("shared")))
 
 
-def open_pairs(members: DataFrame, placed: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
+def open_pairs(low: DataFrame, placed: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
     """(doc, pivot) pairs of different classes that may be similar.
 
-    ``placed`` holds the size and class of each document.
+    ``low`` has the buckets of low shingles, and ``placed`` the size and class of each document.
     """
-    known = stored(members.join(placed, "doc"), "near-known")
-    mixed = known.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    known = stored(known.join(mixed.where("low < high").select("key"), "key"), "near-open")
-    docs = known.select(F.col("doc").alias("doc_id")).distinct()
-    rare = stored(rare_shingles(sets.join(docs, "doc_id", "left_semi")), "near-rare")
-
-    one, other = placed.toDF("doc", "size", "class"), placed.toDF("pivot", "size2", "class2")
-    sharing = (rare.where(F.size("docs") > 1).select("docs", F.explode("docs").alias("doc"))
-               .select("doc", F.explode("docs").alias("pivot")).where("doc < pivot").distinct()
-               .join(one, "doc").join(other, "pivot")
-               .where((F.col("class") != F.col("class2"))
-                      & (F.least("size", "size2") >= (similar - 1e-9) * F.greatest("size", "size2"))))
+    known = stored(low.join(placed.select("doc", "class"), "doc"), "near-known")
+    # Of two classes in a bucket, one is not its main class. Starting there spares the pairs within that.
+    mixed = (known.groupBy("key", "class").agg(F.count("*").alias("n")).groupBy("key")
+             .agg(F.max_by("class", "n").alias("main"), F.count("*").alias("classes")))
+    known = stored(known.join(mixed.where("classes > 1").select("key", "main"), "key"), "near-open")
+    docs = known.groupBy("doc").agg(F.count("*").alias("n"), F.min("least").alias("least"))
+    docs = sendable(stored(docs.where("n >= least").select("doc"), "near-open-docs"))
+    rare = stored(rare_shingles(sets.join(docs.toDF("doc_id"), "doc_id", "left_semi")), "near-rare")
 
     own = rare.select(F.explode("docs").alias("doc"), "shared").groupBy("doc").agg(
         F.sum("shared").alias("rare"))
     common = F.col("size") - F.coalesce("rare", F.lit(0))
-    left = known.join(own, "doc", "left").select("key", "doc", "size", "class", common.alias("common"))
-    left = stored(left.where(F.col("common") >= (similar - 1e-9) * F.col("size")), "near-left")
-    both = F.least("common", "common2")
-    apart = left.join(left.toDF("key", "pivot", "size2", "class2", "common2"), "key").where(
-        (F.col("doc") < F.col("pivot")) & (F.col("class") != F.col("class2"))
-        & (both >= (similar - 1e-9) * (F.col("size") + F.col("size2") - both)))
-    return sharing.select("doc", "pivot").unionByName(apart.select("doc", "pivot")).distinct()
+    one = stored(placed.join(docs, "doc", "left_semi").join(own, "doc", "left")
+                 .select("doc", "size", "class", common.alias("common")), "near-sizes")
+    other = one.toDF("pivot", "size2", "class2", "common2")
+    both, total = F.least("common", "common2"), F.col("size") + F.col("size2")
+    enough = (similar - 1e-9) / (1 + similar) * total  # shingles that a similar pair shares
+    sharing = (rare.where(F.size("docs") > 1).select("docs", "shared", F.explode("docs").alias("doc"))
+               .select("doc", F.explode("docs").alias("pivot"), "shared").where("doc < pivot")
+               .groupBy("doc", "pivot").agg(F.sum("shared").alias("shared"))
+               .join(one, "doc").join(other, "pivot")
+               .where((F.col("class") != F.col("class2")) & (F.col("shared") + both >= enough)))
+
+    left = stored(known.select("key", "doc", "main").join(
+        one.where(F.col("common") >= (similar - 1e-9) * F.col("size")), "doc"), "near-left")
+    apart = left.where("class <> main").join(
+        left.select("key", *(F.col(a).alias(b) for a, b in zip(one.columns, other.columns))), "key").where(
+        (F.col("class") != F.col("class2")) & (both >= enough)
+        & ((F.col("class2") == F.col("main")) | (F.col("doc") < F.col("pivot"))))
+    apart = apart.select(F.least("doc", "pivot").alias("doc"), F.greatest("doc", "pivot").alias("pivot"))
+    return sharing.select("doc", "pivot").unionByName(apart).distinct()
 
 
-def bucket_classes(members: DataFrame, sets: DataFrame, similar: float, exact: bool) -> DataFrame:
-    """(doc, class) of all documents in buckets, given as (key, doc) rows."""
+def bucket_classes(members: DataFrame, low: DataFrame | None, sets: DataFrame, similar: float
+                   ) -> DataFrame:
+    """(doc, class) of all documents in buckets, given as (key, doc) rows.
+
+    ``low`` has the buckets of low shingles; without them, not all similar documents are compared.
+    """
     first, second = meet_pivots(members, sets, similar)
     links = first.unionByName(second).select(F.col("doc").alias("src"), F.col("pivot").alias("dst"))
     size = (F.length("shingles") / 8).cast("long")
@@ -270,8 +334,8 @@ def bucket_classes(members: DataFrame, sets: DataFrame, similar: float, exact: b
         sets.select(F.col("doc_id").alias("doc"), size.alias("size"))
         .join(connected_components(links).withColumnRenamed("node", "doc"), "doc", "left")
         .select("doc", "size", F.coalesce("component", "doc").alias("class")), "near-placed")
-    if exact:
-        pairs = stored(open_pairs(members, placed, sets, similar), "near-more")
+    if low:
+        pairs = stored(open_pairs(low, placed, sets, similar), "near-more")
         found = similarities(pairs, sets).where(F.col("similarity") >= similar)
         ends = [placed.select(F.col("doc").alias(end), F.col("class").alias(name))
                 for end, name in (("doc", "src"), ("pivot", "dst"))]
@@ -288,16 +352,17 @@ def duplicate_classes(docs: DataFrame, similar: float = SIMILAR, exact: bool = T
                                 F.xxhash64(F.lit(1), text).alias("h2")), "near-copies")
     firsts = stored(copies.groupBy("h1", "h2").agg(F.min("doc_id").alias("first")), "near-firsts")
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    keys = stored(band_keys(texts), "near-bands")
-    members = (keys.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-               .select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")).distinct())
-    members = stored(several(members), "near-buckets")
-    wanted = stored(members.select(F.col("doc").alias("doc_id")).distinct(), "near-wanted")
-    if wanted.count() <= BROADCAST_ROWS:  # 8 bytes each
-        wanted = F.broadcast(wanted)
-    sets = stored(shingle_sets(texts.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]),
-                  "near-sets")
-    classes = bucket_classes(members, sets, similar, exact).withColumnRenamed("doc", "first")
+    alone = sendable(firsts.select(F.col("first").alias("doc_id")).where("doc_id IS NOT NULL"))
+    keys = stored(band_keys(texts).join(alone, "doc_id", "left_semi"), "near-bands")
+    members = several(keys.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")))
+    low = low_members(texts, alone, similar) if exact else None
+    wanted = members.unionByName(low.select("key", "doc")) if low else members
+    wanted = sendable(stored(wanted.select(F.col("doc").alias("doc_id")).distinct(), "near-wanted"))
+    sets = shingle_sets(texts.join(wanted, "doc_id", "left_semi"))
+    if not copies.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        sets = sets.dropDuplicates(["doc_id"])
+    sets = stored(sets, "near-sets")
+    classes = bucket_classes(members, low, sets, similar).withColumnRenamed("doc", "first")
     grouped = firsts.join(classes, "first", "left").select(
         "h1", "h2", F.coalesce("class", "first").alias("class_id"))
     return copies.join(grouped, ["h1", "h2"]).select(
@@ -307,7 +372,7 @@ def duplicate_classes(docs: DataFrame, similar: float = SIMILAR, exact: bool = T
 def keep_one(docs: DataFrame, similar: float = SIMILAR, exact: bool = True) -> DataFrame:
     """The first document of each class, with all its columns; one of its rows if it has several."""
     classes = stored(duplicate_classes(docs, similar, exact), "near-classes")
-    extra = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_id"))
+    extra = sendable(classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_id")))
     repeated = (classes.where("doc_id = class_id").groupBy(F.col("doc_id").alias("_id"))
                 .count().where("count > 1").select("_id"))
     rows, same = docs.select(F.struct("*").alias("doc")), F.col("doc.doc_id") == F.col("_id")

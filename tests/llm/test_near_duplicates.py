@@ -123,3 +123,32 @@ def test_copies_of_a_later_document_and_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == [-1, 0, 200, 202, 204]
     assert nd.keep_one(docs.limit(0)).collect() == []
+
+
+def test_links_that_no_band_finds_are_found(spark, monkeypatch):
+    monkeypatch.setattr(nd, "band_keys", lambda docs: docs.selectExpr("doc_id", "array(doc_id) AS keys"))
+    texts = copies_of_copies(random.Random(9), 150, 200, 4)
+    rng = random.Random(10)
+    for i in range(200, 260):  # short texts, also at the limit itself
+        words = [f"s{i // 4}-{k}" for k in range(rng.choice([1, 4, 5, 8, 13, 40]))]
+        texts |= {i: " ".join(words), i + 100: " ".join([*words, "more"])}
+    assert classes(spark, texts) == brute_classes(texts)
+
+
+@pytest.mark.parametrize("similar", [0.5, 0.8, 0.95])
+def test_similar_texts_share_enough_low_shingles(spark, similar):
+    rng, texts, hashes = random.Random(11), [], nd.WordHashes()
+    for i in range(300):
+        words = [f"w{i}-{k}" for k in range(rng.randrange(1, 300))]
+        start = rng.randrange(1 + len(words) // 5)
+        texts += [" ".join(words), " ".join(words[start:] + [f"x{k}" for k in range(rng.randrange(9))])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    low = {r.doc_id: r for r in nd.low_shingles(docs, similar).collect()}
+    met = 0
+    for i in range(0, len(texts), 2):
+        a, b = (set(nd.shingles(t, hashes)[0].tolist()) for t in texts[i:i + 2])
+        if a | b and len(a & b) >= similar * len(a | b):
+            met += 1
+            shared = len(set(low[i]["keys"]) & set(low[i + 1]["keys"]))
+            assert shared >= max(low[i].least, low[i + 1].least)
+    assert met > 10
