@@ -25,7 +25,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -161,19 +161,20 @@ class Encoder:
             if len(known) > self.remember:
                 known.clear()
             split = [None if self.special.search(text) else WORDS.findall(text) for text in held]
-            found, again = [], []
-            for i, part in enumerate(split):
-                before = len(known.missing)
-                found.append(b"".join(map(known.__getitem__, part or ())))
-                if len(known.missing) > before:
-                    again.append(i)
-            if again:
-                self._learn(list(dict.fromkeys(known.missing)))
-                known.missing.clear()
-                for i in again:
-                    found[i] = b"".join(map(known.__getitem__, split[i]))
+            found, missing = [], []
+            for part in split:
+                found.append(list(map(known.__getitem__, part or ())))
+                missing.append(known.missing)
+                known.missing = []
+            if new := dict.fromkeys(chain.from_iterable(missing)):
+                self._learn(list(new))
+                for part, ids, words in zip(split, found, missing):
+                    at = -1
+                    for word in words:  # in the order of the text
+                        at = part.index(word, at + 1)
+                        ids[at] = known[word]
             for text, part, ids in zip(held, split, found):
-                yield self._ids(text) if part is None else np.frombuffer(ids, np.uint32)
+                yield self._ids(text) if part is None else np.frombuffer(b"".join(ids), np.uint32)
 
 
 _ENCODERS: dict[int, Encoder] = {}

@@ -72,3 +72,21 @@ def test_special_tokens_are_encoded_as_the_tokenizer_does():
     encoder = ts.Encoder(open(tokenizer_file(), encoding="utf-8").read())
     [ids] = encoder.encode(["so  <|endoftext|> it ends"])
     assert ids.tolist() == plain_ids("so  <|endoftext|> it ends") and len(ids) < 8
+
+
+def test_a_new_word_does_not_repeat_the_lookups_of_its_text():
+    class Counting(ts.KnownWords):
+        asked = 0
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+    encoder = ts.Encoder(open(tokenizer_file(), encoding="utf-8").read())
+    encoder.known = Counting()
+    text = " ".join(["known"] * 1000)
+    list(encoder.encode([text]))
+    encoder.known.asked = 0
+    ids, = encoder.encode([f"{text} unheard-of {text} unheard-of"])
+    assert ids.tolist() == plain_ids(f"{text} unheard-of {text} unheard-of")
+    assert encoder.known.asked < 2100
