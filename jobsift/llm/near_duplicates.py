@@ -220,17 +220,39 @@ def sendable(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def several(members: DataFrame) -> DataFrame:
-    """The distinct rows of buckets that have more than one row."""
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    shared = stored(shared.where("n > 1").select("key"), "near-shared")
-    return stored(members.join(sendable(shared), "key").distinct(), "near-buckets")
+def shared_keys(members: DataFrame) -> DataFrame:
+    """The keys of buckets that have more than one row."""
+    counts = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    return stored(counts.where("n > 1").select("key"), "near-shared")
+
+
+def with_keys(low: DataFrame, shared: DataFrame) -> DataFrame:
+    """(key, doc) of the low shingles that are in ``shared``, which travels as a plain sorted array."""
+    last = np.iinfo(np.int64).max  # so that each search ends at some key
+    sent = low.sparkSession.sparkContext.broadcast(
+        np.sort(np.append(shared.toArrow()["key"].to_numpy(), last)))
+
+    @releasing
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, PLACES_ROWS):
+                part = batch.slice(start, PLACES_ROWS)
+                keys = part.column(1).flatten().to_numpy()
+                docs = np.repeat(part.column(0).to_numpy(), part.column(1).value_lengths().to_numpy())
+                met = sent.value[np.searchsorted(sent.value, keys)] == keys
+                yield pa.RecordBatch.from_arrays([pa.array(keys[met]), pa.array(docs[met])],
+                                                 names=["key", "doc"])
+
+    return low.select("doc_id", "keys").mapInArrow(run, "key long, doc long")
 
 
 def low_members(texts: DataFrame, firsts: DataFrame, similar: float) -> DataFrame:
     """(key, doc, least): buckets of low shingles, without documents that share too few of them."""
     low = stored(low_shingles(texts, similar).join(firsts, "doc_id", "left_semi"), "near-low")
-    members = several(low.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")))
+    members = low.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"))
+    shared = shared_keys(members)
+    members = with_keys(low, shared) if shared.count() <= BROADCAST_ROWS else members.join(shared, "key")
+    members = stored(members.distinct(), "near-low-met")
     least = low.groupBy(F.col("doc_id").alias("doc")).agg(F.min("least").alias("least"))
     enough = members.groupBy("doc").agg(F.count("*").alias("n")).join(least, "doc").where("n >= least")
     enough = sendable(stored(enough.select("doc", "least"), "near-enough"))
@@ -354,7 +376,8 @@ def duplicate_classes(docs: DataFrame, similar: float = SIMILAR, exact: bool = T
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     alone = sendable(firsts.select(F.col("first").alias("doc_id")).where("doc_id IS NOT NULL"))
     keys = stored(band_keys(texts).join(alone, "doc_id", "left_semi"), "near-bands")
-    members = several(keys.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")))
+    members = keys.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"))
+    members = stored(members.join(sendable(shared_keys(members)), "key").distinct(), "near-buckets")
     low = low_members(texts, alone, similar) if exact else None
     wanted = members.unionByName(low.select("key", "doc")) if low else members
     wanted = sendable(stored(wanted.select(F.col("doc").alias("doc_id")).distinct(), "near-wanted"))
