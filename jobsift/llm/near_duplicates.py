@@ -43,7 +43,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.llm.memory import releasing
@@ -55,6 +55,7 @@ BANDS, ROWS = 34, 7
 SIMILAR = 0.8
 RARE = 8  # documents that have a rare shingle, at most
 SPARE = 25  # one more low shingle for so many that a similar document must have
+EARLIER = 16  # lower keys that a document takes along to each bucket
 PLACES_ROWS = 500
 BATCH_DARTS = 500_000
 BROADCAST_ROWS = 4_000_000
@@ -305,6 +306,37 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
             .groupBy("docs").agg(F.count(F.lit(1)).alias("shared")))
 
 
+def needed_in_common(similar: float) -> Column:
+    """How many shingles a similar pair of sizes ``size`` and ``size2`` shares."""
+    return (similar - 1e-9) / (1 + similar) * (F.col("size") + F.col("size2"))
+
+
+def with_earlier(members: DataFrame) -> DataFrame:
+    """Add ``earlier`` to the rows (doc, key, main, size, class, common): the document's next lower keys."""
+    own = ["doc", "size", "class", "common"]
+    buckets = members.groupBy(*own).agg(F.sort_array(F.collect_list(F.struct("key", "main"))).alias("all"))
+    start = F.greatest(F.col("at") - EARLIER, F.lit(0))
+    return buckets.select(*own, "all", F.posexplode("all").alias("at", "bucket")).select(
+        *own, "bucket.key", "bucket.main",
+        F.transform(F.slice("all", start + 1, F.col("at") - start), lambda b: b["key"]).alias("earlier"))
+
+
+def bucket_pairs(members: DataFrame, similar: float) -> DataFrame:
+    """(doc, pivot) pairs of a bucket that are of different classes and have enough common shingles.
+
+    Documents that are nearly similar meet in most of their buckets. They are paired in the first,
+    and again only where their ``earlier`` keys have none in common.
+    """
+    other = members.select("key", F.col("doc").alias("pivot"),
+                           *(F.col(c).alias(f"{c}2") for c in ("size", "class", "common", "earlier")))
+    pairs = members.where("class <> main").join(other, "key").where(
+        (F.col("class") != F.col("class2"))
+        & (F.least("common", "common2") >= needed_in_common(similar))
+        & ((F.col("class2") == F.col("main")) | (F.col("doc") < F.col("pivot")))
+        & ~F.arrays_overlap("earlier", "earlier2"))
+    return pairs.select(F.least("doc", "pivot").alias("doc"), F.greatest("doc", "pivot").alias("pivot"))
+
+
 def open_pairs(low: DataFrame, placed: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
     """(doc, pivot) pairs of different classes that may be similar.
 
@@ -325,21 +357,16 @@ def open_pairs(low: DataFrame, placed: DataFrame, sets: DataFrame, similar: floa
     one = stored(placed.join(docs, "doc", "left_semi").join(own, "doc", "left")
                  .select("doc", "size", "class", common.alias("common")), "near-sizes")
     other = one.toDF("pivot", "size2", "class2", "common2")
-    both, total = F.least("common", "common2"), F.col("size") + F.col("size2")
-    enough = (similar - 1e-9) / (1 + similar) * total  # shingles that a similar pair shares
+    both, enough = F.least("common", "common2"), needed_in_common(similar)
     sharing = (rare.where(F.size("docs") > 1).select("docs", "shared", F.explode("docs").alias("doc"))
                .select("doc", F.explode("docs").alias("pivot"), "shared").where("doc < pivot")
                .groupBy("doc", "pivot").agg(F.sum("shared").alias("shared"))
                .join(one, "doc").join(other, "pivot")
                .where((F.col("class") != F.col("class2")) & (F.col("shared") + both >= enough)))
 
-    left = stored(known.select("key", "doc", "main").join(
-        one.where(F.col("common") >= (similar - 1e-9) * F.col("size")), "doc"), "near-left")
-    apart = left.where("class <> main").join(
-        left.select("key", *(F.col(a).alias(b) for a, b in zip(one.columns, other.columns))), "key").where(
-        (F.col("class") != F.col("class2")) & (both >= enough)
-        & ((F.col("class2") == F.col("main")) | (F.col("doc") < F.col("pivot"))))
-    apart = apart.select(F.least("doc", "pivot").alias("doc"), F.greatest("doc", "pivot").alias("pivot"))
+    left = known.select("key", "doc", "main").join(
+        one.where(F.col("common") >= (similar - 1e-9) * F.col("size")), "doc")
+    apart = bucket_pairs(stored(with_earlier(left), "near-left"), similar)
     return sharing.select("doc", "pivot").unionByName(apart).distinct()
 
 

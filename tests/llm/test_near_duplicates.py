@@ -152,3 +152,12 @@ def test_similar_texts_share_enough_low_shingles(spark, similar):
             shared = len(set(low[i]["keys"]) & set(low[i + 1]["keys"]))
             assert shared >= max(low[i].least, low[i + 1].least)
     assert met > 10
+
+
+def test_documents_that_share_many_buckets_are_paired_once(spark):
+    """Five documents of class 0 and five of their own meet in 60 buckets, and lack one each."""
+    rows = [(doc, key, 0, 300, doc if doc > 5 else 0, 300)
+            for doc in range(1, 11) for key in range(60) if key != 5 * doc]
+    members = spark.createDataFrame(rows, "doc long, key long, main long, size long, class long, common long")
+    pairs = [tuple(r) for r in nd.bucket_pairs(nd.with_earlier(members), 0.8).collect()]
+    assert sorted(pairs) == [(a, b) for a in range(1, 11) for b in range(max(a + 1, 6), 11)]
