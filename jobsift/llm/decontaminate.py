@@ -28,11 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.llm.memory import releasing
 from jobsift.llm.stored import stored
 
 SEED = 5
 MIN_COVERAGE = 0.8
 BLOCK_CHARS = 16 << 20
+CLEAN_ROWS = 500
 WORD = re.compile(r"\w+")
 BASE, MODULUS = 1_000_003, (1 << 61) - 1
 LEAKS = ("doc_id long, item_id long, tiles long, covered_words long, item_words long, "
@@ -159,6 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame,
             sent.destroy()
         sent = spark.sparkContext.broadcast(block)
 
+        @releasing
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(doc_id, *leak)
@@ -181,11 +184,14 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame,
             sent.destroy()
         sent = docs.sparkSession.sparkContext.broadcast(block)
 
+        @releasing
         def clean(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keep = [next(sent.value.leaks(text.as_py(), min_coverage), None) is None
-                        for text in batch.column(at)]
-                yield batch.filter(pa.array(keep, pa.bool_()))
+                for start in range(0, batch.num_rows, CLEAN_ROWS):  # so that no second whole batch is held
+                    part = batch.slice(start, CLEAN_ROWS)
+                    keep = [next(sent.value.leaks(text.as_py(), min_coverage), None) is None
+                            for text in part.column(at)]
+                    yield part.filter(pa.array(keep, pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)
     return docs

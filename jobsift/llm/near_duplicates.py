@@ -40,10 +40,11 @@ through, and an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.memory import releasing
@@ -298,11 +299,33 @@ def shingle_places(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "shingles").mapInArrow(run, "doc long, shingle long")
 
 
+def owner_lists(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """(docs) of each shingle that at most ``most`` documents have, from sorted (shingle, doc) rows."""
+    def grouped(shingle: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
+        first = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+        counts = np.diff(np.append(first, len(shingle)))
+        rare = counts <= most
+        ends = np.append(0, np.cumsum(counts[rare])).astype(np.int32)
+        lists = pa.ListArray.from_arrays(ends, pa.array(doc[np.repeat(rare, counts)]))
+        return pa.RecordBatch.from_arrays([lists], names=["docs"])
+
+    shingle = doc = np.zeros(0, np.int64)
+    for batch in batches:
+        shingle, doc = (np.append(a, c.to_numpy()) for a, c in zip((shingle, doc), batch.columns))
+        last = np.searchsorted(shingle, shingle[-1]) if len(shingle) else 0
+        if last:
+            yield grouped(shingle[:last], doc[:last])
+        # The last shingle may go on in the next batch. One row too many shows that it is not rare.
+        shingle, doc = (a[last:last + most + 1].copy() for a in (shingle, doc))
+    if len(shingle):
+        yield grouped(shingle, doc)
+
+
 def rare_shingles(sets: DataFrame) -> DataFrame:
     """(docs, shared): how many shingles just these documents have, at most ``RARE`` of them."""
-    owners = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
-    return (shingle_places(sets).withColumn("owners", owners).where(F.col("owners") <= RARE)
-            .groupBy("shingle").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+    places = shingle_places(sets).repartition("shingle").sortWithinPartitions("shingle", "doc")
+    owners = releasing(partial(owner_lists, most=RARE))
+    return (places.select("shingle", "doc").mapInArrow(owners, "docs array<bigint>")
             .groupBy("docs").agg(F.count(F.lit(1)).alias("shared")))
 
 

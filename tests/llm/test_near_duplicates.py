@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobsift.llm import near_duplicates as nd
@@ -161,3 +162,13 @@ def test_documents_that_share_many_buckets_are_paired_once(spark):
     members = spark.createDataFrame(rows, "doc long, key long, main long, size long, class long, common long")
     pairs = [tuple(r) for r in nd.bucket_pairs(nd.with_earlier(members), 0.8).collect()]
     assert sorted(pairs) == [(a, b) for a in range(1, 11) for b in range(max(a + 1, 6), 11)]
+
+
+@pytest.mark.parametrize("size", [1, 3, 7, 1000])
+def test_owners_of_rare_shingles_are_found_across_batches(size):
+    owners = {shingle: list(range(shingle % 12 + 1)) for shingle in range(-20, 20)} | {20: list(range(500))}
+    rows = [(shingle, doc) for shingle, docs in owners.items() for doc in docs]
+    table = pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], names=["shingle", "doc"])
+    got = [docs for batch in nd.owner_lists(table.to_batches(size), most=8) for docs in batch.column(0).to_pylist()]
+    assert got == [docs for docs in owners.values() if len(docs) <= 8]
+    assert list(nd.owner_lists([], most=8)) == []
